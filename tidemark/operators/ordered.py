@@ -20,19 +20,21 @@ def _block(position: str, block_size: int):
     return F.floor(F.col(position) / F.lit(block_size)).cast("bigint")
 
 
-def running_max(df: DataFrame, groups: Sequence[str], major: str, position: str,
+def running_max(df: DataFrame, groups: Sequence[str], major: str | None, position: str,
                 value: str, out: str, inclusive: bool = True,
                 block_size: int = 1 << 16) -> DataFrame:
     """Add ``out`` = max of ``value`` over earlier rows of the same ``groups``.
 
-    Row order inside a group is (major, position); ``inclusive`` also counts
-    the row itself.  NULL when no earlier row exists.
+    Row order inside a group is (major, position), or position alone when
+    ``major`` is None; ``inclusive`` also counts the row itself.  NULL when no
+    earlier row (with a non-NULL value) exists.
     """
     groups = list(groups)
+    majors = [major] if major else []
     blocked = df.withColumn("_blk", _block(position, block_size))
-    bkeys = groups + [major, "_blk"]
+    bkeys = groups + majors + ["_blk"]
     summary = blocked.groupBy(*bkeys).agg(F.max(value).alias("_blk_max"))
-    before = (Window.partitionBy(*groups).orderBy(major, "_blk")
+    before = (Window.partitionBy(*groups).orderBy(*majors, "_blk")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = summary.select(*bkeys, F.max("_blk_max").over(before).alias("_carry"))
     end = 0 if inclusive else -1
