@@ -42,13 +42,14 @@ def version_path(root: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None,
-                  partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as a new version of the table at ``root``; return its number."""
+                  partition_by: list[str] | None = None, replace: bool = False) -> int:
+    """Write ``df`` as a new version of the table at ``root``; return its
+    number.  ``replace`` rewrites a version left unfinished by a failed run."""
     spark = df.sparkSession
     if version is None:
         done = committed_versions(spark, root)
         version = (done[-1] + 1) if done else 1
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
@@ -59,6 +60,21 @@ def has_version(spark: SparkSession, root: str, version: int) -> bool:
     return version in committed_versions(spark, root)
 
 
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, version))
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """Newest committed version below ``version``."""
+    older = [v for v in committed_versions(spark, root) if v < version]
+    return older[-1] if older else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The newest committed version of the table, or None (or an empty frame
     of ``schema``) when nothing was committed yet."""
