@@ -65,3 +65,21 @@ def previous_value(df: DataFrame, groups: Sequence[str], position: str, value: s
             .withColumn(out, F.when(first_in_block, F.col("_carry.v"))
                         .otherwise(F.lag(value).over(inner)))
             .drop("_blk", "_carry"))
+
+
+def rank_in_group(df: DataFrame, groups: Sequence[str], position: str, out: str,
+                  block_size: int = 1 << 16) -> DataFrame:
+    """Add ``out`` = 0-based rank of each row in its group by ``position``
+    (positions unique within a group): rows in earlier blocks, counted from
+    per-block counts, plus the row's rank inside its block."""
+    groups = list(groups)
+    blocked = df.withColumn("_blk", _block(position, block_size))
+    bkeys = groups + ["_blk"]
+    counts = blocked.groupBy(*bkeys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*groups).orderBy("_blk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(*bkeys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inner = Window.partitionBy(*bkeys).orderBy(position)
+    return (blocked.join(starts, on=bkeys, how="inner")
+            .withColumn(out, F.col("_start") + F.row_number().over(inner) - 1)
+            .drop("_blk", "_start"))
