@@ -236,16 +236,18 @@ def incremental_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     merge the re-read snapshot with the live changes (changes win); without
     a request the current state comes from the changes alone.
 
-    The snapshot is joined (semi join) against the requests for its table
-    name, so an unrequested snapshot contributes no rows without a driver-side
-    decision.
+    Whether the table is requested is one yes/no answer from the small
+    signal table, decided before the snapshot is read, so an unrequested
+    snapshot is never scanned.
     """
     signals = read_table(spark, folder, "snapshot_signals")
-    wanted = requested_collections(signals).select(F.col("collection").alias("_table")).distinct()
-    snapshot = (read_table(spark, folder, "account_snapshot")
-                .withColumn("_table", F.lit(SOURCE_TABLE))
-                .join(wanted, on="_table", how="left_semi").drop("_table"))
-    return merge.bootstrap_state(snapshot, read_table(spark, folder, "account_changes"), KEY)
+    wanted = requested_collections(signals).filter(F.col("collection") == F.lit(SOURCE_TABLE))
+    changes = read_table(spark, folder, "account_changes")
+    if wanted.isEmpty():
+        snapshot = read_table(spark, folder, "account_snapshot").limit(0)
+    else:
+        snapshot = read_table(spark, folder, "account_snapshot")
+    return merge.bootstrap_state(snapshot, changes, KEY)
 
 
 INCREMENTAL_SNAPSHOT_MERGE_SQL = _BOOTSTRAP.format(snapshot_filter="""EXISTS (
