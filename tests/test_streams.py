@@ -87,3 +87,20 @@ def test_heartbeat_over_many_batches(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "watch")
     got = S.heartbeat_watch_stream(spark, live, root=root, checkpoint=root + "_ck")
     assert_same_rows(got, sf001, S.HEARTBEAT_WATCH_STREAM_SQL)
+
+
+def test_dedupe_stream_keeps_late_records_and_drops_copies(spark, sf001):
+    live = tempfile.mkdtemp(prefix="tidemark-live-")
+    files = _split(sf001, live, "change_records", 4, sort_by="timestamp")
+    # move the newest part first so the older parts arrive late
+    newest = os.path.join(live, files[-1])
+    first = os.path.join(live, files[0])
+    tmp = first + ".swap"
+    os.replace(first, tmp)
+    os.replace(newest, first)
+    os.replace(tmp, newest)
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "dedupe")
+    got = S.stream_dedupe_redelivery(spark, live, out_path=root, checkpoint=root + "_ck")
+    again = S.stream_dedupe_redelivery(spark, live, out_path=root, checkpoint=root + "_ck")
+    assert_same_rows(got, sf001, S.STREAM_DEDUPE_REDELIVERY_SQL)
+    assert_same_rows(again, sf001, S.STREAM_DEDUPE_REDELIVERY_SQL)
