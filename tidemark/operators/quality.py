@@ -83,30 +83,42 @@ def redelivery_counts(records: DataFrame, topic: str = "topic", partition: str =
                  F.max(offset).alias("max_offset")))
 
 
+TIME_BLOCK_US = 3_600_000_000
+
+
+def consecutive_times(records: DataFrame, topic: str = "topic", ts: str = "timestamp",
+                      block_us: int = TIME_BLOCK_US) -> DataFrame:
+    """Distinct (topic, timestamp) points with the previous distinct
+    timestamp of the same topic (``prev_ts``, NULL for the first) and the
+    number of records at the point (``_n``).  The previous point is found per
+    hour block in parallel and carried across blocks from one summary row per
+    block, so a busy topic is not ordered in one task."""
+    from tidemark.operators.ordered import previous_value
+
+    points = (records.groupBy(topic, ts).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_us", F.unix_micros(F.col(ts))))
+    return previous_value(points, [topic], "_us", ts, "prev_ts", "_has_prev", block_size=block_us)
+
+
 def silence_report(records: DataFrame, max_gap_s: int = 3600, end_ts=None,
-                   topic: str = "topic", ts: str = "timestamp") -> DataFrame:
+                   topic: str = "topic", ts: str = "timestamp",
+                   block_us: int = TIME_BLOCK_US) -> DataFrame:
     """Per topic: records, last timestamp, longest silence in whole seconds
     (gaps between consecutive record times and from the last record to the end
     time) and whether it exceeds ``max_gap_s``.
 
-    ``end_ts`` defaults to the largest timestamp of all records.  Gaps come
-    from a ``lag`` over each topic's timestamps after reducing to distinct
-    (topic, timestamp) pairs with their counts.
+    ``end_ts`` defaults to the largest timestamp of all records (one scalar).
     """
-    from pyspark.sql import Window
-
-    per_ts = records.groupBy(topic, ts).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(topic).orderBy(ts)
-    gaps = per_ts.withColumn("_gap", F.unix_micros(F.col(ts)) - F.unix_micros(F.lag(ts).over(w)))
+    pts = consecutive_times(records, topic, ts, block_us)
+    gaps = pts.withColumn("_gap", F.unix_micros(F.col(ts)) - F.unix_micros(F.col("prev_ts")))
     per_topic = gaps.groupBy(topic).agg(F.sum("_n").alias("records"), F.max(ts).alias("last_ts"),
                                         F.max("_gap").alias("_inner_gap"))
     if end_ts is None:
-        end = records.agg(F.max(ts).alias("_end"))
+        end_us = records.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
     else:
-        end = records.sparkSession.range(1).select(F.lit(end_ts).cast("timestamp").alias("_end"))
-    tail = F.unix_micros(F.col("_end")) - F.unix_micros(F.col("last_ts"))
+        end_us = records.sparkSession.range(1).select(
+            F.unix_micros(F.lit(end_ts).cast("timestamp"))).first()[0]
+    tail = F.lit(end_us) - F.unix_micros(F.col("last_ts"))
     max_gap = F.floor(F.greatest(F.coalesce(F.col("_inner_gap"), F.lit(0)), tail) / F.lit(1_000_000))
-    return (per_topic.withColumn("_j", F.lit(1))
-            .join(end.withColumn("_j", F.lit(1)), "_j")
-            .select(topic, "records", "last_ts", max_gap.cast("bigint").alias("max_gap_s"))
+    return (per_topic.select(topic, "records", "last_ts", max_gap.cast("bigint").alias("max_gap_s"))
             .withColumn("idle", F.col("max_gap_s") > F.lit(max_gap_s)))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.quality import consecutive_times
 from tidemark.sinks.versioned import (
     committed_versions, has_version, latest_before, read_latest, read_version, write_version)
 from tidemark.streaming.sources import run_until_drained
@@ -39,10 +40,12 @@ GAP_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
 
 def silent_gaps(points: DataFrame, timeout_s: int, upto_us: int | None = None) -> DataFrame:
     """Consecutive (topic, ts) pairs more than ``timeout_s`` apart, ending at
-    or before ``upto_us`` (epoch microseconds; None for all)."""
-    w = Window.partitionBy("topic").orderBy("ts")
-    pairs = (points.select("topic", F.lag("ts").over(w).alias("silent_from"),
-                           F.col("ts").alias("silent_until"))
+    or before ``upto_us`` (epoch microseconds; None for all).  Consecutive
+    points are found in hour blocks (``consecutive_times``), so a busy topic
+    is not ordered in a single task."""
+    pts = consecutive_times(points, "topic", "ts")
+    pairs = (pts.select("topic", F.col("prev_ts").alias("silent_from"),
+                        F.col("ts").alias("silent_until"))
              .filter(F.col("silent_from").isNotNull()))
     if upto_us is not None:
         pairs = pairs.filter(F.unix_micros("silent_until") <= F.lit(upto_us))
