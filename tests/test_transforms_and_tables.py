@@ -53,7 +53,7 @@ def test_named_transforms(spark, sf001):
             orig = json.loads(bytes(before.value).decode())
         except ValueError:
             continue
-        got = json.loads(bytes(r.value).decode())
+        got = json.loads(r.value)
         if orig.get("email") is not None:
             assert got["email"] == hashlib.sha256(orig["email"].encode()).hexdigest()
         assert {k: v for k, v in got.items() if k != "email"} == \
@@ -61,7 +61,7 @@ def test_named_transforms(spark, sf001):
     for r in by_tf.get("tf-fx", []):
         if r.value is not None:
             try:
-                got = json.loads(bytes(r.value).decode())
+                got = json.loads(r.value)
             except ValueError:
                 continue
             if got.get("currency") is not None:

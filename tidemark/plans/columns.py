@@ -59,10 +59,7 @@ def to_output_topic(spark: SparkSession, folder: str, prefix: str | None = None,
     """Write the accounts' changes to an output topic as JSON messages (to the
     broker when its connector is present, else to files) and return them."""
     out = output_topic_messages(_changes(spark, folder), SOURCE_TOPIC, prefix, suffix)
-    write_topic(out.select("topic", "partition", F.col("key_text").alias("key"),
-                           F.col("value_text").alias("value")),
-                target=work_dir(spark, "output_topic"))
-    return out
+    return write_topic(out, target=work_dir(spark, "output_topic"))
 
 
 INCLUDE_COLUMNS_SQL = """

@@ -1,10 +1,11 @@
 """The whole change-data job: read topics, select, enrich, transform, route
 and write every target table as a history (append) or a current-state table.
 
-All targets are written by one job each for history and for current state,
-partitioned by target table, instead of one job per table: a topic holding a
-third of the records is then spread over many tasks, and the current state of
-every table comes from one shuffle keyed by (table, key).
+Every routed record is landed once in the history table, partitioned by
+target table, by one job for all targets instead of one job per table: a
+topic holding a third of the records is spread over many tasks.  Current-state
+tables are then derived from the written history with one shuffle keyed by
+(table, key), so the transforms never run twice.
 """
 
 from __future__ import annotations
@@ -66,22 +67,23 @@ def run_pipeline(records: DataFrame, routes: DataFrame, out_root: str,
     for p in parts[1:]:
         fed = fed.unionByName(p)
     landed = landing_rows(fed)
+    spark = records.sparkSession
+    landed.write.mode("append").partitionBy("target_table").parquet(f"{out_root}/history")
+    history = spark.read.parquet(f"{out_root}/history")
     is_current = F.col("target_table").isin(*sorted(config.current_state_tables))
-    history = landed.filter(~is_current)
-    history.write.mode("append").partitionBy("target_table").parquet(f"{out_root}/history")
-    usable = landed.filter(is_current & F.col("_ts_ms").isNotNull())
+    usable = history.filter(is_current & F.col("_ts_ms").isNotNull())
     current = (newest_per_key(usable, ["target_table", "key_text"], ["_ts_ms", "_offset", "_partition"])
                .filter(F.col("__deleted") == F.lit("false")))
     current.write.mode("overwrite").partitionBy("target_table").parquet(f"{out_root}/current")
-    spark = records.sparkSession
-    h = spark.read.parquet(f"{out_root}/history").groupBy("target_table") \
-        .agg(F.count(F.lit(1)).alias("rows_written")).withColumn("mode", F.lit("history"))
-    c = spark.read.parquet(f"{out_root}/current").groupBy("target_table") \
-        .agg(F.count(F.lit(1)).alias("rows_written")).withColumn("mode", F.lit("current"))
-    seen = landed.groupBy("target_table").agg(F.count(F.lit(1)).alias("records_in"))
-    return seen.join(h.unionByName(c), "target_table", "left") \
-        .select("target_table", "mode", "records_in",
-                F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
+    h = (history.groupBy("target_table").agg(F.count(F.lit(1)).alias("history_rows")))
+    c = (spark.read.parquet(f"{out_root}/current").groupBy("target_table")
+         .agg(F.count(F.lit(1)).alias("current_rows")))
+    return (h.join(c, "target_table", "left")
+            .select("target_table",
+                    F.when(F.col("target_table").isin(*sorted(config.current_state_tables)),
+                           F.lit("current")).otherwise(F.lit("history")).alias("mode"),
+                    "history_rows",
+                    F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows")))
 
 
 def end_to_end_cdc_job(spark: SparkSession, folder: str,

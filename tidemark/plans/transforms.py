@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import transforms as T
 from tidemark.session import work_dir
@@ -30,5 +31,7 @@ def apply_named_transform(spark: SparkSession, folder: str,
     recs = distinct_records(read_table(spark, folder, "change_records"))
     out = T.apply_transforms(recs, read_table(spark, folder, "topic_routes"),
                              registry or default_registry())
-    write_topic(out.select("topic", "partition", "key", "value"), work_dir(spark, "transformed"))
-    return out
+    messages = out.select("topic", "partition", "offset", "timestamp", "transform_id",
+                          F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"))
+    return write_topic(messages, work_dir(spark, "transformed"))

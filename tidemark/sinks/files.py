@@ -53,7 +53,7 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
                        parts: list[str] | None = None, prefix: str = "") -> DataFrame:
     """Write records to files grouped by topic, partition and start offset;
     return one row per file (topic, partition, start_offset, records,
-    file_name).  Each file lives in its own ``file_name=`` folder; every
+    file_name), read from the manifest written next to the files.  Each file lives in its own ``file_name=`` folder; every
     group is written by one task, so a folder holds one file.  JSON Array
     files hold the group as one JSON array in offset order (groups are
     bounded by ``rows_per_file``, so the array is bounded too)."""
@@ -67,7 +67,7 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
     unknown = [p for p in parts if p not in RECORD_PARTS]
     if unknown:
         raise ValueError(f"unknown record parts {unknown}")
-    grouped = file_groups(records, rows_per_file, prefix)
+    grouped = file_groups(records, rows_per_file, prefix).persist()
     codec = "none" if compression == "none" else compression
     if fmt == "json_array":
         body = grouped.withColumn("_e", _element(grouped, parts))
@@ -84,7 +84,11 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
                   .drop("_order").write.mode("overwrite").partitionBy("file_name")
                   .option("compression", codec))
         writer.json(path) if fmt == "json_lines" else writer.parquet(path)
-    return grouped.select("topic", "partition", "start_offset", "records", "file_name").distinct()
+    manifest = path.rstrip("/") + "_manifest"
+    (grouped.select("topic", "partition", "start_offset", "records", "file_name").distinct()
+     .write.mode("overwrite").parquet(manifest))
+    grouped.unpersist()
+    return records.sparkSession.read.parquet(manifest)
 
 
 def write_layout(records: DataFrame, path: str, mode: str = "by_topic") -> DataFrame:

@@ -17,13 +17,14 @@ def kafka_available(spark) -> bool:
 
 
 def write_topic(records: DataFrame, target: str, bootstrap_servers: str | None = None,
-                fmt: str = "json") -> None:
+                fmt: str = "json") -> DataFrame | None:
     """Write ``topic, partition, key, value`` rows.
 
     With ``bootstrap_servers`` and the connector present they go to the
     broker (each row to its topic and partition); otherwise to ``target`` as
-    files partitioned by topic, so each topic is one folder.  Avro needs its
-    package and is refused without it.
+    files partitioned by topic, so each topic is one folder, and the written
+    messages are returned as read back.  Avro needs its package and is
+    refused without it.
     """
     if fmt not in ("json", "avro"):
         raise ValueError("topic format must be 'json' or 'avro'")
@@ -34,5 +35,8 @@ def write_topic(records: DataFrame, target: str, bootstrap_servers: str | None =
         (records.selectExpr("topic", "partition", "CAST(key AS STRING) AS key",
                             "CAST(value AS STRING) AS value")
          .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
-        return
+        return None
     records.write.mode("append").partitionBy("topic").json(target)
+    schema = records.schema
+    return (spark.read.schema(schema).json(target)
+            .select(*[c for c in records.columns]))

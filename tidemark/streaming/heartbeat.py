@@ -69,7 +69,14 @@ def watch_batch(batch: DataFrame, batch_id: int, root: str, timeout_s: int, dela
     prev = latest_before(spark, root + STATE, version)
     state = read_version(spark, root + STATE, prev)
     meta = read_version(spark, root + META, prev).first()
-    new = batch.select("topic", F.col("timestamp").alias("ts")).distinct()
+    new = batch.select("topic", F.col("timestamp").alias("ts")).distinct().persist()
+    try:
+        _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s)
+    finally:
+        new.unpersist()
+
+
+def _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s) -> None:
     batch_max = new.agg(F.max(F.unix_micros("ts"))).first()[0]
     highs = [v for v in (meta.max_us, batch_max) if v is not None]
     if not highs:
@@ -81,15 +88,18 @@ def watch_batch(batch: DataFrame, batch_id: int, root: str, timeout_s: int, dela
     is_late = F.col("_settled").isNotNull() & (F.col("ts") <= F.col("_settled"))
     late = tagged.filter(is_late).count()
     points = (state.select("topic", "ts")
-              .unionByName(tagged.filter(~is_late).select("topic", "ts")).distinct())
-    gaps = silent_gaps(points, timeout_s, upto_us=watermark)
-    below = F.unix_micros("ts") <= F.lit(watermark)
-    last = F.max(F.when(below, F.col("ts"))).over(Window.partitionBy("topic"))
-    new_state = (points.withColumn("_last", last)
-                 .filter(~below | (F.col("ts") == F.col("_last")))
-                 .select("topic", "ts", (F.col("ts") == F.col("_last")).alias("settled")))
-    gaps.write.mode("overwrite").parquet(f"{root}/{GAPS}/batch={batch_id:08d}")
-    write_version(new_state, root + STATE, version=version, replace=True)
+              .unionByName(tagged.filter(~is_late).select("topic", "ts")).distinct()).persist()
+    try:
+        gaps = silent_gaps(points, timeout_s, upto_us=watermark)
+        below = F.unix_micros("ts") <= F.lit(watermark)
+        last = F.max(F.when(below, F.col("ts"))).over(Window.partitionBy("topic"))
+        new_state = (points.withColumn("_last", last)
+                     .filter(~below | (F.col("ts") == F.col("_last")))
+                     .select("topic", "ts", (F.col("ts") == F.col("_last")).alias("settled")))
+        gaps.write.mode("overwrite").parquet(f"{root}/{GAPS}/batch={batch_id:08d}")
+        write_version(new_state, root + STATE, version=version, replace=True)
+    finally:
+        points.unpersist()
     write_version(spark.createDataFrame([(max_us, (meta.late or 0) + late)], META_SCHEMA),
                   root + META, version=version, replace=True)
 
