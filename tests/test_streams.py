@@ -104,3 +104,43 @@ def test_dedupe_stream_keeps_late_records_and_drops_copies(spark, sf001):
     again = S.stream_dedupe_redelivery(spark, live, out_path=root, checkpoint=root + "_ck")
     assert_same_rows(got, sf001, S.STREAM_DEDUPE_REDELIVERY_SQL)
     assert_same_rows(again, sf001, S.STREAM_DEDUPE_REDELIVERY_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_landing_streams_match_batch_statements(spark, sf001, folder_name):
+    from tidemark.plans import records as R
+
+    src = os.path.join(os.path.dirname(sf001), folder_name)
+    assert_same_rows(S.land_orders_topic(spark, src), src, R.LAND_ORDERS_TOPIC_SQL)
+    assert_same_rows(S.land_all_source_topics(spark, src), src, R.LAND_ALL_SOURCE_TOPICS_SQL)
+
+
+def test_landing_stream_over_many_batches_with_restart(spark, sf001):
+    from tidemark.plans import records as R
+
+    pending = tempfile.mkdtemp(prefix="tidemark-parts-")
+    files = _split(sf001, pending, "change_records", 4)
+    live = tempfile.mkdtemp(prefix="tidemark-live-")
+    os.replace(os.path.join(pending, files[0]), os.path.join(live, files[0]))
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "landing")
+    S.land_all_source_topics(spark, live, root=root, checkpoint=root + "_ck")
+    for f in files[1:]:
+        os.replace(os.path.join(pending, f), os.path.join(live, f))
+    got = S.land_all_source_topics(spark, live, root=root, checkpoint=root + "_ck")
+    assert_same_rows(got, sf001, R.LAND_ALL_SOURCE_TOPICS_SQL)
+
+
+def test_fan_out_stream_writes_each_table_once(spark, sf001):
+    from tidemark.plans import routing as P
+
+    pending = tempfile.mkdtemp(prefix="tidemark-parts-")
+    files = _split(sf001, pending, "change_records", 3)
+    live = tempfile.mkdtemp(prefix="tidemark-live-")
+    os.replace(os.path.join(pending, files[0]), os.path.join(live, files[0]))
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "tables")
+    S.fan_out_by_table(spark, live, root=root, checkpoint=root + "_ck")
+    for f in files[1:]:
+        os.replace(os.path.join(pending, f), os.path.join(live, f))
+    got = S.fan_out_by_table(spark, live, root=root, checkpoint=root + "_ck")
+    assert_same_rows(got, sf001, P.FAN_OUT_BY_TABLE_SQL)
+    assert os.path.isdir(os.path.join(root, "target_table=orders"))

@@ -66,8 +66,8 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 def land_orders_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Land the orders topic as an append table: decoded JSON records flattened
     to columns with version fields; tombstones skipped, bad records set aside
-    (see ``quarantine``).  The streaming form of this job is
-    ``tidemark.streaming.landing.land_topic_stream``."""
+    (see ``quarantine``), from a batch read.  The restartable streaming job
+    is ``tidemark.plans.streams.land_orders_topic``."""
     decoded = decode_change_rows(of_topic(_records(spark, folder), ORDERS_TOPIC), ORDER_FIELDS)
     return (decoded.filter(F.col("_obj").isNotNull())
             .select(*[n for n, _ in ORDER_FIELDS], "op", "_ts_ms", "_offset", "_partition",
@@ -200,7 +200,9 @@ def multi_topic_current_state(spark: SparkSession, folder: str,
 def land_all_source_topics(spark: SparkSession, folder: str,
                            prefix: str = SOURCE_PREFIX) -> DataFrame:
     """Account for every record of the captured source topics: landed,
-    quarantined (not a JSON object) or tombstone, per topic."""
+    quarantined (not a JSON object) or tombstone, per topic, from a batch
+    read.  The streaming job that writes the tables is
+    ``tidemark.plans.streams.land_all_source_topics``."""
     recs = distinct_records(_records(spark, folder).filter(F.col("topic").startswith(prefix)))
     is_tomb = F.col("value").isNull()
     is_bad = ~is_tomb & json_object(utf8_text("value")).isNull()
