@@ -40,43 +40,63 @@ def _candidates(target: DataFrame, changes: DataFrame, keys: list[str],
     return out
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: str | Sequence[str] = "account_id",
-           version: Sequence[str] = VERSION, hard_delete: bool = True,
-           deleted: str = DELETED, tombstones: DataFrame | None = None) -> DataFrame:
-    """Apply a change batch to a current-state target by key.
+def resolve_batch(target: DataFrame, changes: DataFrame,
+                  keys: str | Sequence[str] = "account_id", version: Sequence[str] = VERSION,
+                  deleted: str = DELETED, tombstones: DataFrame | None = None) -> DataFrame:
+    """The winning candidate per key when ``changes`` meet ``target``.
 
     Change rows with a NULL key or NULL delete flag are skipped.  Per key the
-    newest of the target row and the change rows wins by ``version``, the
-    target row winning a full tie, so an older version never overwrites a
-    newer one.  With ``hard_delete`` a winning delete from the batch removes
-    the key (a target row already flagged deleted stays as it is); without it
-    the winning delete row is kept with ``__deleted='true'`` (soft delete).
-    ``tombstones`` (key and version of earlier hard deletes) take part as
-    deletes so late, older changes cannot revive a deleted key.  The result
-    has the target's columns.
+    newest of the target row, the change rows and the ``tombstones`` (key and
+    version of earlier hard deletes, taking part as deletes) wins by
+    ``version``; the target row wins a full tie, so an older version never
+    overwrites a newer one.  The result has the target's columns plus
+    ``_from_target``.  Both the new target (``state_of``) and the new
+    tombstones (``tombstones_of``) are filters of it, so a job that writes
+    both ranks the candidates once.
     """
     keys = _as_list(keys)
     cand = _candidates(target, changes, keys, deleted, tombstones)
-    won = newest_per_key(cand, keys, list(version) + [_FROM_TARGET])
+    return newest_per_key(cand, keys, list(version) + [_FROM_TARGET])
+
+
+def state_of(won: DataFrame, hard_delete: bool = True, deleted: str = DELETED) -> DataFrame:
+    """The new target from ``resolve_batch``'s winners.
+
+    With ``hard_delete`` a winning delete from the batch removes the key (a
+    target row already flagged deleted stays as it is); without it the
+    winning delete row is kept with ``__deleted='true'`` (soft delete).
+    """
     if hard_delete:
         won = won.filter((F.col(_FROM_TARGET) == 1) | ~(F.col(deleted) == F.lit("true")))
     return won.drop(_FROM_TARGET)
 
 
+def tombstones_of(won: DataFrame, keys: str | Sequence[str] = "account_id",
+                  version: Sequence[str] = VERSION, deleted: str = DELETED) -> DataFrame:
+    """Key and version of every key a hard-delete upsert removes, from
+    ``resolve_batch``'s winners.  Kept next to the target so a later batch
+    holding an older change of the key loses against the delete."""
+    return (won.filter((F.col(_FROM_TARGET) == 0) & (F.col(deleted) == F.lit("true")))
+            .select(*_as_list(keys), *version))
+
+
+def upsert(target: DataFrame, changes: DataFrame, keys: str | Sequence[str] = "account_id",
+           version: Sequence[str] = VERSION, hard_delete: bool = True,
+           deleted: str = DELETED, tombstones: DataFrame | None = None) -> DataFrame:
+    """Apply a change batch to a current-state target by key (see
+    ``resolve_batch`` and ``state_of``).  The result has the target's columns."""
+    return state_of(resolve_batch(target, changes, keys, version, deleted, tombstones),
+                    hard_delete, deleted)
+
+
 def hard_delete_tombstones(target: DataFrame, changes: DataFrame,
                            keys: str | Sequence[str] = "account_id",
                            version: Sequence[str] = VERSION, deleted: str = DELETED,
                            tombstones: DataFrame | None = None) -> DataFrame:
-    """Key and version of every key a hard-delete upsert removes.
-
-    Kept next to the target so a later batch holding an older change of the
-    key loses against the delete.
-    """
-    keys = _as_list(keys)
-    cand = _candidates(target, changes, keys, deleted, tombstones)
-    won = newest_per_key(cand, keys, list(version) + [_FROM_TARGET])
-    return (won.filter((F.col(_FROM_TARGET) == 0) & (F.col(deleted) == F.lit("true")))
-            .select(*keys, *version))
+    """Key and version of every key a hard-delete upsert removes (see
+    ``resolve_batch`` and ``tombstones_of``)."""
+    return tombstones_of(resolve_batch(target, changes, keys, version, deleted, tombstones),
+                         keys, version, deleted)
 
 
 def delete_where(target: DataFrame, deletes: DataFrame, on: str | Sequence[str] = "account_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import merge, versions
 from tidemark.session import work_dir
+from tidemark.sinks.state import write_upsert
 from tidemark.sinks.versioned import read_latest, write_version
 from tidemark.sources.signals import requested_collections
 from tidemark.sources.tables import read_table
@@ -133,9 +134,7 @@ def _upsert_job(spark: SparkSession, folder: str, hard_delete: bool) -> DataFram
     target = read_table(spark, folder, "account_state")
     changes = read_table(spark, folder, "account_changes")
     root = work_dir(spark, "accounts_state")
-    write_version(merge.upsert(target, changes, KEY, hard_delete=hard_delete), root)
-    if hard_delete:
-        write_version(merge.hard_delete_tombstones(target, changes, KEY), root + "_tombstones")
+    write_upsert(target, changes, root, [KEY], hard_delete=hard_delete)
     return read_latest(spark, root)
 
 

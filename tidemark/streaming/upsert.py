@@ -13,14 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.merge import hard_delete_tombstones, upsert
 from tidemark.operators.versions import VERSION
+from tidemark.sinks.state import TOMBSTONES, write_upsert
 from tidemark.sinks.versioned import (
     committed_versions, has_version, latest_before, read_latest, read_version, write_version)
 from tidemark.streaming.sources import run_until_drained
 
-TOMBSTONES = "_tombstones"
-
 
 def init_target(target: DataFrame, root: str, keys: list[str]) -> None:
     """Write the starting target as version 0 unless the table exists."""
@@ -41,11 +39,8 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str],
     prev = latest_before(spark, root, version)
     current = read_version(spark, root, prev)
     stones = read_version(spark, root + TOMBSTONES, prev) if hard_delete else None
-    if hard_delete:
-        new_stones = hard_delete_tombstones(current, batch, keys, tombstones=stones)
-        write_version(new_stones, root + TOMBSTONES, version=version, replace=True)
-    write_version(upsert(current, batch, keys, hard_delete=hard_delete, tombstones=stones),
-                  root, version=version, replace=True)
+    write_upsert(current, batch, root, keys, hard_delete=hard_delete, tombstones=stones,
+                 version=version, replace=True)
 
 
 def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
