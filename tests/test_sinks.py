@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from collections import Counter
 
 import pytest
 
@@ -59,3 +60,26 @@ def test_zstd_json_is_refused(spark, sf001, tmp_path):
     recs = spark.read.parquet(f"{sf001}/change_records.parquet")
     with pytest.raises(ValueError):
         write_record_files(recs, str(tmp_path / "z"), fmt="json_array", compression="zstd")
+
+
+def test_evolving_append_writes_only_the_batch(spark, tmp_path):
+    from tidemark.sinks.appendable import append_evolving, committed_appends, read_appended
+
+    root = str(tmp_path / "evolving")
+    target = spark.createDataFrame([(1, 1.5), (None, None)], "id int, x float")
+    batch = spark.createDataFrame([(2**40, 2.5, "n"), (2**40, 2.5, "n")],
+                                  "id long, x double, note string")
+    assert append_evolving(target, root) == 1
+    assert append_evolving(batch, root, "basic") == 2
+    assert committed_appends(spark, root) == [1, 2]
+    # the first append's folder keeps its own narrower schema
+    first = spark.read.parquet(f"{root}/append=00000001").schema
+    assert [f.dataType.simpleString() for f in first.fields] == ["int", "float"]
+    out = read_appended(spark, root)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "string"]
+    assert Counter(tuple(r) for r in out.collect()) == Counter(
+        [(1, 1.5, None), (None, None, None), (2**40, 2.5, "n"), (2**40, 2.5, "n")])
+    append_evolving(spark.createDataFrame([(3, 0.5, "m")], "id long, x double, other string"),
+                    root, "none")
+    assert read_appended(spark, root).columns == ["id", "x", "note"]
+    assert read_appended(spark, root).count() == 5

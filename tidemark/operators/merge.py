@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.versions import DELETED, VERSION, _as_list, is_live, newest_per_key
 
@@ -170,29 +171,44 @@ def evolved_type(target_type: str | None, batch_type: str | None) -> str:
     return _WIDER.get(frozenset({target_type, batch_type}), target_type)
 
 
-def evolve_schema(target: DataFrame, batch: DataFrame, mode: str = "basic") -> DataFrame:
-    """Append ``batch`` to ``target`` under the schema-evolution mode.
+def evolved_schema(target: T.StructType, batch: T.StructType, mode: str = "basic") -> T.StructType:
+    """Table schema after appending rows of ``batch`` under the mode.
 
     ``basic``: target columns in their order, then batch-only columns in batch
     order, all nullable, types per ``evolved_type``.  ``none``: the target
-    schema only, batch-only columns dropped (for tables created beforehand).
-    Row values are not changed.
+    schema only (for tables created beforehand); batch-only columns are
+    dropped.
     """
     if mode not in ("basic", "none"):
         raise ValueError(f"schema evolution mode must be 'basic' or 'none', not {mode!r}")
-    t_types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
-    b_types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
-    cols = list(target.columns)
-    if mode == "basic":
-        cols += [c for c in batch.columns if c not in t_types]
-    types = {c: evolved_type(t_types.get(c), b_types.get(c) if mode == "basic" else t_types[c])
-             for c in cols}
-
-    def side(df: DataFrame, have: dict[str, str]) -> DataFrame:
-        return df.select(*[(F.col(c) if c in have else F.lit(None)).cast(types[c]).alias(c)
-                           for c in cols])
-
-    return side(target, t_types).unionByName(side(batch, b_types))
+    t_types = {f.name: f.dataType for f in target.fields}
+    b_types = {f.name: f.dataType for f in batch.fields}
+    if mode == "none":
+        return T.StructType([T.StructField(f.name, f.dataType, True) for f in target.fields])
+    names = [f.name for f in target.fields] + [f.name for f in batch.fields if f.name not in t_types]
+    fields = []
+    for n in names:
+        t, b = t_types.get(n), b_types.get(n)
+        kind = evolved_type(t.simpleString() if t else None, b.simpleString() if b else None)
+        fields.append(T.StructField(n, t if t is not None and kind == t.simpleString() else b,
+                                    True))
+    return T.StructType(fields)
+
+
+def project_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` in the columns and types of ``schema``: missing columns are
+    NULL, extra columns dropped, values cast (widening only under
+    ``evolved_schema``, so no value changes)."""
+    have = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def evolve_schema(target: DataFrame, batch: DataFrame, mode: str = "basic") -> DataFrame:
+    """Rows of ``target`` and ``batch`` in the schema ``evolved_schema`` gives
+    (a table's rows after the append).  Row values are not changed."""
+    schema = evolved_schema(target.schema, batch.schema, mode)
+    return project_to(target, schema).unionByName(project_to(batch, schema))
 
 
 def table_diff(a: DataFrame, b: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

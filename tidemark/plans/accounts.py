@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import merge, versions
 from tidemark.session import work_dir
+from tidemark.sinks.appendable import append_evolving, read_appended, table_schema
 from tidemark.sinks.state import write_upsert
 from tidemark.sinks.versioned import read_latest, write_version
 from tidemark.sources.signals import requested_collections
@@ -260,14 +261,20 @@ INCREMENTAL_SNAPSHOT_MERGE_SQL = _BOOTSTRAP.format(snapshot_filter="""EXISTS (
 
 def schema_evolution_append(spark: SparkSession, folder: str, mode: str = "basic") -> DataFrame:
     """Append the change batch to the pre-existing target, evolving its schema
-    (``basic``: add the batch's new columns as nullable) or projecting the
-    batch on it (``none``); the result is written as the table's next version."""
+    (``basic``: add the batch's new columns as nullable, widen int and float)
+    or projecting the batch on it (``none``).
+
+    The target table is created from ``account_state`` when it is missing;
+    the append then writes only the batch's rows, in the evolved schema, and
+    leaves the target's files as they are.
+    """
     target = read_table(spark, folder, "account_state")
     batch = read_table(spark, folder, "account_changes")
     root = work_dir(spark, "accounts_evolved")
-    write_version(target, root)
-    write_version(merge.evolve_schema(read_latest(spark, root), batch, mode), root)
-    return read_latest(spark, root)
+    if table_schema(spark, root) is None:
+        append_evolving(target, root)
+    append_evolving(batch, root, mode)
+    return read_appended(spark, root)
 
 
 SCHEMA_EVOLUTION_APPEND_SQL = f"""
