@@ -121,3 +121,13 @@ def test_schema_evolution_widens_and_projects(spark):
     assert basic.count() == 2
     none = merge.evolve_schema(target, batch, "none")
     assert none.columns == ["id", "x"]
+
+
+def test_table_diff_counts_repeats_across_chunks(spark):
+    a = spark.createDataFrame([(1, "x")] * 7 + [(2, None)] * 2 + [(3, "z")], "id int, v string")
+    b = spark.createDataFrame([(1, "x")] * 2 + [(2, None)] * 5 + [(4, "w")], "id int, v string")
+    # a chunk of 2 copies forces the chunked path for the rows repeated more than twice
+    for chunk in (2, 1 << 16):
+        got = Counter((r.side, r.id, r.v) for r in merge.table_diff(a, b, chunk=chunk).collect())
+        assert got == Counter({("a_only", 1, "x"): 5, ("b_only", 2, None): 3,
+                               ("a_only", 3, "z"): 1, ("b_only", 4, "w"): 1})

@@ -211,16 +211,49 @@ def evolve_schema(target: DataFrame, batch: DataFrame, mode: str = "basic") -> D
     return project_to(target, schema).unionByName(project_to(batch, schema))
 
 
-def table_diff(a: DataFrame, b: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+REPEAT_CHUNK = 1 << 16
+
+
+def table_diff(a: DataFrame, b: DataFrame, cols: Sequence[str] | None = None,
+               chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Rows of ``a`` not in ``b`` ('a_only') and of ``b`` not in ``a`` ('b_only').
 
     Multiset semantics over the common columns (``EXCEPT ALL`` both ways): a
     row occurring m times in a and n in b shows max(m-n, 0) times as a_only.
     NULL equals NULL.
+
+    Both tables go through one aggregation that counts each distinct row on
+    both sides (partial counts before the shuffle, so repeats of a row are
+    combined map-side).  A surplus of up to ``chunk`` copies is expanded where
+    it was counted; a larger surplus (one row repeated a large share of the
+    table) is cut into chunks of ``chunk`` copies, and only these chunk rows
+    are shuffled so the copies are produced by many tasks instead of one.
     """
     if cols is None:
         cols = [c for c in a.columns if c in b.columns]
     cols = list(cols)
-    a2, b2 = a.select(*cols), b.select(*cols)
-    return (a2.exceptAll(b2).select(F.lit("a_only").alias("side"), *cols)
-            .unionByName(b2.exceptAll(a2).select(F.lit("b_only").alias("side"), *cols)))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    tagged = (a.select(*cols, one.alias("_na"), zero.alias("_nb"))
+              .unionByName(b.select(*cols, zero.alias("_na"), one.alias("_nb"))))
+    counts = tagged.groupBy(*cols).agg(F.sum("_na").alias("_na"), F.sum("_nb").alias("_nb"))
+    surplus = (counts.filter(F.col("_na") != F.col("_nb"))
+               .select(F.when(F.col("_na") > F.col("_nb"), F.lit("a_only"))
+                       .otherwise(F.lit("b_only")).alias("side"), *cols,
+                       F.abs(F.col("_na") - F.col("_nb")).alias("_n")))
+    size = F.lit(chunk).cast("bigint")
+    small = surplus.filter(F.col("_n") <= size)
+    big = (surplus.filter(F.col("_n") > size)
+           .select("side", *cols, "_n",
+                   F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                        F.floor((F.col("_n") - 1) / size).cast("bigint")))
+                   .alias("_c"))
+           .withColumn("_n", F.least(F.col("_n") - F.col("_c") * size, size))
+           .repartition("side", *cols, "_c")
+           .drop("_c"))
+
+    def copies(df: DataFrame) -> DataFrame:
+        return (df.select("side", *cols, F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int")))
+                          .alias("_copy"))
+                .drop("_copy"))
+
+    return copies(small).unionByName(copies(big))
