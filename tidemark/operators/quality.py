@@ -12,7 +12,7 @@ import warnings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.versions import VERSION, is_live, newest_per_key
+from tidemark.operators.versions import VERSION, is_live
 
 _PAIR = re.compile(r"^([A-Za-z_][\w$]*):((?:[A-Za-z_][\w$]*\.)?[A-Za-z_][\w$]*)$")
 
@@ -41,32 +41,35 @@ def dedupe_report(raw: DataFrame, deduped: DataFrame, raw_name: str, dedupe_name
     ``duplicate_keys``: keys with several deduplicated rows; ``missing_keys``:
     expected keys absent there; ``extra_keys``: keys there that are not
     expected; ``stale_keys``: keys in both whose deduplicated ``ts`` is below
-    the newest raw ``ts``.  Both sides are reduced to one row per key and
-    full-outer joined on the key, then counted.
+    the newest raw ``ts``.
+
+    Each side is reduced to one row per key by one aggregation (row count,
+    newest version's liveness by ``max_by``, timestamps), combined map-side
+    so a hot key ships one row per task; the two are full-outer joined on the
+    key and one global aggregation counts everything, the NULL-key rows
+    counting toward the row totals only.
     """
-    raw_keyed = raw.filter(F.col(key).isNotNull())
-    newest = newest_per_key(raw_keyed.select(key, *VERSION, "__deleted"), key)
-    raw_side = newest.select(key, is_live().alias("_expected"), F.col(ts).alias("_raw_ts"))
-    dd_side = (deduped.filter(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_rows"), F.min(ts).alias("_dd_ts")))
+    raw_side = raw.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_raw_n"),
+        F.max_by(is_live(), F.struct(*VERSION)).alias("_expected"),
+        F.max(ts).alias("_raw_ts"))
+    dd_side = deduped.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                       F.min(ts).alias("_dd_ts"))
     joined = raw_side.join(dd_side, on=key, how="full_outer")
-    in_dd = F.col("_rows").isNotNull()
-    expected = F.coalesce(F.col("_expected"), F.lit(False))
-    per_key = joined.agg(
-        F.count_if(F.col("_raw_ts").isNotNull()).alias("raw_keys"),
-        F.count_if(F.col("_rows") > 1).alias("duplicate_keys"),
+    keyed = F.col(key).isNotNull()
+    in_raw = keyed & F.col("_raw_n").isNotNull()
+    in_dd = keyed & F.col("_rows").isNotNull()
+    expected = in_raw & F.coalesce(F.col("_expected"), F.lit(False))
+    zero = F.lit(0).cast("bigint")
+    return joined.agg(
+        F.lit(raw_name).alias("raw_table"), F.lit(dedupe_name).alias("dedupe_table"),
+        F.coalesce(F.sum("_raw_n"), zero).alias("raw_rows"),
+        F.count_if(in_raw).alias("raw_keys"),
+        F.coalesce(F.sum("_rows"), zero).alias("dedupe_rows"),
+        F.count_if(in_dd & (F.col("_rows") > 1)).alias("duplicate_keys"),
         F.count_if(expected & ~in_dd).alias("missing_keys"),
         F.count_if(in_dd & ~expected).alias("extra_keys"),
-        F.count_if(in_dd & (F.col("_dd_ts") < F.col("_raw_ts"))).alias("stale_keys"))
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    dd_rows = deduped.agg(F.count(F.lit(1)).alias("dedupe_rows"))
-    one = F.lit(1)
-    return (raw_rows.withColumn("_j", one)
-            .join(dd_rows.withColumn("_j", one), "_j")
-            .join(per_key.withColumn("_j", one), "_j")
-            .select(F.lit(raw_name).alias("raw_table"), F.lit(dedupe_name).alias("dedupe_table"),
-                    "raw_rows", "raw_keys", "dedupe_rows", "duplicate_keys",
-                    "missing_keys", "extra_keys", "stale_keys"))
+        F.count_if(in_dd & in_raw & (F.col("_dd_ts") < F.col("_raw_ts"))).alias("stale_keys"))
 
 
 def redelivery_counts(records: DataFrame, topic: str = "topic", partition: str = "partition",
