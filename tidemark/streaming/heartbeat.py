@@ -15,7 +15,7 @@ topic, so it stays small however long the stream runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,8 +92,10 @@ def _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s)
     try:
         gaps = silent_gaps(points, timeout_s, upto_us=watermark)
         below = F.unix_micros("ts") <= F.lit(watermark)
-        last = F.max(F.when(below, F.col("ts"))).over(Window.partitionBy("topic"))
-        new_state = (points.withColumn("_last", last)
+        # newest settled point per topic: an aggregation (combined map-side)
+        # joined back, so a busy topic is not gathered into one task
+        last = points.filter(below).groupBy("topic").agg(F.max("ts").alias("_last"))
+        new_state = (points.join(last, "topic", "left")
                      .filter(~below | (F.col("ts") == F.col("_last")))
                      .select("topic", "ts", (F.col("ts") == F.col("_last")).alias("settled")))
         gaps.write.mode("overwrite").parquet(f"{root}/{GAPS}/batch={batch_id:08d}")
