@@ -76,7 +76,7 @@ def test_landed_documents_are_flat_and_exact(spark, sf001):
 
 
 def test_json_with_schema_messages_parse(spark, sf001):
-    rows = C.json_with_schema_messages(spark, sf001).limit(200).collect()
+    rows = C.json_with_schema_messages(spark, sf001).collect()
     for r in rows:
         m = json.loads(r.message)
         assert m["schema"]["type"] == "struct"
