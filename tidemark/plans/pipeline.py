@@ -61,7 +61,7 @@ def run_pipeline(records: DataFrame, routes: DataFrame, out_root: str,
         out = transforms.apply_transforms(recs, routes, config.registry, strict=False)
         targets = (routes.filter(F.col("transform_id").isNotNull())
                    .select("transform_id", "target_table").distinct())
-        parts.append(out.join(F.broadcast(targets), "transform_id")
+        parts.append(out.join(routing.checked_broadcast(targets), "transform_id")
                      .select(*recs.columns, "target_table"))
     fed = parts[0]
     for p in parts[1:]:
