@@ -50,6 +50,22 @@ def newest_per_key(df: DataFrame, keys: str | Sequence[str],
               .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def newest_by_aggregate(df: DataFrame, keys: str | Sequence[str],
+                        order: Sequence[str] = VERSION) -> DataFrame:
+    """The same rows as ``newest_per_key``, as one aggregation:
+    ``max_by(row, struct(order))`` per key.
+
+    Spark plans it as a sort-based aggregate with a partial step before the
+    shuffle (string columns keep it off the hash path), so a hot key also
+    ships one row per map task.  Useful where a group-by is wanted, e.g.
+    next to other per-key aggregates in the same pass.
+    """
+    keys = _as_list(keys)
+    others = [c for c in df.columns if c not in keys]
+    won = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    return won.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+
+
 def latest_versions(df: DataFrame, keys: str | Sequence[str] = "account_id",
                     order: Sequence[str] = VERSION,
                     deleted: str = DELETED) -> DataFrame:

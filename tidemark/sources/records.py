@@ -66,3 +66,44 @@ def json_kind(v: Column) -> Column:
 def is_integral(v: Column) -> Column:
     """True when a variant holds a JSON integer literal."""
     return (json_kind(v) == F.lit("number")) & F.regexp_like(F.to_json(v), F.lit(r"^-?[0-9]+$"))
+
+
+TOPIC_FORMATS = ("string", "json", "avro")
+
+
+def avro_available(spark) -> bool:
+    """Whether the Avro package is on the classpath."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(
+            "org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def decode_topic(records: DataFrame, fmt: str = "json", schema: str | None = None) -> DataFrame:
+    """Record values decoded by the topic's encoding, next to the record id.
+
+    ``string``: ``value_text`` (UTF-8).  ``json``: with ``schema`` (a DDL
+    string) the parsed ``payload`` struct, else the value as a strict
+    ``variant`` (NULL when not JSON).  ``avro``: ``schema`` is the writer's
+    Avro schema (JSON text) and the value is decoded with it; this needs the
+    Avro package.
+    """
+    if fmt not in TOPIC_FORMATS:
+        raise ValueError(f"topic format must be one of {TOPIC_FORMATS}")
+    ids = [F.col(c) for c in RECORD_ID]
+    if fmt == "string":
+        return records.select(*ids, utf8_text("value").alias("value_text"))
+    if fmt == "json":
+        text = utf8_text("value")
+        decoded = (F.from_json(text, schema, {"mode": "PERMISSIVE"}) if schema
+                   else F.try_parse_json(text))
+        return records.select(*ids, decoded.alias("payload"))
+    if not schema:
+        raise ValueError("Avro decoding needs the writer's schema")
+    if not avro_available(records.sparkSession):
+        raise RuntimeError("Avro topics need the spark-avro package, which is not installed")
+    from pyspark.sql.avro.functions import from_avro
+
+    return records.select(*ids, from_avro(F.col("value"), schema).alias("payload"))
