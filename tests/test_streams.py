@@ -144,3 +144,35 @@ def test_fan_out_stream_writes_each_table_once(spark, sf001):
     got = S.fan_out_by_table(spark, live, root=root, checkpoint=root + "_ck")
     assert_same_rows(got, sf001, P.FAN_OUT_BY_TABLE_SQL)
     assert os.path.isdir(os.path.join(root, "target_table=orders"))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_bootstrap_over_many_batches_with_restart(spark, sf001, folder_name):
+    src = os.path.join(os.path.dirname(sf001), folder_name)
+    pending = tempfile.mkdtemp(prefix="tidemark-parts-")
+    files = _split(src, pending, "account_changes", 5)
+    live = _stage(src, ["account_snapshot"])
+    for f in files[:2]:
+        os.replace(os.path.join(pending, f), os.path.join(live, f))
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "bootstrap")
+    A.bootstrap_current_state(spark, live, root=root, checkpoint=root + "_ck")
+    for f in files[2:]:
+        os.replace(os.path.join(pending, f), os.path.join(live, f))
+    got = A.bootstrap_current_state(spark, live, root=root, checkpoint=root + "_ck")
+    assert_same_rows(got, src, A.BOOTSTRAP_CURRENT_STATE_SQL)
+    again = A.bootstrap_current_state(spark, live, root=root, checkpoint=root + "_ck")
+    assert_same_rows(again, src, A.BOOTSTRAP_CURRENT_STATE_SQL)
+
+
+def test_incremental_snapshot_without_request_uses_changes_only(spark, sf001):
+    import pyarrow.compute as pc
+
+    live = _stage(sf001, ["account_changes", "account_snapshot"])
+    signals = pq.read_table(f"{sf001}/snapshot_signals.parquet")
+    not_execute = pc.invert(pc.equal(pc.utf8_lower(pc.utf8_trim_whitespace(signals["signal_type"])),
+                                     "execute-snapshot"))
+    pq.write_table(signals.filter(pc.fill_null(not_execute, True)),
+                   os.path.join(live, "snapshot_signals.parquet"))
+    got = A.incremental_snapshot_merge(spark, live)
+    assert got.filter("source = 'snapshot'").count() == 0
+    assert_same_rows(got, live, A.INCREMENTAL_SNAPSHOT_MERGE_SQL)

@@ -20,12 +20,14 @@ _FROM_TARGET = "_from_target"
 
 
 def _candidates(target: DataFrame, changes: DataFrame, keys: list[str],
-                deleted: str, tombstones: DataFrame | None) -> DataFrame:
+                deleted: str, tombstones: DataFrame | None,
+                skip_incomplete: bool = True) -> DataFrame:
     cols = target.columns
     usable = changes
-    for k in keys:
-        usable = usable.filter(F.col(k).isNotNull())
-    usable = usable.filter(F.col(deleted).isNotNull())
+    if skip_incomplete:
+        for k in keys:
+            usable = usable.filter(F.col(k).isNotNull())
+        usable = usable.filter(F.col(deleted).isNotNull())
     parts = [target.select(*cols).withColumn(_FROM_TARGET, F.lit(1)),
              usable.select(*cols).withColumn(_FROM_TARGET, F.lit(0))]
     if tombstones is not None:
@@ -43,10 +45,13 @@ def _candidates(target: DataFrame, changes: DataFrame, keys: list[str],
 
 def resolve_batch(target: DataFrame, changes: DataFrame,
                   keys: str | Sequence[str] = "account_id", version: Sequence[str] = VERSION,
-                  deleted: str = DELETED, tombstones: DataFrame | None = None) -> DataFrame:
+                  deleted: str = DELETED, tombstones: DataFrame | None = None,
+                  skip_incomplete: bool = True) -> DataFrame:
     """The winning candidate per key when ``changes`` meet ``target``.
 
-    Change rows with a NULL key or NULL delete flag are skipped.  Per key the
+    Change rows with a NULL key or NULL delete flag are skipped unless
+    ``skip_incomplete`` is off (then NULL keys form one group, and a NULL
+    flag is a version that is not live).  Per key the
     newest of the target row, the change rows and the ``tombstones`` (key and
     version of earlier hard deletes, taking part as deletes) wins by
     ``version``; the target row wins a full tie, so an older version never
@@ -56,7 +61,7 @@ def resolve_batch(target: DataFrame, changes: DataFrame,
     both ranks the candidates once.
     """
     keys = _as_list(keys)
-    cand = _candidates(target, changes, keys, deleted, tombstones)
+    cand = _candidates(target, changes, keys, deleted, tombstones, skip_incomplete)
     return newest_per_key(cand, keys, list(version) + [_FROM_TARGET])
 
 
@@ -83,11 +88,12 @@ def tombstones_of(won: DataFrame, keys: str | Sequence[str] = "account_id",
 
 def upsert(target: DataFrame, changes: DataFrame, keys: str | Sequence[str] = "account_id",
            version: Sequence[str] = VERSION, hard_delete: bool = True,
-           deleted: str = DELETED, tombstones: DataFrame | None = None) -> DataFrame:
+           deleted: str = DELETED, tombstones: DataFrame | None = None,
+           skip_incomplete: bool = True) -> DataFrame:
     """Apply a change batch to a current-state target by key (see
     ``resolve_batch`` and ``state_of``).  The result has the target's columns."""
-    return state_of(resolve_batch(target, changes, keys, version, deleted, tombstones),
-                    hard_delete, deleted)
+    return state_of(resolve_batch(target, changes, keys, version, deleted, tombstones,
+                                  skip_incomplete), hard_delete, deleted)
 
 
 def hard_delete_tombstones(target: DataFrame, changes: DataFrame,

@@ -207,10 +207,22 @@ FROM account_changes
 """
 
 
-def bootstrap_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """First current-state table: the snapshot, then the changes on top of it."""
-    return merge.bootstrap_state(read_table(spark, folder, "account_snapshot"),
-                                 read_table(spark, folder, "account_changes"), KEY)
+ACCOUNT_VALUES = ["email", "full_name", "status", "tier", "balance"]
+
+
+def bootstrap_current_state(spark: SparkSession, folder: str, root: str | None = None,
+                            checkpoint: str | None = None,
+                            max_files_per_trigger: int | None = 1) -> DataFrame:
+    """First current-state table: the snapshot first, then the change stream
+    on top of it (any change beats the snapshot row); the table is written
+    when the available changes are applied, and a rerun resumes the stream."""
+    from tidemark.streaming.bootstrap import bootstrap_stream
+    from tidemark.streaming.sources import table_stream
+
+    base = root or work_dir(spark, "accounts_bootstrap")
+    changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
+    return bootstrap_stream(read_table(spark, folder, "account_snapshot"), changes, base,
+                            checkpoint or base + "_checkpoint", [KEY], ACCOUNT_VALUES)
 
 
 _BOOTSTRAP = """
@@ -231,23 +243,28 @@ WHERE rn = 1 AND __deleted = 'false'
 BOOTSTRAP_CURRENT_STATE_SQL = _BOOTSTRAP.format(snapshot_filter="true")
 
 
-def incremental_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_snapshot_merge(spark: SparkSession, folder: str, root: str | None = None,
+                               checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = 1) -> DataFrame:
     """When the signal table requests an incremental snapshot of the accounts,
-    merge the re-read snapshot with the live changes (changes win); without
-    a request the current state comes from the changes alone.
+    merge the re-read snapshot with the live change stream (changes win);
+    without a request the current state comes from the changes alone.  The
+    merged current state is written.
 
     Whether the table is requested is one yes/no answer from the small
-    signal table, decided before the snapshot is read, so an unrequested
-    snapshot is never scanned.
+    signal table, decided before the snapshot is touched, so an unrequested
+    snapshot is never read.
     """
+    from tidemark.streaming.bootstrap import bootstrap_stream
+    from tidemark.streaming.sources import table_stream
+
     signals = read_table(spark, folder, "snapshot_signals")
     wanted = requested_collections(signals).filter(F.col("collection") == F.lit(SOURCE_TABLE))
-    changes = read_table(spark, folder, "account_changes")
-    if wanted.isEmpty():
-        snapshot = read_table(spark, folder, "account_snapshot").limit(0)
-    else:
-        snapshot = read_table(spark, folder, "account_snapshot")
-    return merge.bootstrap_state(snapshot, changes, KEY)
+    snapshot = None if wanted.isEmpty() else read_table(spark, folder, "account_snapshot")
+    base = root or work_dir(spark, "accounts_incremental_snapshot")
+    changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
+    return bootstrap_stream(snapshot, changes, base, checkpoint or base + "_checkpoint",
+                            [KEY], ACCOUNT_VALUES)
 
 
 INCREMENTAL_SNAPSHOT_MERGE_SQL = _BOOTSTRAP.format(snapshot_filter="""EXISTS (

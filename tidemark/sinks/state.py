@@ -23,12 +23,14 @@ TOMBSTONES = "_tombstones"
 
 def write_upsert(target: DataFrame, changes: DataFrame, root: str, keys: Sequence[str],
                  hard_delete: bool = True, tombstones: DataFrame | None = None,
-                 version: int | None = None, replace: bool = False) -> int:
+                 version: int | None = None, replace: bool = False,
+                 skip_incomplete: bool = True) -> int:
     """Apply ``changes`` to ``target`` and write the result as a new version
     of the table at ``root`` (and, with hard deletes, the tombstones next to
     it, tombstones first so a committed target always has its deletes);
     return the version written."""
-    won = resolve_batch(target, changes, list(keys), VERSION, tombstones=tombstones)
+    won = resolve_batch(target, changes, list(keys), VERSION, tombstones=tombstones,
+                        skip_incomplete=skip_incomplete)
     if not hard_delete:
         return write_version(state_of(won, hard_delete=False), root, version, replace=replace)
     won = won.persist(StorageLevel.MEMORY_AND_DISK)

@@ -30,7 +30,7 @@ def init_target(target: DataFrame, root: str, keys: list[str]) -> None:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str],
-                hard_delete: bool = True) -> None:
+                hard_delete: bool = True, skip_incomplete: bool = True) -> None:
     """Apply one micro-batch to the table at ``root`` idempotently."""
     spark = batch.sparkSession
     version = batch_id + 1
@@ -40,14 +40,16 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str],
     current = read_version(spark, root, prev)
     stones = read_version(spark, root + TOMBSTONES, prev) if hard_delete else None
     write_upsert(current, batch, root, keys, hard_delete=hard_delete, tombstones=stones,
-                 version=version, replace=True)
+                 version=version, replace=True, skip_incomplete=skip_incomplete)
 
 
 def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
-                  keys: list[str], hard_delete: bool = True) -> DataFrame:
+                  keys: list[str], hard_delete: bool = True,
+                  skip_incomplete: bool = True) -> DataFrame:
     """Run the upsert stream until the source is drained; return the target."""
     init_target(target, root, keys)
     writer = (changes.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: apply_batch(b, i, root, keys, hard_delete)))
+              .foreachBatch(lambda b, i: apply_batch(b, i, root, keys, hard_delete,
+                                                     skip_incomplete)))
     run_until_drained(writer)
     return read_latest(target.sparkSession, root)
