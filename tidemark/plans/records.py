@@ -21,6 +21,8 @@ from tidemark.operators.versions import newest_per_key
 from tidemark.sources.records import (
     RECORD_COLUMNS, distinct_records, field, is_integral, json_kind, json_object, of_topic,
     utf8_text)
+from tidemark.session import work_dir
+from tidemark.sinks.versioned import read_latest, write_version
 from tidemark.sources.tables import read_table
 
 ORDERS_TOPIC = "src_3.shop.orders"
@@ -183,7 +185,9 @@ def resolve_upsert_key(spark: SparkSession, folder: str, mode: str = "record_key
 def multi_topic_current_state(spark: SparkSession, folder: str,
                               prefix: str = SOURCE_PREFIX) -> DataFrame:
     """Current state of every captured source table at once, keyed by topic and
-    key bytes: newest by (``__ts_ms``, offset, partition), kept when live."""
+    key bytes: newest by (``__ts_ms``, offset, partition), kept when live.
+    Written as one current-state table per topic (a ``topic=`` folder each,
+    all in one new version)."""
     recs = distinct_records(_records(spark, folder).filter(F.col("topic").startswith(prefix)))
     obj = json_object(utf8_text("value"))
     usable = (recs.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
@@ -193,8 +197,13 @@ def multi_topic_current_state(spark: SparkSession, folder: str,
               .withColumn("_ts_ms", F.try_variant_get(F.col("_obj"), "$.__ts_ms", "bigint")))
     newest = newest_per_key(usable, ["topic", "key"], ["_ts_ms", "offset", "partition"])
     live = F.coalesce(field(F.col("_obj"), "__deleted", "string") == F.lit("false"), F.lit(False))
-    return newest.filter(live).select("topic", utf8_text("key").alias("key_text"),
-                                      utf8_text("value").alias("value_text"), "_ts_ms")
+    current = newest.filter(live).select("topic", utf8_text("key").alias("key_text"),
+                                         utf8_text("value").alias("value_text"), "_ts_ms")
+    # one job writes every topic's table: a folder per topic in one version
+    root = work_dir(spark, "topic_current_state")
+    write_version(current, root, partition_by=["topic"])
+    # the schema is given so topic folder names are never typed as numbers
+    return read_latest(spark, root, schema=current.schema).select(*current.columns)
 
 
 def land_all_source_topics(spark: SparkSession, folder: str,
