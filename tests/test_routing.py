@@ -56,3 +56,24 @@ def test_strict_unrouted_report_raises(spark):
     routes = spark.createDataFrame([("t1",)], "topic string")
     with pytest.raises(ValueError):
         unrouted_report(recs, routes, strict=True)
+
+
+def test_first_record_statements_run_once_per_table_across_restarts(spark, tmp_path):
+    from tidemark.plans.routing import run_first_record_sql
+
+    log = str(tmp_path / "executed")
+    ran = []
+    stmts = spark.createDataFrame(
+        [("orders", "CALL refresh_current(orders)"), ("stock", "CALL refresh_current(stock)")],
+        "target_table string, sql_text string")
+    first = run_first_record_sql(stmts, log, execute=ran.append)
+    assert sorted(r.target_table for r in first.collect()) == ["orders", "stock"]
+    assert sorted(ran) == ["CALL refresh_current(orders)", "CALL refresh_current(stock)"]
+    # a restarted job sees the log and runs nothing again
+    again = run_first_record_sql(stmts, log, execute=ran.append)
+    assert again.count() == 0 and len(ran) == 2
+    # a table seen for the first time later runs its statement once
+    more = stmts.unionByName(spark.createDataFrame([("refunds", "CALL refresh_current(refunds)")],
+                                                   "target_table string, sql_text string"))
+    run_first_record_sql(more, log, execute=ran.append)
+    assert ran[2:] == ["CALL refresh_current(refunds)"]
