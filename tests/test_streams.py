@@ -176,3 +176,15 @@ def test_incremental_snapshot_without_request_uses_changes_only(spark, sf001):
     got = A.incremental_snapshot_merge(spark, live)
     assert got.filter("source = 'snapshot'").count() == 0
     assert_same_rows(got, live, A.INCREMENTAL_SNAPSHOT_MERGE_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_scheduled_current_state_equals_refresh(spark, sf001, folder_name):
+    src = os.path.join(os.path.dirname(sf001), folder_name)
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "current")
+    query = A.keep_current_state(spark, src, root, lag="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(A.current_state_of(spark, root), src, A.CURRENT_STATE_REFRESH_SQL)

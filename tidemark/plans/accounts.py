@@ -50,6 +50,31 @@ def current_state_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_current_state(changes, work_dir(spark, "accounts_current"))
 
 
+def keep_current_state(spark: SparkSession, folder: str, root: str,
+                       checkpoint: str | None = None, lag: str = "15 minutes"):
+    """Keep the accounts' current state within ``lag`` of the landing table.
+
+    A stream over the landing table applies the rows that arrived since the
+    last micro-batch every ``lag``, instead of recomputing from the whole
+    table: the state keeps each key's newest version, deletes included (so
+    a late, older change cannot revive a deleted key), and
+    ``current_state_of`` reads its live rows.  Returns the running query.
+    """
+    from tidemark.streaming.sources import table_stream
+    from tidemark.streaming.upsert import start_upsert_stream
+
+    changes = table_stream(spark, folder, "account_changes")
+    empty = spark.createDataFrame([], changes.schema)
+    return start_upsert_stream(changes, empty, root, checkpoint or root + "_checkpoint", [KEY],
+                               lag, hard_delete=False, skip_incomplete=False)
+
+
+def current_state_of(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table kept by ``keep_current_state``: the live rows
+    of the newest committed state version."""
+    return read_latest(spark, root).filter(versions.is_live())
+
+
 CURRENT_STATE_REFRESH_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (SELECT *, {_NEWEST} AS rn FROM account_changes)
 WHERE rn = 1 AND __deleted = 'false'

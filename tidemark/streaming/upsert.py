@@ -53,3 +53,18 @@ def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint:
                                                      skip_incomplete)))
     run_until_drained(writer)
     return read_latest(target.sparkSession, root)
+
+
+def start_upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
+                        keys: list[str], lag: str = "15 minutes", hard_delete: bool = True,
+                        skip_incomplete: bool = True):
+    """Start the upsert stream with a micro-batch every ``lag`` (the table
+    then trails its source by at most about ``lag`` plus one batch) and
+    return the running query; stop it with ``query.stop()``."""
+    from tidemark.streaming.sources import run_on_schedule
+
+    init_target(target, root, keys)
+    writer = (changes.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda b, i: apply_batch(b, i, root, keys, hard_delete,
+                                                     skip_incomplete)))
+    return run_on_schedule(writer, lag)
