@@ -5,7 +5,7 @@ one row per delivered change record), ``account_snapshot`` (initial snapshot
 of the source table), ``account_state`` (current-state target before a batch)
 and ``snapshot_signals`` (requests for incremental snapshots).
 
-Each job returns its result as a DataFrame; jobs whose contract includes
+Each job returns its result as a DataFrame; jobs whose work includes
 writing a table write a new committed version below the session's shared
 folder and return what they wrote.  The ``*_SQL`` constants state the same
 results in plain SQL over tables of those names; the tests run them in DuckDB

@@ -337,7 +337,7 @@ def rename_topics(spark: SparkSession, folder: str, prefix: str | None = "out.",
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same results stated in SQL over a table named change_records; the
 # tests run them in DuckDB against the jobs above.
 
