@@ -68,13 +68,15 @@ def run_pipeline(records: DataFrame, routes: DataFrame, out_root: str,
         fed = fed.unionByName(p)
     landed = landing_rows(fed)
     spark = records.sparkSession
-    landed.write.mode("append").partitionBy("target_table").parquet(f"{out_root}/history")
+    landed.hint("rebalance", "target_table").write.mode("append") \
+        .partitionBy("target_table").parquet(f"{out_root}/history")
     history = spark.read.parquet(f"{out_root}/history")
     is_current = F.col("target_table").isin(*sorted(config.current_state_tables))
     usable = history.filter(is_current & F.col("_ts_ms").isNotNull())
     current = (newest_per_key(usable, ["target_table", "key_text"], ["_ts_ms", "_offset", "_partition"])
                .filter(F.col("__deleted") == F.lit("false")))
-    current.write.mode("overwrite").partitionBy("target_table").parquet(f"{out_root}/current")
+    current.hint("rebalance", "target_table").write.mode("overwrite") \
+        .partitionBy("target_table").parquet(f"{out_root}/current")
     h = (history.groupBy("target_table").agg(F.count(F.lit(1)).alias("history_rows")))
     c = (spark.read.parquet(f"{out_root}/current").groupBy("target_table")
          .agg(F.count(F.lit(1)).alias("current_rows")))

@@ -98,7 +98,7 @@ def write_layout(records: DataFrame, path: str, mode: str = "by_topic") -> DataF
     if mode not in LAYOUTS:
         raise ValueError(f"layout must be one of {tuple(LAYOUTS)}")
     cols = LAYOUTS[mode]
-    records.write.mode("append").partitionBy(*cols).parquet(path)
+    records.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
     back = records.sparkSession.read.schema(records.schema).parquet(path)
     counts = back.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(

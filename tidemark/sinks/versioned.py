@@ -49,6 +49,10 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
     if version is None:
         done = committed_versions(spark, root)
         version = (done[-1] + 1) if done else 1
+    if partition_by:
+        # adaptive rebalancing by the folder columns: few files per small
+        # folder, a large folder split over several writers
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
