@@ -188,3 +188,43 @@ def test_scheduled_current_state_equals_refresh(spark, sf001, folder_name):
     finally:
         query.stop()
     assert_same_rows(A.current_state_of(spark, root), src, A.CURRENT_STATE_REFRESH_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_bucketed_upsert_replay_and_partial_replay(spark, sf001, folder_name):
+    from pyspark.sql import functions as F
+
+    from tidemark.streaming import bucketed as B
+
+    src = os.path.join(os.path.dirname(sf001), folder_name)
+    target = spark.read.parquet(f"{src}/account_state.parquet")
+    changes = spark.read.parquet(f"{src}/account_changes.parquet")
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "state")
+    B.init_table(target, root, ["account_id"], 8)
+    half = changes.filter(F.col("_offset") % 2 == 0)
+    rest = changes.filter(F.col("_offset") % 2 == 1)
+    B.apply_bucketed(half, root, target.schema, "account_id", 8)
+    # a replay of the first batch, then one that only reached some buckets
+    B.apply_bucketed(half, root, target.schema, "account_id", 8)
+    B.apply_bucketed(rest.filter(B.bucket_of(["account_id"], 8) < 3), root, target.schema,
+                     "account_id", 8)
+    B.apply_bucketed(rest, root, target.schema, "account_id", 8)
+    got = B.current_rows(spark, root, target.schema)
+    assert_same_rows(got, src, A.UPSERT_HARD_DELETE_SQL)
+    with pytest.raises(ValueError):
+        B.init_table(target, root, ["account_id"], 16)
+
+
+def test_bucketed_upsert_from_an_empty_target(spark, sf001):
+    from tidemark.streaming import bucketed as B
+
+    target = spark.read.parquet(f"{sf001}/account_state.parquet").limit(0)
+    changes = spark.read.parquet(f"{sf001}/account_changes.parquet")
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "state")
+    B.init_table(target, root, ["account_id"], 4)
+    assert B.current_rows(spark, root, target.schema).count() == 0
+    B.apply_bucketed(changes, root, target.schema, "account_id", 4)
+    empty = _stage(sf001, ["account_changes"])
+    pq.write_table(pq.read_table(f"{sf001}/account_state.parquet").slice(0, 0),
+                   os.path.join(empty, "account_state.parquet"))
+    assert_same_rows(B.current_rows(spark, root, target.schema), empty, A.UPSERT_HARD_DELETE_SQL)

@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
