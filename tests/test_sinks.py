@@ -83,3 +83,25 @@ def test_evolving_append_writes_only_the_batch(spark, tmp_path):
                     root, "none")
     assert read_appended(spark, root).columns == ["id", "x", "note"]
     assert read_appended(spark, root).count() == 5
+
+
+def test_stored_tombstones_keep_late_changes_out(spark, tmp_path):
+    from tidemark.sinks.state import read_state, read_tombstones, write_upsert
+    from tidemark.sinks.versioned import read_latest
+
+    schema = "account_id long, email string, _ts_ms long, _offset long, _partition int, __deleted string"
+    root = str(tmp_path / "state")
+    target = spark.createDataFrame([(1, "a", 10, 1, 0, "false"), (2, "b", 10, 2, 0, "true")], schema)
+    delete = spark.createDataFrame([(1, None, 20, 3, 0, "true"), (None, "x", 30, 4, 0, "false")],
+                                   schema)
+    write_upsert(target, delete, root, ["account_id"])
+    # key 2 was already flagged deleted in the target and stays as it is
+    assert [(r.account_id, r["__deleted"]) for r in read_state(spark, root).collect()] == [(2, "true")]
+    assert [tuple(r) for r in read_tombstones(spark, root, ["account_id"]).collect()] == [(1, 20, 3, 0)]
+    late = spark.createDataFrame([(1, "old", 15, 5, 0, "false")], schema)
+    write_upsert(read_latest(spark, root), late, root, ["account_id"])
+    assert sorted(r.account_id for r in read_state(spark, root).collect()) == [2]
+    newer = spark.createDataFrame([(1, "new", 40, 6, 0, "false")], schema)
+    write_upsert(read_latest(spark, root), newer, root, ["account_id"])
+    assert {r.account_id: r.email for r in read_state(spark, root).collect()} == {1: "new", 2: "b"}
+    assert read_tombstones(spark, root, ["account_id"]).count() == 0

@@ -56,9 +56,9 @@ def resolve_batch(target: DataFrame, changes: DataFrame,
     version of earlier hard deletes, taking part as deletes) wins by
     ``version``; the target row wins a full tie, so an older version never
     overwrites a newer one.  The result has the target's columns plus
-    ``_from_target``.  Both the new target (``state_of``) and the new
-    tombstones (``tombstones_of``) are filters of it, so a job that writes
-    both ranks the candidates once.
+    ``_from_target``.  The new target (``state_of``), the new tombstones
+    (``tombstones_of``) and both in one table (``mark_tombstones``) come
+    from it, so a job needing several of them ranks the candidates once.
     """
     keys = _as_list(keys)
     cand = _candidates(target, changes, keys, deleted, tombstones, skip_incomplete)
@@ -86,6 +86,15 @@ def tombstones_of(won: DataFrame, keys: str | Sequence[str] = "account_id",
             .select(*_as_list(keys), *version))
 
 
+def mark_tombstones(won: DataFrame, flag: str = "_tombstone", deleted: str = DELETED) -> DataFrame:
+    """``resolve_batch``'s winners with the deletes kept as tombstones: a
+    winning delete from the batch sets ``flag`` (the target's rows carry
+    their own ``flag``), so the rows are the new target plus the key and
+    version of every delete it applied."""
+    from_batch_delete = (F.col(_FROM_TARGET) == 0) & (F.col(deleted) == F.lit("true"))
+    return won.withColumn(flag, F.col(flag) | from_batch_delete).drop(_FROM_TARGET)
+
+
 def upsert(target: DataFrame, changes: DataFrame, keys: str | Sequence[str] = "account_id",
            version: Sequence[str] = VERSION, hard_delete: bool = True,
            deleted: str = DELETED, tombstones: DataFrame | None = None,

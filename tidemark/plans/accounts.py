@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import merge, versions
 from tidemark.session import work_dir
 from tidemark.sinks.appendable import append_evolving, read_appended, table_schema
-from tidemark.sinks.state import write_upsert
+from tidemark.sinks.state import read_state, write_upsert
 from tidemark.sinks.versioned import read_latest, write_version
 from tidemark.sources.signals import requested_collections
 from tidemark.sources.tables import read_table
@@ -72,7 +72,7 @@ def keep_current_state(spark: SparkSession, folder: str, root: str,
 def current_state_of(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table kept by ``keep_current_state``: the live rows
     of the newest committed state version."""
-    return read_latest(spark, root).filter(versions.is_live())
+    return read_state(spark, root).filter(versions.is_live())
 
 
 CURRENT_STATE_REFRESH_SQL = f"""
@@ -161,7 +161,7 @@ def _upsert_job(spark: SparkSession, folder: str, hard_delete: bool) -> DataFram
     changes = read_table(spark, folder, "account_changes")
     root = work_dir(spark, "accounts_state")
     write_upsert(target, changes, root, [KEY], hard_delete=hard_delete)
-    return read_latest(spark, root)
+    return read_state(spark, root)
 
 
 def upsert_hard_delete(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """Continuous upsert of a change stream into a current-state table.
 
-Each micro-batch is applied with ``tidemark.operators.merge.upsert`` against
-the previous version of the target and its tombstones, and written as the
-next version, numbered by the batch id.  A batch whose version already exists
-was applied before (a replay after a restart) and is skipped, so every batch
-has exactly one effect; the checkpoint tells the source where to resume.
-Tombstones (key and version of hard deletes) are kept per version so a late
-change older than a delete cannot revive the key.
+Each micro-batch is applied (``tidemark.sinks.state.write_upsert``) to the
+previous version of the target and written as the next version, numbered by
+the batch id.  A batch whose version already exists was applied before (a
+replay after a restart) and is skipped, so every batch has exactly one
+effect; the checkpoint tells the source where to resume.  With hard deletes
+the versions keep tombstone rows (key and version of applied deletes) so a
+late change older than a delete cannot revive the key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.versions import VERSION
-from tidemark.sinks.state import TOMBSTONES, write_upsert
+from tidemark.sinks.state import read_state, write_upsert
 from tidemark.sinks.versioned import (
-    committed_versions, has_version, latest_before, read_latest, read_version, write_version)
+    committed_versions, has_version, latest_before, read_version, write_version)
 from tidemark.streaming.sources import run_until_drained
 
 
@@ -25,8 +24,6 @@ def init_target(target: DataFrame, root: str, keys: list[str]) -> None:
     spark = target.sparkSession
     if not committed_versions(spark, root):
         write_version(target, root, version=0, replace=True)
-        empty = target.select(*keys, *VERSION).limit(0)
-        write_version(empty, root + TOMBSTONES, version=0, replace=True)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str],
@@ -38,9 +35,8 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str],
         return
     prev = latest_before(spark, root, version)
     current = read_version(spark, root, prev)
-    stones = read_version(spark, root + TOMBSTONES, prev) if hard_delete else None
-    write_upsert(current, batch, root, keys, hard_delete=hard_delete, tombstones=stones,
-                 version=version, replace=True, skip_incomplete=skip_incomplete)
+    write_upsert(current, batch, root, keys, hard_delete=hard_delete, version=version,
+                 replace=True, skip_incomplete=skip_incomplete)
 
 
 def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
@@ -52,7 +48,7 @@ def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint:
               .foreachBatch(lambda b, i: apply_batch(b, i, root, keys, hard_delete,
                                                      skip_incomplete)))
     run_until_drained(writer)
-    return read_latest(target.sparkSession, root)
+    return read_state(target.sparkSession, root)
 
 
 def start_upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
