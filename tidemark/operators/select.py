@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +83,15 @@ def select_tables(records: DataFrame, schemas: str | None, tables: str | None,
     (comma lists, items trimmed, compared exactly)."""
     schema, table = topic_table(topic)
     out = records
+    if tables is not None:
+        items = split_list(tables)
+        # implied by the exact test below and pushed down to the scan: a kept
+        # topic ends with ".schema.table"
+        ends = [F.col(topic).endswith("." + t) for t in items]
+        out = out.filter(reduce(lambda a, b: a | b, ends) if ends else F.lit(False))
+        out = out.filter(table.isin(*items))
     if schemas is not None:
         out = out.filter(schema.isin(*split_list(schemas)))
-    if tables is not None:
-        out = out.filter(table.isin(*split_list(tables)))
     return out
 
 
