@@ -31,7 +31,25 @@ def earliest_start_per_target(routes: DataFrame, by: list[str]) -> DataFrame:
                  .otherwise(F.min("start_time")).alias("start_time")))
 
 
+PUSHED_TOPICS = 1000
+
+
+def routed_topics(routes: DataFrame, column: str = "_route_topic",
+                  bound: int = PUSHED_TOPICS) -> list[str] | None:
+    """The distinct route topics when there are at most ``bound`` of them
+    (read from the small route table), else None."""
+    rows = routes.select(column).distinct().limit(bound + 1).collect()
+    if len(rows) > bound:
+        return None
+    return [r[0] for r in rows if r[0] is not None]
+
+
 def _started(records: DataFrame, routes: DataFrame) -> DataFrame:
+    topics = routed_topics(routes)
+    if topics is not None:
+        # the join keeps only these topics; as a list the test reaches the
+        # scan, so records of other topics are skipped where they are stored
+        records = records.filter(F.col("topic").isin(*topics))
     cond = (records["topic"] == routes["_route_topic"]) & (
         routes["start_time"].isNull() | (routes["start_time"] <= records["timestamp"]))
     return records.join(routes, cond, "inner").drop("_route_topic")
