@@ -53,7 +53,9 @@ def write_catalog_table(changes: DataFrame, name: str, root: str, mode: str = "a
     if provider in MERGE_PROVIDERS:
         batch = upsert(target.limit(0), changes, list(keys), hard_delete=False)
         cond = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-        newer = "s._ts_ms >= t._ts_ms"
+        # version order (_ts_ms, _offset, _partition); the stored row wins a tie
+        newer = ("struct(s._ts_ms, s._offset, s._partition) > "
+                 "struct(t._ts_ms, t._offset, t._partition)")
         m = batch.alias("s").mergeInto(name, F.expr(cond))
         if hard_delete:
             m = m.whenMatched(F.expr(f"{newer} AND s.__deleted = 'true'")).delete()
