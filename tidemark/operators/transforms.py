@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.routing import checked_broadcast
+from tidemark.operators.routing import checked_broadcast, routed_topics
 from tidemark.sources.records import json_object, utf8_text
 
 TransformFn = Callable[[DataFrame], DataFrame]
@@ -77,9 +77,11 @@ def apply_transforms(records: DataFrame, routes: DataFrame, registry: Registry,
                 .groupBy(F.col("topic").alias("_route_topic"))
                 .agg(F.when(F.count_if(F.col("start_time").isNull()) > 0, F.lit(None))
                      .otherwise(F.min("start_time")).alias("_start")))
+        topics = routed_topics(mine)
         mine = checked_broadcast(mine)
-        taken = records.join(mine, (records["topic"] == mine["_route_topic"]) & (
-            mine["_start"].isNull() | (mine["_start"] <= records["timestamp"])), "inner") \
+        fed = records if topics is None else records.filter(F.col("topic").isin(*topics))
+        taken = fed.join(mine, (fed["topic"] == mine["_route_topic"]) & (
+            mine["_start"].isNull() | (mine["_start"] <= fed["timestamp"])), "inner") \
             .select(*records.columns)
         out = t.fn(taken)
         outputs.append(out.withColumn("topic", t.output_topic(F.col("topic")))
