@@ -31,6 +31,10 @@ KEY = "account_id"
 STATE_COLUMNS = ["account_id", "email", "full_name", "status", "tier", "balance",
                  "_ts_ms", "_offset", "_partition", "__deleted"]
 SOURCE_TABLE = "billing.accounts"
+ACCOUNT_VALUES = ["email", "full_name", "status", "tier", "balance"]
+# key buckets of the accounts' streamed state tables: about a gigabyte each
+# is the aim, so a table of many terabytes wants thousands
+STATE_BUCKETS = 16
 
 _NEWEST = "row_number() OVER (PARTITION BY account_id ORDER BY _ts_ms DESC, _offset DESC, _partition DESC)"
 
@@ -51,28 +55,33 @@ def current_state_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_current_state(spark: SparkSession, folder: str, root: str,
-                       checkpoint: str | None = None, lag: str = "15 minutes"):
+                       checkpoint: str | None = None, lag: str = "15 minutes",
+                       buckets: int = STATE_BUCKETS):
     """Keep the accounts' current state within ``lag`` of the landing table.
 
     A stream over the landing table applies the rows that arrived since the
     last micro-batch every ``lag``, instead of recomputing from the whole
     table: the state keeps each key's newest version, deletes included (so
-    a late, older change cannot revive a deleted key), and
+    a late, older change cannot revive a deleted key), in ``buckets`` key
+    buckets of which a micro-batch rewrites only those it touches, and
     ``current_state_of`` reads its live rows.  Returns the running query.
     """
+    from tidemark.streaming.bucketed import start_bucketed_upsert_stream
     from tidemark.streaming.sources import table_stream
-    from tidemark.streaming.upsert import start_upsert_stream
 
     changes = table_stream(spark, folder, "account_changes")
     empty = spark.createDataFrame([], changes.schema)
-    return start_upsert_stream(changes, empty, root, checkpoint or root + "_checkpoint", [KEY],
-                               lag, hard_delete=False, skip_incomplete=False)
+    return start_bucketed_upsert_stream(changes, empty, root, checkpoint or root + "_checkpoint",
+                                        [KEY], buckets, lag, hard_delete=False,
+                                        skip_incomplete=False)
 
 
 def current_state_of(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table kept by ``keep_current_state``: the live rows
-    of the newest committed state version."""
-    return read_state(spark, root).filter(versions.is_live())
+    of its state."""
+    from tidemark.streaming.bucketed import read_current
+
+    return read_current(spark, root).filter(versions.is_live())
 
 
 CURRENT_STATE_REFRESH_SQL = f"""
@@ -232,7 +241,6 @@ FROM account_changes
 """
 
 
-ACCOUNT_VALUES = ["email", "full_name", "status", "tier", "balance"]
 
 
 def bootstrap_current_state(spark: SparkSession, folder: str, root: str | None = None,
@@ -247,7 +255,8 @@ def bootstrap_current_state(spark: SparkSession, folder: str, root: str | None =
     base = root or work_dir(spark, "accounts_bootstrap")
     changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
     return bootstrap_stream(read_table(spark, folder, "account_snapshot"), changes, base,
-                            checkpoint or base + "_checkpoint", [KEY], ACCOUNT_VALUES)
+                            checkpoint or base + "_checkpoint", [KEY], ACCOUNT_VALUES,
+                            buckets=STATE_BUCKETS)
 
 
 _BOOTSTRAP = """
@@ -289,7 +298,7 @@ def incremental_snapshot_merge(spark: SparkSession, folder: str, root: str | Non
     base = root or work_dir(spark, "accounts_incremental_snapshot")
     changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
     return bootstrap_stream(snapshot, changes, base, checkpoint or base + "_checkpoint",
-                            [KEY], ACCOUNT_VALUES)
+                            [KEY], ACCOUNT_VALUES, buckets=STATE_BUCKETS)
 
 
 INCREMENTAL_SNAPSHOT_MERGE_SQL = _BOOTSTRAP.format(snapshot_filter="""EXISTS (
