@@ -85,3 +85,16 @@ def test_newest_by_aggregate_equals_window(spark, scale):
     b = versions.newest_per_key(changes, "account_id")
     assert a.columns == b.columns
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+@pytest.mark.parametrize("lower,upper,chunks", [(1, 100, 4), (0, 9, 3), (5, 5, 4), (-7, 30, 10),
+                                                (1, 3, 8)])
+def test_stride_predicates_cover_each_key_once(spark, lower, upper, chunks):
+    preds = database.stride_predicates("k", lower, upper, chunks)
+    assert 1 <= len(preds) <= chunks
+    keys = spark.createDataFrame([(k,) for k in range(lower - 3, upper + 4)] + [(None,)], "k int")
+    hits = {}
+    for p in preds:
+        for r in keys.filter(p).collect():
+            hits[r.k] = hits.get(r.k, 0) + 1
+    assert len(hits) == keys.count() and set(hits.values()) == {1}

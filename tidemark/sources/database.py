@@ -2,9 +2,10 @@
 
 Each selected table is read with Spark's JDBC source.  A table planned with
 more than one chunk (``tidemark.sources.snapshot.chunk_plan``) is read in
-parallel: Spark cuts the key range ``[min, max]`` into ``chunks`` strides and
-runs one query per stride, each filtered inside the database, on its own
-connection.  The bounds come from one ``min``/``max`` query of the key.
+parallel: the key range ``[min, max]`` is cut into ``chunks`` strides, one
+query per stride, each filtered inside the database, and at most eight
+strides run at once (one job; its stride partitions merged into eight
+tasks).  The bounds come from one ``min``/``max`` query of the key.
 Snapshot rows are then tagged as reads (``op = 'r'``, live, no version) so
 they merge with change rows by ``tidemark.operators.merge``.
 
@@ -38,6 +39,23 @@ def selected_tables(schemas: str | None, tables: str | None) -> list[str]:
     return list(dict.fromkeys(out))
 
 
+MAX_CHUNKS_AT_ONCE = 8
+
+
+def stride_predicates(key: str, lower: int, upper: int, chunks: int) -> list[str]:
+    """``chunks`` WHERE conditions covering every value of the integer
+    ``key`` once: equal strides between ``lower`` and ``upper``, the first
+    and last open-ended (NULL keys go with the first)."""
+    step = max(1, -(-(upper - lower + 1) // chunks))
+    cuts = [lower + i * step for i in range(1, chunks) if lower + i * step <= upper]
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"{key} < {cuts[0]} OR {key} IS NULL"]
+    preds += [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])]
+    preds.append(f"{key} >= {cuts[-1]}")
+    return preds
+
+
 def jdbc_partitioning(key: str | None, lower, upper, chunks: int) -> dict[str, str]:
     """Reader options for a parallel read of ``chunks`` strides of ``key``
     between ``lower`` and ``upper`` (all rows are read; the bounds only set
@@ -57,15 +75,28 @@ def _reader(spark: SparkSession, url: str, properties: Mapping[str, str]):
 
 def read_source_table(spark: SparkSession, url: str, table: str,
                       properties: Mapping[str, str], key: str | None = None,
-                      chunks: int = 1) -> DataFrame:
-    """One source table; read in ``chunks`` parallel key strides when a
-    numeric or date ``key`` is given and ``chunks`` > 1."""
-    opts: dict[str, str] = {}
-    if key and chunks > 1:
-        b = (_reader(spark, url, properties)
-             .option("query", f"SELECT min({key}) AS lo, max({key}) AS hi FROM {table}")
-             .load().first())
-        opts = jdbc_partitioning(key, b["lo"], b["hi"], chunks)
+                      chunks: int = 1, at_once: int = MAX_CHUNKS_AT_ONCE) -> DataFrame:
+    """One source table; read in ``chunks`` key strides when a numeric or
+    date ``key`` is given and ``chunks`` > 1, at most ``at_once`` strides
+    (queries, connections) at a time.
+
+    Integer keys are read by one WHERE condition per stride, and the
+    stride partitions are merged into ``at_once`` tasks without a shuffle,
+    so each task runs its strides one after another.  Other keys use the
+    reader's own strides, which cap connections at ``chunks``.
+    """
+    if not key or chunks <= 1:
+        return _reader(spark, url, properties).option("dbtable", table).load()
+    b = (_reader(spark, url, properties)
+         .option("query", f"SELECT min({key}) AS lo, max({key}) AS hi FROM {table}")
+         .load().first())
+    lo, hi = b["lo"], b["hi"]
+    if isinstance(lo, int) and isinstance(hi, int):
+        props = {k: str(v) for k, v in properties.items()}
+        df = spark.read.jdbc(url, table, predicates=stride_predicates(key, lo, hi, chunks),
+                             properties=props)
+        return df.coalesce(at_once) if chunks > at_once else df
+    opts = jdbc_partitioning(key, lo, hi, min(chunks, at_once))
     return _reader(spark, url, properties).option("dbtable", table).options(**opts).load()
 
 
@@ -87,7 +118,8 @@ def snapshot_scan(spark: SparkSession, url: str, properties: Mapping[str, str],
 
     ``keys`` names each table's key column and ``chunks`` its number of
     parallel strides (from the snapshot plan); tables without a key are read
-    by one query.  Each DataFrame is lazy: nothing is read until it is used.
+    by one query.  Apart from one ``min``/``max`` query per chunked table,
+    nothing is read until a DataFrame is used.
     """
     keys, chunks = keys or {}, chunks or {}
     return {t: snapshot_rows(read_source_table(spark, url, t, properties, keys.get(t),
