@@ -228,3 +228,28 @@ def test_bucketed_upsert_from_an_empty_target(spark, sf001):
     pq.write_table(pq.read_table(f"{sf001}/account_state.parquet").slice(0, 0),
                    os.path.join(empty, "account_state.parquet"))
     assert_same_rows(B.current_rows(spark, root, target.schema), empty, A.UPSERT_HARD_DELETE_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_versioned_upsert_stream_over_batches_with_restart(spark, sf001, folder_name):
+    from tidemark.streaming.sources import table_stream
+    from tidemark.streaming.upsert import upsert_stream
+
+    src = os.path.join(os.path.dirname(sf001), folder_name)
+    pending = tempfile.mkdtemp(prefix="tidemark-parts-")
+    files = _split(src, pending, "account_changes", 4)
+    live = _stage(src, ["account_state"])
+    os.replace(os.path.join(pending, files[0]), os.path.join(live, files[0]))
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "state")
+    target = spark.read.parquet(f"{live}/account_state.parquet")
+
+    def run():
+        changes = table_stream(spark, live, "account_changes", 1)
+        return upsert_stream(changes, target, root, root + "_ck", ["account_id"])
+
+    run()
+    for f in files[1:]:
+        os.replace(os.path.join(pending, f), os.path.join(live, f))
+    run()
+    full = _stage(src, ["account_state", "account_changes"])
+    assert_same_rows(run(), full, A.UPSERT_HARD_DELETE_SQL)

@@ -1,4 +1,9 @@
-"""Continuous upsert of a change stream into a current-state table.
+"""Continuous upsert of a change stream into a versioned current-state table.
+
+Every micro-batch writes a whole new version, so readers always see the
+table as of one batch; for large tables, where rewriting all of it per batch
+is too costly, ``tidemark.streaming.bucketed`` rewrites only touched key
+buckets instead.
 
 Each micro-batch is applied (``tidemark.sinks.state.write_upsert``) to the
 previous version of the target and written as the next version, numbered by
@@ -50,17 +55,3 @@ def upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint:
     run_until_drained(writer)
     return read_state(target.sparkSession, root)
 
-
-def start_upsert_stream(changes: DataFrame, target: DataFrame, root: str, checkpoint: str,
-                        keys: list[str], lag: str = "15 minutes", hard_delete: bool = True,
-                        skip_incomplete: bool = True):
-    """Start the upsert stream with a micro-batch every ``lag`` (the table
-    then trails its source by at most about ``lag`` plus one batch) and
-    return the running query; stop it with ``query.stop()``."""
-    from tidemark.streaming.sources import run_on_schedule
-
-    init_target(target, root, keys)
-    writer = (changes.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: apply_batch(b, i, root, keys, hard_delete,
-                                                     skip_incomplete)))
-    return run_on_schedule(writer, lag)
