@@ -76,3 +76,32 @@ def test_unknown_transform_is_an_error(spark, sf001):
     with pytest.raises(ValueError):
         apply_transforms(recs, routes, Registry())
     assert apply_transforms(recs, routes, Registry(), strict=False).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_end_to_end_history_of_directly_routed_tables(spark, scale):
+    import os
+
+    from tests.conftest import rows_of_duckdb
+    from tidemark.plans.pipeline import end_to_end_cdc_job
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r.target_table: r for r in end_to_end_cdc_job(spark, folder).collect()}
+    direct = rows_of_duckdb(folder, """
+        WITH direct_only AS (
+          SELECT target_table FROM topic_routes GROUP BY target_table
+          HAVING count(transform_id) = 0)
+        SELECT t.target_table, count(DISTINCT (c.topic, c."partition", c."offset"))
+        FROM change_records c JOIN topic_routes t ON c.topic = t.topic
+        WHERE t.transform_id IS NULL AND t.target_table IN (SELECT target_table FROM direct_only)
+          AND (t.start_time IS NULL OR t.start_time <= c."timestamp")
+        GROUP BY t.target_table""")
+    assert direct
+    for (table, records), n in direct.items():
+        assert got[table].history_rows == records, table
+    for r in got.values():
+        assert r.mode in ("current", "history")
+        if r.mode == "history":
+            assert r.current_rows == 0
+        else:
+            assert 0 <= r.current_rows <= r.history_rows
