@@ -253,3 +253,40 @@ def test_versioned_upsert_stream_over_batches_with_restart(spark, sf001, folder_
     run()
     full = _stage(src, ["account_state", "account_changes"])
     assert_same_rows(run(), full, A.UPSERT_HARD_DELETE_SQL)
+
+
+def test_heartbeat_counts_late_records_and_keeps_gaps(spark):
+    import datetime as dt
+    import time
+
+    import pyarrow as pa
+
+    from tidemark.streaming.heartbeat import late_records
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01",
+                                         "change_records.parquet"))
+
+    def records(hours):
+        n = len(hours)
+        return pa.table({"topic": ["t"] * n, "partition": [0] * n,
+                         "offset": list(range(n)),
+                         "timestamp": [t0 + dt.timedelta(hours=h) for h in hours],
+                         "key": [None] * n, "value": [None] * n, "headers": [[]] * n},
+                        schema=schema)
+
+    live = tempfile.mkdtemp(prefix="tidemark-live-")
+    pq.write_table(records([0, 1, 5]), os.path.join(live, "change_records.parquet"))
+    time.sleep(1.1)
+    # the 0.5 h record arrives after the 1 h point has settled
+    pq.write_table(records([0.5, 10]), os.path.join(live, "change_records_001.parquet"))
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "watch")
+    got = S.heartbeat_watch_stream(spark, live, timeout_s=3600, root=root, checkpoint=root + "_ck")
+    gaps = sorted((r.silent_from, r.silent_until, r.gap_s) for r in got.collect())
+
+    def h(hours):
+        return (t0 + dt.timedelta(hours=hours)).replace(tzinfo=None)
+
+    assert [(a.replace(tzinfo=None), b.replace(tzinfo=None), g) for a, b, g in gaps] == [
+        (h(1), h(5), 4 * 3600), (h(5), h(10), 5 * 3600)]
+    assert late_records(spark, root) == 1

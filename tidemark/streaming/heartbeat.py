@@ -77,16 +77,15 @@ def watch_batch(batch: DataFrame, batch_id: int, root: str, timeout_s: int, dela
 
 
 def _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s) -> None:
-    batch_max = new.agg(F.max(F.unix_micros("ts"))).first()[0]
+    settled = state.filter("settled").select("topic", F.col("ts").alias("_settled"))
+    tagged = new.join(settled, "topic", "left")  # one settled point per topic
+    is_late = F.col("_settled").isNotNull() & (F.col("ts") <= F.col("_settled"))
+    batch_max, late = tagged.agg(F.max(F.unix_micros("ts")), F.count_if(is_late)).first()
     highs = [v for v in (meta.max_us, batch_max) if v is not None]
     if not highs:
         return
     max_us = max(highs)
     watermark = max_us - delay_s * 1_000_000
-    settled = state.filter("settled").select("topic", F.col("ts").alias("_settled"))
-    tagged = new.join(settled, "topic", "left")
-    is_late = F.col("_settled").isNotNull() & (F.col("ts") <= F.col("_settled"))
-    late = tagged.filter(is_late).count()
     points = (state.select("topic", "ts")
               .unionByName(tagged.filter(~is_late).select("topic", "ts")).distinct()).persist()
     try:
