@@ -141,3 +141,24 @@ def test_repartition_keeps_keys_together_and_reruns_agree(spark, folder):
         if key is not None:
             placed[bytes(key)].add(r.new_partition)
     assert placed and all(len(p) == 1 for p in placed.values())
+
+
+def test_spread_by_key_keeps_each_key_in_order(spark, folder):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.enrich import spread_by_key
+
+    recs = spark.read.parquet(os.path.join(folder, "change_records.parquet")) \
+        .filter(F.col("topic") == R.ORDERS_TOPIC).dropDuplicates(["partition", "offset"])
+    laid = spread_by_key(recs, 7)
+    tasks = laid.select("new_partition", "partition", "offset", "key",
+                        F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == recs.count()
+    task_of = {}
+    for r in tasks:
+        assert task_of.setdefault(r.new_partition, r.task) == r.task
+    seen = defaultdict(list)
+    for r in tasks:  # rows come back task by task, in each task's order
+        if r.key is not None:
+            seen[(r.task, bytes(r.key))].append((r.partition, r.offset))
+    assert all(v == sorted(v) for v in seen.values())

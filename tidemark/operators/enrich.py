@@ -51,3 +51,13 @@ def partition_for_key(key: Column, n: int) -> Column:
     if n < 1:
         raise ValueError("a topic needs at least one partition")
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
+def spread_by_key(records: DataFrame, n: int, key: str = "key") -> DataFrame:
+    """Records laid out for writing to a topic of ``n`` partitions:
+    ``new_partition`` per key, each new partition in one task, rows in old
+    (partition, offset) order, so the records of a key keep their order in
+    their new partition."""
+    return (records.withColumn("new_partition", partition_for_key(F.col(key), n))
+            .repartition(n, "new_partition")
+            .sortWithinPartitions("new_partition", "partition", "offset"))

@@ -265,8 +265,9 @@ def repartition_topic(spark: SparkSession, folder: str, topic: str = ORDERS_TOPI
                       n: int = 26) -> DataFrame:
     """New partition of each record when the topic is spread over ``n``
     partitions by key: ``pmod(xxhash64(key), n)``, so equal keys share a
-    partition and reruns agree.  Writing it (``tidemark.sinks.topics``) sorts
-    each new partition by the old (partition, offset) to keep key order."""
+    partition and reruns agree.  For the write,
+    ``tidemark.operators.enrich.spread_by_key`` puts each new partition in one
+    task in old (partition, offset) order, so each key keeps its order."""
     from tidemark.operators.enrich import partition_for_key
 
     recs = of_topic(_records(spark, folder), topic)
