@@ -98,3 +98,12 @@ def test_stride_predicates_cover_each_key_once(spark, lower, upper, chunks):
         for r in keys.filter(p).collect():
             hits[r.k] = hits.get(r.k, 0) + 1
     assert len(hits) == keys.count() and set(hits.values()) == {1}
+
+
+def test_broker_stream_needs_the_connector(spark):
+    from tidemark.sinks.topics import kafka_available
+
+    if kafka_available(spark):
+        pytest.skip("the Kafka connector is installed here")
+    with pytest.raises(RuntimeError):
+        sources.broker_stream(spark, "broker:9092", topics=["t"])
