@@ -3,6 +3,8 @@ wall-clock times; and JSON messages that carry their schema."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,9 +98,9 @@ def json_with_schema(df: DataFrame, keep_nulls: bool = True) -> Column:
     built from the DataFrame schema once (a constant), and the payload holds
     the row, decimals as numbers and times as ISO-8601 UTC text.
     """
-    fields = [F.struct(F.lit(f.name).alias("field"), F.lit(schema_type(f.dataType)).alias("type"),
-                       F.lit(True).alias("optional")) for f in df.schema.fields]
-    schema = F.struct(F.lit("struct").alias("type"), F.array(*fields).alias("fields"))
-    payload = F.struct(*[F.col(c) for c in df.columns])
-    return F.to_json(F.struct(schema.alias("schema"), payload.alias("payload")),
-                     json_options(keep_nulls))
+    # the schema part is the same for every row: rendered once, as text
+    schema = json.dumps({"type": "struct", "fields": [
+        {"field": f.name, "type": schema_type(f.dataType), "optional": True}
+        for f in df.schema.fields]}, separators=(",", ":"))
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]), json_options(keep_nulls))
+    return F.concat(F.lit('{"schema":' + schema + ',"payload":'), payload, F.lit("}"))
