@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+MAX_PAIRS = 1_000_000
+
 
 def best_merge(pieces: Sequence[str],
                rank: Callable[[str, str], float | None]) -> tuple[float, int] | None:
@@ -21,6 +23,7 @@ def best_merge(pieces: Sequence[str],
 
 class NeighbourRule:
     """Whether a piece may follow another one (None: the start of the text).
+    Ranks are whole numbers from 0 on.
 
     The merges that made two neighbouring pieces are undone, latest first.  If the
     symbols beside the boundary could have been merged across it before the merge
@@ -34,9 +37,10 @@ class NeighbourRule:
 
     def origin(self, piece: str) -> tuple[float, str, str] | None:
         """The last merge that makes a piece: its rank and halves; a single symbol
-        has none (rank -inf), and a piece that merging never makes gives None."""
-        if piece not in self.made:
-            last = (-math.inf, piece, piece)
+        has rank -1, and a piece that merging never makes gives None."""
+        made = self.made.get(piece, False)
+        if made is False:
+            last = (-1, piece, piece)
             pieces = list(piece)
             while len(pieces) > 1:
                 step = best_merge(pieces, self.rank)
@@ -45,31 +49,38 @@ class NeighbourRule:
                 r, i = step
                 last = (r, pieces[i], pieces[i + 1])
                 pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
-            self.made[piece] = last if len(pieces) == 1 else None
-        return self.made[piece]
+            made = self.made[piece] = last if len(pieces) == 1 else None
+        return made
 
     def allows(self, before: str | None, piece: str) -> bool:
         pair = (before, piece)
-        if pair not in self.known:
-            self.known[pair] = self._decide(before, piece)
-        return self.known[pair]
+        allowed = self.known.get(pair)
+        if allowed is None:
+            if len(self.known) > MAX_PAIRS:
+                self.known.clear()
+            allowed = self.known[pair] = self._decide(before, piece)
+        return allowed
 
     def _decide(self, left: str | None, right: str) -> bool:
-        if left is None or self.origin(right) is None:
-            return self.origin(right) is not None
-        limit = (math.inf, 0)
+        origin, rank = self.origin, self.rank
+        right_made = origin(right)
+        if left is None or right_made is None:
+            return right_made is not None
+        left_made, limit = origin(left), math.inf
         while True:
-            across = self.rank(left, right)
-            if across is not None and (across, 0) < limit:
+            across = rank(left, right)
+            if across is not None and across < limit:
                 return False
-            if len(left) == len(right) == 1:
+            if left_made[0] > right_made[0]:
+                limit, _, left = left_made
+                left_made = origin(left)
+            elif right_made[0] >= 0:
+                # of equal ranks the leftmost is merged first, so the boundary before this one
+                limit, right, _ = right_made
+                limit += 0.5
+                right_made = origin(right)
+            else:
                 return True
-            left_rank, _, inner_left = self.origin(left)
-            right_rank, inner_right, _ = self.origin(right)
-            if left_rank > right_rank:
-                left, limit = inner_left, (left_rank, 0)
-            else:  # of equal ranks the leftmost is merged first, so the boundary before this one
-                right, limit = inner_right, (right_rank, 1)
 
 
 def prefixes_of(pieces) -> set[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, token_count
+from tidemark.llm import packing, sentencepiece_codec, token_count
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
 
@@ -21,3 +21,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                                      tokenizer_file("word_bpe_49k.json"), end_id=2)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(pieces)
+
+
+def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    text = F.coalesce("text", F.lit(""))
+    return (read_table(spark, folder, "documents")
+            .select("doc_id", text.alias("text"), sentencepiece_codec.encode_pieces(text, model).alias("ids"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                    (sentencepiece_codec.decode_pieces(F.col("ids"), model) == F.col("text")).alias("restored")))
