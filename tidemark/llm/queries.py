@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, sentencepiece_codec, token_count
+from tidemark.llm import line_quality, packing, sentencepiece_codec, token_count
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
 
@@ -31,3 +31,10 @@ def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", text.alias("text"), sentencepiece_codec.encode_pieces(text, model).alias("ids"))
             .select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                     (sentencepiece_codec.decode_pieces(F.col("ids"), model) == F.col("text")).alias("restored")))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts and quality verdict of every document."""
+    return (line_quality.judge_documents(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", F.coalesce("removed_words", F.lit(0)).alias("removed_words")))

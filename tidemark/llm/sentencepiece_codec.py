@@ -2,9 +2,9 @@
 
 The search reads a text once.  At each character it keeps one survivor: the last
 piece of the best segmentation that ends there, with a pointer to where that
-piece starts.  Only places where a longer piece could still start matter from then
-on; they lie within the longest piece. Once the pointers from all of these lead to one common boundary, everything before it
-is final and its ids are given out.
+piece starts.  Only places where a longer piece could still start matter from
+then on; they lie within the longest piece.  Once the pointers from all of them
+lead to one common boundary, everything before it is final and given out.
 
 For a BPE model, the best segmentation of a prefix is the one that merging gives.
 It is found among the pieces that may follow the survivor at their start (see
