@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_quality, packing, sentencepiece_codec, token_count
+from tidemark.llm import context_mixing, language_id, line_quality, packing, sentencepiece_codec, token_count
+from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
 
@@ -38,3 +39,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return (line_quality.judge_documents(read_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", F.coalesce("removed_words", F.lit(0)).alias("removed_words")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 4))
+    return (language_id.identify_languages(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")),
+                                           tokenizer_file("piece_bpe_32k.model"))
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out("doc_id", 7).alias("held_out"), "text")
+    return (context_mixing.score_documents(docs, docs.where(~F.col("held_out")))
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                    "bits_per_byte"))
