@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import context_mixing, language_id, line_quality, packing, sentencepiece_codec, token_count
+from tidemark.llm import (context_mixing, language_id, line_quality, packing, sentencepiece_codec, similar_sets,
+                          token_count)
 from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
@@ -55,3 +56,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (context_mixing.score_documents(docs, docs.where(~F.col("held_out")))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
                     "bits_per_byte"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_sets.link_documents(read_table(spark, folder, "documents"))
