@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (context_mixing, language_id, line_quality, packing, sentencepiece_codec, similar_sets,
-                          token_count)
+from tidemark.llm import (context_mixing, language_id, line_quality, packing, repeated_text, sentencepiece_codec,
+                          similar_sets, token_count)
 from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
@@ -61,3 +61,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_sets.link_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return (repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
