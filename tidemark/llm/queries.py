@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (context_mixing, language_id, line_quality, packing, repeated_text, sentencepiece_codec,
-                          similar_sets, token_count)
+from tidemark.llm import (context_mixing, hamming_search, language_id, line_quality, packing, repeated_text,
+                          secret_scan, sentencepiece_codec, similar_sets, token_count)
 from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
@@ -67,3 +67,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return (repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, each with its place among the words of its text."""
+    return (secret_scan.scan_documents(read_table(spark, folder, "documents"))
+            .select("doc_id", "word_no", F.sha2("secret", 256).alias("secret_sha256"),
+                    F.length("secret").cast("long").alias("length"), "score"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, by their sign codes, for every hundredth one."""
+    codes = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes.where("id % 100 = 0"), codes)

@@ -243,3 +243,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return (docs.withColumn("_text", F.coalesce("text", F.lit(""))).join(ranges, "doc_id", "left")
             .withColumn("_found", remove("_text", "_ranges"))
             .select(*[F.col(c) for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")], "_found.*"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with their text less all repeated passages. A character that is cut apart
+    goes as a whole; a document goes when nothing of its text is left."""
+
+    @F.pandas_udf("string")
+    def to_text(kept: pd.Series) -> pd.Series:
+        return pd.Series([data.decode("utf-8", "ignore") for data in kept], dtype=object)
+
+    found = remove_repeats(docs)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(to_text("kept"))
+    return found.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text).select(*docs.columns)

@@ -10,7 +10,7 @@ meets only those of its own blocks, and all other lists are skipped.
 *Answer level.* Among the sets that met, one is compared with all others. The
 answers between the others follow from their differences to it: two sets that
 don't share any difference are linked only if both are linked to the first one.
-So only sets that share a difference are compared further, in the same way.
+For sets that share some, counting these gives the answer.
 
 Equal sets are one set from the start.
 """
@@ -31,7 +31,6 @@ from tidemark.session import checkpoint_root
 
 #: Two sets are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 90
-FEW = 16
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype="uint64")
 _UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -74,19 +73,24 @@ def block_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         differences = 2 * most * (100 - percent) // (100 + percent)
         if not len(shingles) or not differences:
             continue  # linked sets of this size are equal
-        # blocks of fewer shingles say little; only sets that have many of them use them
-        least, share = (3, 12) if percent >= 90 else (2, 7)
-        spare = (differences + 1) // share
+        spare = (differences + 1) // 12
         blocks = differences + 1 + spare
         place = ((shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype("int64")
         held = np.bincount(place, minlength=blocks)
         content = np.zeros(blocks, dtype="uint64")
         np.add.at(content, place, scramble(shingles))
         keys = scramble(scramble(content + np.arange(blocks, dtype="uint64")) + np.uint64(size_class))
-        telling = held >= least
-        # linked sets agree in more than `spare` blocks, so one of these is telling
-        # unless both sets have more blocks than that which are not
-        found.append(keys[telling] if (~telling).sum() <= spare else keys)
+        if percent >= 90:
+            # linked sets agree in more than `spare` blocks, so one of these has three
+            # shingles unless both sets have more blocks than that which have not
+            telling = held >= 3
+            enough = (~telling).sum() <= spare
+        else:
+            # blocks are half as large; of twenty with some shingles each, linked sets
+            # agree in none with a probability below one in a thousand
+            telling = held >= (3 if blocks < 40 else 5)
+            enough = telling.sum() >= 20
+        found.append(keys[telling] if enough else keys[held > 0] if percent < 90 else keys)
     return np.unique(np.concatenate(found)) if found else np.empty(0, dtype="uint64")
 
 
@@ -113,36 +117,29 @@ def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
             root[i] = i = root[root[i]]
         return i
 
-    def join(i: int, j: int, differences: int) -> None:
-        union = (len(sets[i]) + len(sets[j]) + differences) // 2
-        if 100 * (union - differences) >= percent * union:
-            i, j = sorted((find(i), find(j)))
-            root[j] = i
-
-    open_, met = [tuple(range(len(sets)))], set()
-    while open_:
-        members = open_.pop()
-        if members in met or len({find(i) for i in members}) == 1:
-            continue
-        met.add(members)
-        if len(members) <= FEW:
-            for k, i in enumerate(members):
-                for j in members[k + 1:]:
-                    if find(i) != find(j):
-                        join(i, j, len(np.setxor1d(sets[i], sets[j], assume_unique=True)))
-            continue
-        first = members[len(members) // 2]
-        others = [i for i in members if i != first]
-        differences = [np.setxor1d(sets[first], sets[i], assume_unique=True) for i in others]
-        for i, d in zip(others, differences):
-            join(first, i, len(d))
-        shingle = np.concatenate(differences)
-        member = np.repeat(others, [len(d) for d in differences])
-        order = np.argsort(shingle, kind="stable")
-        shingle, member = shingle[order], member[order]
-        starts = np.flatnonzero(np.diff(shingle, prepend=shingle[:1] + np.uint64(1)))
-        ends = np.append(starts[1:], len(shingle))
-        open_ += {tuple(member[a:b].tolist()) for a, b in zip(starts, ends) if b - a > 1}
+    def join(i: int, others: np.ndarray, between: np.ndarray) -> None:
+        """Link set i with those others from which few enough shingles part it."""
+        union = (size[i] + size[others] + between) // 2
+        for j in others[100 * (union - between) >= percent * union]:
+            a, b = sorted((find(i), find(int(j))))
+            root[b] = a
+
+    # every set is compared with one of them; only differences to it are looked at from then on
+    first = len(sets) // 2
+    differences = [np.setxor1d(sets[first], s, assume_unique=True) for s in sets]
+    size, apart = np.array([len(s) for s in sets]), np.array([len(d) for d in differences])
+    join(first, np.arange(len(sets)), apart)
+    member = np.repeat(np.arange(len(sets)), apart)
+    _, shingle, held = np.unique(np.concatenate(differences), return_inverse=True, return_counts=True)
+    lists = np.split(member[np.argsort(shingle, kind="stable")], np.cumsum(held)[:-1])
+    at = np.concatenate([[0], np.cumsum(apart)])
+    for i in range(len(sets)):
+        own = shingle[at[i]:at[i + 1]]
+        common = [lists[k] for k in own[held[own] > 1]]
+        if common:
+            shared = np.bincount(np.concatenate(common))[:i]
+            others = np.flatnonzero(shared)
+            join(i, others, apart[i] + apart[others] - 2 * shared[others])
     return [find(i) for i in range(len(sets))]
 
 
