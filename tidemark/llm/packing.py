@@ -11,6 +11,7 @@ group gets one more sequence and is differenced again.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -29,14 +30,15 @@ CAPACITY = 4096
 LONGEST_REST = 512
 #: Sequences that one group fills on average.
 GROUP_SEQUENCES = 192
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 
 
 class WordTokens(dict):
-    """Token ids (little-endian 32-bit) of the words met so far.
+    """Token ids (little-endian 32-bit) of the words met so far, given as UTF-8.
 
-    For tokenizers that drop white space and never merge across it: the ids of a
-    text are those of its space-separated words in a row.
+    For tokenizers that ignore case and white space and never merge letters with
+    what follows them: the ids of a text are those of its lower-cased words in a row,
+    and a full stop or comma after a letter is a word of its own.
     """
 
     def __init__(self, path: str):
@@ -45,15 +47,23 @@ class WordTokens(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         if len(self) + len(words) > MAX_WORDS:
             self.clear()
         new = [w for w in words if w not in self]
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(ids.ids, dtype="<u4").tobytes()
+        marked = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+        plain = list(({b".", b","} | {w[:-1] if w in marked else w for w in new}) - self.keys())
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain],
+                                                 add_special_tokens=False)
+        for word, ids in zip(plain, found):
+            self[word] = array("I", ids.ids).tobytes()
+        for word in marked:
+            self[word] = self[word[:-1]] + self[word[-1:]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        data = [t.encode("utf-8", "replace") for t in texts]
+        # the strings of special tokens, such as <|end|>, are told by their case
+        words = [(d if b"<|" in d else d.lower()).replace(b"\n", b" ").split(b" ") for d in data]
         self.learn({w for ws in words for w in ws})
         return [b"".join(map(self.__getitem__, ws)) for ws in words]
 
