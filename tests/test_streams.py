@@ -255,14 +255,12 @@ def test_versioned_upsert_stream_over_batches_with_restart(spark, sf001, folder_
     assert_same_rows(run(), full, A.UPSERT_HARD_DELETE_SQL)
 
 
-def test_heartbeat_counts_late_records_and_keeps_gaps(spark):
+def test_heartbeat_uses_records_however_late(spark):
     import datetime as dt
     import time
 
     import pyarrow as pa
 
-    from tidemark.streaming.heartbeat import late_records
-
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01",
                                          "change_records.parquet"))
@@ -276,10 +274,10 @@ def test_heartbeat_counts_late_records_and_keeps_gaps(spark):
                         schema=schema)
 
     live = tempfile.mkdtemp(prefix="tidemark-live-")
-    pq.write_table(records([0, 1, 5]), os.path.join(live, "change_records.parquet"))
+    pq.write_table(records([0, 2, 5]), os.path.join(live, "change_records.parquet"))
     time.sleep(1.1)
-    # the 0.5 h record arrives after the 1 h point has settled
-    pq.write_table(records([0.5, 10]), os.path.join(live, "change_records_001.parquet"))
+    # the 1 h record arrives late and ends the silence from 0 h to 2 h
+    pq.write_table(records([10, 1]), os.path.join(live, "change_records_001.parquet"))
     root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "watch")
     got = S.heartbeat_watch_stream(spark, live, timeout_s=3600, root=root, checkpoint=root + "_ck")
     gaps = sorted((r.silent_from, r.silent_until, r.gap_s) for r in got.collect())
@@ -288,5 +286,31 @@ def test_heartbeat_counts_late_records_and_keeps_gaps(spark):
         return (t0 + dt.timedelta(hours=hours)).replace(tzinfo=None)
 
     assert [(a.replace(tzinfo=None), b.replace(tzinfo=None), g) for a, b, g in gaps] == [
-        (h(1), h(5), 4 * 3600), (h(5), h(10), 5 * 3600)]
-    assert late_records(spark, root) == 1
+        (h(2), h(5), 3 * 3600), (h(5), h(10), 5 * 3600)]
+
+
+@pytest.mark.parametrize("kind", ["append", "dedupe", "landing"])
+def test_a_batch_stopped_before_its_marker_is_replayed_in_full(spark, kind):
+    import datetime as dt
+
+    from tidemark.sinks.versioned import path_exists
+    from tidemark.streaming import append, dedupe, landing
+
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [("a.b.t", 0, i, t0, None, None if i % 3 == 0 else b'{"x": 1}' if i % 3 == 1 else b"bad", []) for i in range(12)]
+    schema = """topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary,
+                headers array<struct<key: string, value: binary>>"""
+    batches = [spark.createDataFrame(part, schema) for part in (rows[:6], rows[3:])]
+    root = tempfile.mkdtemp(prefix="tidemark-out-")
+    apply = {"append": lambda b, i: append.append_batch(b, i, root, ["topic", "partition", "offset"], ["topic", "partition"], "offset"),
+             "dedupe": lambda b, i: dedupe.dedupe_batch(b, i, root, "timestamp"),
+             "landing": lambda b, i: landing.land_batch(b, i, root, None)}[kind]
+    for i, batch in enumerate(batches):
+        apply(batch, i)
+    marker = f"{root}/landed/batch=1/_SUCCESS" if kind == "landing" else f"{root}/batch=1/_SUCCESS"
+    assert path_exists(spark, marker)
+    os.remove(marker)  # as if the batch had stopped just before
+    apply(batches[1], 1)
+    parts = ["landed", "quarantine", "tombstones"] if kind == "landing" else [""]
+    offsets = [r.offset for p in parts for r in spark.read.parquet(f"{root}/{p}").select("offset").collect()]
+    assert sorted(offsets) == list(range(12))

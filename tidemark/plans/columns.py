@@ -55,11 +55,12 @@ def output_topic_messages(changes: DataFrame, source_topic: str, prefix: str | N
 
 
 def to_output_topic(spark: SparkSession, folder: str, prefix: str | None = None,
-                    suffix: str | None = None) -> DataFrame:
-    """Write the accounts' changes to an output topic as JSON messages (to the
-    broker when its connector is present, else to files) and return them."""
+                    suffix: str | None = None, bootstrap_servers: str | None = None,
+                    fmt: str = "json") -> DataFrame | None:
+    """Write the accounts' changes to an output topic as JSON or Avro messages: to the
+    broker if one is named and its connector is present, else to files, and return them."""
     out = output_topic_messages(_changes(spark, folder), SOURCE_TOPIC, prefix, suffix)
-    return write_topic(out, target=work_dir(spark, "output_topic"))
+    return write_topic(out, work_dir(spark, "output_topic"), bootstrap_servers, fmt)
 
 
 INCLUDE_COLUMNS_SQL = """

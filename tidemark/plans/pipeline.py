@@ -32,17 +32,19 @@ class PipelineConfig:
     registry: transforms.Registry | None = None
 
 
-def landing_rows(records: DataFrame) -> DataFrame:
-    """Flat landing form of JSON change records with version fields."""
+def landing_rows(records: DataFrame, added: list[str]) -> DataFrame:
+    """Flat landing form of JSON change records with version fields, and the columns
+    ``added`` by enrichment. A record without a source time, such as a tombstone, takes
+    the time at which the broker got it."""
     obj = json_object(utf8_text("value"))
     return records.select(
         "target_table", "topic", "partition", "offset", "timestamp",
         utf8_text("key").alias("key_text"), utf8_text("value").alias("value_json"),
         F.try_variant_get(obj, "$.__op", "string").alias("op"),
-        F.try_variant_get(obj, "$.__ts_ms", "bigint").alias("_ts_ms"),
+        F.coalesce(F.try_variant_get(obj, "$.__ts_ms", "bigint"), F.unix_millis("timestamp")).alias("_ts_ms"),
         F.col("offset").alias("_offset"), F.col("partition").alias("_partition"),
         F.coalesce(F.try_variant_get(obj, "$.__deleted", "string"),
-                   F.when(F.col("value").isNull(), F.lit("true"))).alias("__deleted"))
+                   F.when(F.col("value").isNull(), F.lit("true"))).alias("__deleted"), *added)
 
 
 def run_pipeline(records: DataFrame, routes: DataFrame, out_root: str,
@@ -58,23 +60,29 @@ def run_pipeline(records: DataFrame, routes: DataFrame, out_root: str,
     fed_direct = routing.feeding_records(recs, direct)
     parts = [fed_direct.select(*recs.columns, "target_table")]
     if config.registry is not None:
-        out = transforms.apply_transforms(recs, routes, config.registry, strict=False)
+        out = transforms.apply_transforms(recs, routes, config.registry)
+        # a transform writes one topic for each that it reads; its routes go by both
+        topic = F.col("topic")
+        named = [F.when(F.col("transform_id") == i, config.registry.get(i).output_topic(topic))
+                 for i in config.registry.ids()]
         targets = (routes.filter(F.col("transform_id").isNotNull())
-                   .select("transform_id", "target_table").distinct())
-        parts.append(out.join(routing.checked_broadcast(targets), "transform_id")
+                   .select("transform_id", F.coalesce(*named).alias("topic"), "target_table").distinct())
+        parts.append(out.join(routing.checked_broadcast(targets), ["transform_id", "topic"])
                      .select(*recs.columns, "target_table"))
     fed = parts[0]
     for p in parts[1:]:
         fed = fed.unionByName(p)
-    landed = landing_rows(fed)
+    landed = landing_rows(fed, [c for c in recs.columns if c not in records.columns])
     spark = records.sparkSession
     landed.hint("rebalance", "target_table").write.mode("append") \
         .partitionBy("target_table").parquet(f"{out_root}/history")
     history = spark.read.parquet(f"{out_root}/history")
     is_current = F.col("target_table").isin(*sorted(config.current_state_tables))
-    usable = history.filter(is_current & F.col("_ts_ms").isNotNull())
-    current = (newest_per_key(usable, ["target_table", "key_text"], ["_ts_ms", "_offset", "_partition"])
-               .filter(F.col("__deleted") == F.lit("false")))
+    # a record without a key replaces no other
+    alone = F.when(F.col("key_text").isNull(), F.struct("topic", "partition", "offset"))
+    usable = history.filter(is_current).withColumn("_alone", alone)
+    current = (newest_per_key(usable, ["target_table", "key_text", "_alone"], ["_ts_ms", "_offset", "_partition"])
+               .filter(F.col("__deleted") == F.lit("false")).drop("_alone"))
     current.hint("rebalance", "target_table").write.mode("overwrite") \
         .partitionBy("target_table").parquet(f"{out_root}/current")
     h = (history.groupBy("target_table").agg(F.count(F.lit(1)).alias("history_rows")))

@@ -108,7 +108,10 @@ def decode_string_topic(spark: SparkSession, folder: str) -> DataFrame:
     matched = F.regexp_like(text, F.lit(_READING))
     return recs.select(
         "partition", "offset", text.alias("value_text"),
-        F.when(matched, F.regexp_extract(text, _READING, 1).try_cast("double")).alias("reading"),
+        # a cast alone would take 12d and 1.5f, Java's number suffixes, as well
+        F.when(matched & ~F.regexp_like(text, F.lit(r"^reading=[^;]*[dDfF]\s*;")) | F.regexp_like(
+            text, F.lit(r"^reading=\s*[-+]?(?i:inf)\s*;")),
+               F.regexp_extract(text, _READING, 1).try_cast("double")).alias("reading"),
         F.when(matched, F.upper(F.trim(F.regexp_extract(text, _READING, 2)))).alias("unit"))
 
 
@@ -176,7 +179,7 @@ def resolve_upsert_key(spark: SparkSession, folder: str, mode: str = "record_key
     keyed = resolve_key(recs, mode, key_fields=[("id", "bigint")],
                         fallback_fields=[("order_id", "bigint")],
                         value_fields=[("order_id", "bigint"), ("line_no", "bigint")])
-    first = keyed.columns[-1]
+    first = keyed.columns[len(recs.columns)]
     return keyed.select("partition", "offset", F.col(first).alias("pk_order_id"))
 
 

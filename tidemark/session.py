@@ -10,20 +10,25 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "tidemark",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Session with the settings the jobs assume: UTC session zone, AQE on
-    (partition coalescing and skew-join splitting), no web UI."""
+    (partition coalescing and skew-join splitting), no web UI. Shuffle partitions are
+    Spark's own setting on a cluster, and 8 in a local session."""
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated JSON field the last counts
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
@@ -42,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", root)

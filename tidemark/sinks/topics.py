@@ -4,6 +4,9 @@ laid out per topic otherwise."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.sources.records import avro_available
 
 
 def kafka_available(spark) -> bool:
@@ -16,6 +19,22 @@ def kafka_available(spark) -> bool:
         return False
 
 
+#: Keeps the microseconds of timestamps in JSON files.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def broker_columns(records: DataFrame, fmt: str = "json") -> DataFrame:
+    """topic, partition, key and value as the broker's connector takes them. Key and
+    value may also be named key_text and value_text; in ``avro`` each is an Avro string."""
+    names = {c: c if c in records.columns else f"{c}_text" for c in ("key", "value")}
+    parts = {c: F.col(name).cast("string") for c, name in names.items()}
+    if fmt == "avro":
+        from pyspark.sql.avro.functions import to_avro
+
+        parts = {c: to_avro(part) for c, part in parts.items()}
+    return records.select("topic", "partition", *[part.alias(c) for c, part in parts.items()])
+
+
 def write_topic(records: DataFrame, target: str, bootstrap_servers: str | None = None,
                 fmt: str = "json") -> DataFrame | None:
     """Write ``topic, partition, key, value`` rows.
@@ -29,14 +48,13 @@ def write_topic(records: DataFrame, target: str, bootstrap_servers: str | None =
     if fmt not in ("json", "avro"):
         raise ValueError("topic format must be 'json' or 'avro'")
     spark = records.sparkSession
-    if fmt == "avro":
-        raise ValueError("Avro messages need the spark-avro package, which is not installed")
+    if fmt == "avro" and not (bootstrap_servers and avro_available(spark)):
+        raise ValueError("Avro messages need a broker and the spark-avro package")
     if bootstrap_servers and kafka_available(spark):
-        (records.selectExpr("topic", "partition", "CAST(key AS STRING) AS key",
-                            "CAST(value AS STRING) AS value")
+        (broker_columns(records, fmt)
          .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
         return None
-    records.write.mode("append").partitionBy("topic").json(target)
+    records.write.mode("append").partitionBy("topic").option("timestampFormat", TIMESTAMPS).json(target)
     schema = records.schema
-    return (spark.read.schema(schema).json(target)
+    return (spark.read.schema(schema).option("timestampFormat", TIMESTAMPS).json(target)
             .select(*[c for c in records.columns]))

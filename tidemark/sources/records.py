@@ -34,9 +34,16 @@ def utf8_text(col: str | Column) -> Column:
 
 
 def json_object(text: str | Column) -> Column:
-    """The text parsed as a variant when it is a JSON object, else NULL."""
+    """The text parsed as a variant when it is one JSON object, else NULL.
+
+    The parser stops after the first value, so the text is parsed as the first of
+    two array elements: anything after the object moves or breaks the second one."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(F.regexp_like(t, F.lit(r"^[ \t\r\n]*\{")), F.try_parse_json(t))
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"e"]')))
+    alone = ((F.try_variant_get(pair, "$[1]", "string") == F.lit("e"))
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(F.regexp_like(t, F.lit(r"^[ \t\r\n]*\{")) & F.coalesce(alone, F.lit(False)),
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(obj: Column, name: str, type_: str) -> Column:

@@ -1,143 +1,49 @@
 """Heartbeat watch: report when a topic stays silent longer than a timeout.
 
-Event time is the record timestamp.  Records arrive out of order, so a gap is
-only final once no record can still land inside it.  The watch keeps, per
-topic, the last settled timestamp and the timestamps newer than the
-watermark (largest timestamp seen minus ``delay_s``).  Each micro-batch
-merges its distinct (topic, timestamp) pairs into that state, emits the
-settled consecutive pairs whose gap exceeds the timeout, and writes the new
-state as the next version, numbered by the batch id, so a replayed batch
-changes nothing.  Records older than the settled point of their topic are
-late: they are counted, not used.  ``flush`` settles the rest once the input
-is known to be complete.  The state holds only the last ``delay_s`` of each
-topic, so it stays small however long the stream runs.
+Event time is the record timestamp, and records may arrive in any order and any
+time late.  Time is cut into blocks as long as the timeout.  A longer silence
+cannot fit inside a block, so the first and last timestamp of each topic and block
+are all that is needed.  Every micro-batch writes these for its own records, in a
+folder numbered by the batch id, so a replayed batch changes nothing.  Merged over
+all batches they give the exact silences at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.operators.quality import consecutive_times
-from tidemark.sinks.versioned import (
-    committed_versions, has_version, latest_before, read_latest, read_version, write_version)
 from tidemark.streaming.sources import run_until_drained
 
-STATE = "_state"
-META = "_meta"
-GAPS = "gaps"
-STATE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
-                             T.StructField("ts", T.TimestampType()),
-                             T.StructField("settled", T.BooleanType())])
-META_SCHEMA = T.StructType([T.StructField("max_us", T.LongType()),
-                            T.StructField("late", T.LongType())])
-GAP_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
-                           T.StructField("silent_from", T.TimestampType()),
-                           T.StructField("silent_until", T.TimestampType()),
-                           T.StructField("gap_s", T.LongType())])
+BLOCKS = "topic string, block bigint, first timestamp, last timestamp"
 
 
-def silent_gaps(points: DataFrame, timeout_s: int, upto_us: int | None = None) -> DataFrame:
-    """Consecutive (topic, ts) pairs more than ``timeout_s`` apart, ending at
-    or before ``upto_us`` (epoch microseconds; None for all).  Consecutive
-    points are found in hour blocks (``consecutive_times``), so a busy topic
-    is not ordered in a single task."""
-    pts = consecutive_times(points, "topic", "ts")
-    pairs = (pts.select("topic", F.col("prev_ts").alias("silent_from"),
-                        F.col("ts").alias("silent_until"))
-             .filter(F.col("silent_from").isNotNull()))
-    if upto_us is not None:
-        pairs = pairs.filter(F.unix_micros("silent_until") <= F.lit(upto_us))
-    micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-    return (pairs.filter(micros > F.lit(timeout_s * 1_000_000))
-            .withColumn("gap_s", F.floor(micros / F.lit(1_000_000)).cast("bigint")))
-
-
-def init_watch(spark: SparkSession, root: str) -> None:
-    if not committed_versions(spark, root + STATE):
-        write_version(spark.createDataFrame([], STATE_SCHEMA), root + STATE, 0, replace=True)
-        write_version(spark.createDataFrame([(None, 0)], META_SCHEMA), root + META, 0, replace=True)
-
-
-def watch_batch(batch: DataFrame, batch_id: int, root: str, timeout_s: int, delay_s: int) -> None:
-    """Apply one micro-batch of records to the watch at ``root``."""
-    spark = batch.sparkSession
-    version = batch_id + 1
-    if has_version(spark, root + STATE, version):
-        return
-    prev = latest_before(spark, root + STATE, version)
-    state = read_version(spark, root + STATE, prev)
-    meta = read_version(spark, root + META, prev).first()
-    new = batch.select("topic", F.col("timestamp").alias("ts")).distinct().persist()
-    try:
-        _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s)
-    finally:
-        new.unpersist()
+def merge_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("topic", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def _watch(spark, new, state, meta, version, batch_id, root, timeout_s, delay_s) -> None:
-    settled = state.filter("settled").select("topic", F.col("ts").alias("_settled"))
-    tagged = new.join(settled, "topic", "left")  # one settled point per topic
-    is_late = F.col("_settled").isNotNull() & (F.col("ts") <= F.col("_settled"))
-    batch_max, late = tagged.agg(F.max(F.unix_micros("ts")), F.count_if(is_late)).first()
-    highs = [v for v in (meta.max_us, batch_max) if v is not None]
-    if not highs:
-        return
-    max_us = max(highs)
-    watermark = max_us - delay_s * 1_000_000
-    points = (state.select("topic", "ts")
-              .unionByName(tagged.filter(~is_late).select("topic", "ts")).distinct()).persist()
-    try:
-        gaps = silent_gaps(points, timeout_s, upto_us=watermark)
-        below = F.unix_micros("ts") <= F.lit(watermark)
-        # newest settled point per topic: an aggregation (combined map-side)
-        # joined back, so a busy topic is not gathered into one task
-        last = points.filter(below).groupBy("topic").agg(F.max("ts").alias("_last"))
-        new_state = (points.join(last, "topic", "left")
-                     .filter(~below | (F.col("ts") == F.col("_last")))
-                     .select("topic", "ts", (F.col("ts") == F.col("_last")).alias("settled")))
-        gaps.write.mode("overwrite").parquet(f"{root}/{GAPS}/batch={batch_id:08d}")
-        write_version(new_state, root + STATE, version=version, replace=True)
-    finally:
-        points.unpersist()
-    write_version(spark.createDataFrame([(max_us, (meta.late or 0) + late)], META_SCHEMA),
-                  root + META, version=version, replace=True)
+def watch_batch(batch: DataFrame, batch_id: int, root: str, timeout_s: int) -> None:
+    """Add one micro-batch of records to the watch at ``root``."""
+    time = F.col("timestamp")
+    block = F.floor(F.unix_micros(time) / F.lit(timeout_s * 1_000_000)).alias("block")
+    (merge_blocks(batch.select("topic", block, time.alias("first"), time.alias("last")))
+     .coalesce(1).write.mode("overwrite").parquet(f"{root}/timeout={timeout_s}/batch={batch_id}"))
 
 
-def flush(spark: SparkSession, root: str, timeout_s: int) -> None:
-    """Settle every pending timestamp: the input is complete."""
-    done = committed_versions(spark, root + STATE)
-    version = done[-1] + 1
-    state = read_version(spark, root + STATE, done[-1])
-    silent_gaps(state.select("topic", "ts"), timeout_s).write.mode("overwrite") \
-        .parquet(f"{root}/{GAPS}/flush={version:08d}")
-    last = state.groupBy("topic").agg(F.max("ts").alias("ts")).withColumn("settled", F.lit(True))
-    write_version(last, root + STATE, version=version, replace=True)
-    meta = read_version(spark, root + META, done[-1])
-    write_version(meta, root + META, version=version, replace=True)
-
-
-def emitted(spark: SparkSession, root: str) -> DataFrame:
-    """All silences reported so far."""
-    return (spark.read.schema(GAP_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(f"{root}/{GAPS}"))
+def silences(spark: SparkSession, root: str, timeout_s: int) -> DataFrame:
+    """All silences longer than the timeout among the records seen so far. A topic has
+    one row per block of time, however many records it has."""
+    blocks = merge_blocks(spark.read.schema(BLOCKS).parquet(f"{root}/timeout={timeout_s}"))
+    before = F.lag("last").over(Window.partitionBy("topic").orderBy("block"))
+    micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return (blocks.select("topic", before.alias("silent_from"), F.col("first").alias("silent_until"))
+            .filter(micros > F.lit(timeout_s * 1_000_000))
+            .withColumn("gap_s", F.floor(micros / F.lit(1_000_000)).cast("bigint")))
 
 
-def heartbeat_watch(records: DataFrame, root: str, checkpoint: str, timeout_s: int = 3600,
-                    delay_s: int = 3600, complete: bool = True) -> DataFrame:
-    """Run the watch over a record stream until drained; with ``complete``
-    the remaining state is flushed.  Returns every reported silence."""
-    spark = records.sparkSession
-    init_watch(spark, root)
+def heartbeat_watch(records: DataFrame, root: str, checkpoint: str, timeout_s: int = 3600) -> DataFrame:
+    """Run the watch over a record stream until drained; return every silence."""
     writer = (records.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: watch_batch(b, i, root, timeout_s, delay_s)))
+              .foreachBatch(lambda b, i: watch_batch(b, i, root, timeout_s)))
     run_until_drained(writer)
-    if complete:
-        flush(spark, root, timeout_s)
-    return emitted(spark, root)
-
-
-def late_records(spark: SparkSession, root: str) -> int:
-    """Records dropped as late so far."""
-    return read_latest(spark, root + META).first().late
+    return silences(records.sparkSession, root, timeout_s)
