@@ -314,3 +314,27 @@ def test_a_batch_stopped_before_its_marker_is_replayed_in_full(spark, kind):
     parts = ["landed", "quarantine", "tombstones"] if kind == "landing" else [""]
     offsets = [r.offset for p in parts for r in spark.read.parquet(f"{root}/{p}").select("offset").collect()]
     assert sorted(offsets) == list(range(12))
+
+
+def test_readers_see_a_stopped_upsert_not_at_all(spark, monkeypatch):
+    from tidemark.streaming import bucketed as B
+
+    schema = "id long, v string, _ts_ms long, _offset long, _partition int, __deleted string"
+    target = spark.createDataFrame([(i, "old", 1, i, 0, "false") for i in range(20)], schema)
+    batch = spark.createDataFrame([(i, "new", 2, i, 0, "true" if i == 3 else "false") for i in range(10)], schema)
+    root = os.path.join(tempfile.mkdtemp(prefix="tidemark-out-"), "state")
+    B.init_table(target, root, ["id"], 4)
+
+    def state():
+        return sorted((r.id, r.v) for r in B.current_rows(spark, root, target.schema).collect())
+
+    with monkeypatch.context() as stopped:
+        def stop(*args):
+            raise KeyboardInterrupt
+
+        stopped.setattr(B, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            B.apply_bucketed(batch, root, target.schema, "id", 4)
+    assert state() == [(i, "old") for i in range(20)]
+    B.apply_bucketed(batch, root, target.schema, "id", 4)
+    assert state() == [(i, "new" if i < 10 else "old") for i in range(20) if i != 3]
