@@ -24,7 +24,7 @@ from tidemark.llm.sentencepiece_codec import SPACE, load_codec
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents to learn from, about; the classifier needs no more.
 TRAINING_DOCUMENTS = 4000
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 LONGEST_WORD = 24
 UNDETERMINED = "und"
 

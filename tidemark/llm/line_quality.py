@@ -52,7 +52,8 @@ def line_hash(line: str) -> int:
 
 
 def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    parts = (batch.iloc[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000))
+    for batch in parts:  # small ones, so that the lines of few texts are held at once
         rows = []
         for row in batch.itertuples(index=False):
             text = row.text

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 300_000
 
 
 def best_merge(pieces: Sequence[str],

@@ -30,7 +30,7 @@ CAPACITY = 4096
 LONGEST_REST = 512
 #: Sequences that one group fills on average.
 GROUP_SEQUENCES = 192
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
 
 
 class WordTokens(dict):

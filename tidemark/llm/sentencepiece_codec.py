@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.merging import NeighbourRule, prefixes_of
 
 SPACE = "▁"
-MAX_STRETCHES = 500_000
+MAX_STRETCHES = 400_000
 
 
 class PieceCodec(dict):

@@ -98,7 +98,8 @@ def index_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets) and block keys of each text."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        parts = (batch.iloc[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000))
+        for batch in parts:
             sets = [shingle_set(t, size) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "set_key": [xxh3_128_digest(s.tobytes()) for s in sets],

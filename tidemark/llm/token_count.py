@@ -31,7 +31,7 @@ from tidemark.llm.merging import NeighbourRule, prefixes_of
 #: The word pattern of byte-level BPE tokenizers.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_BYTES = 4096
-MAX_STATES = 200_000
+MAX_STATES = 150_000
 MAX_STRETCHES = 500_000
 #: Unicode white space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
