@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (context_mixing, hamming_search, language_id, line_quality, packing, repeated_text,
                           secret_scan, sentencepiece_codec, similar_sets, token_count)
+from tidemark.llm.documents import read_documents
 from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
 from tidemark.sources.tables import read_table
@@ -14,12 +15,12 @@ from tidemark.sources.tables import read_table
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
-    return token_count.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return token_count.count_tokens(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in sequences of at most 4096 tokens, ids given by checksum."""
-    pieces = packing.tokenize_pieces(read_table(spark, folder, "documents"),
+    pieces = packing.tokenize_pieces(read_documents(spark, folder),
                                      tokenizer_file("word_bpe_49k.json"), end_id=2)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(pieces)
@@ -29,7 +30,7 @@ def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
     model = tokenizer_file("piece_bpe_32k.model")
     text = F.coalesce("text", F.lit(""))
-    return (read_table(spark, folder, "documents")
+    return (read_documents(spark, folder)
             .select("doc_id", text.alias("text"), sentencepiece_codec.encode_pieces(text, model).alias("ids"))
             .select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                     (sentencepiece_codec.decode_pieces(F.col("ids"), model) == F.col("text")).alias("restored")))
@@ -37,14 +38,14 @@ def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts and quality verdict of every document."""
-    return (line_quality.judge_documents(read_table(spark, folder, "documents"))
+    return (line_quality.judge_documents(read_documents(spark, folder))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", F.coalesce("removed_words", F.lit(0)).alias("removed_words")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 4))
+    docs = read_documents(spark, folder).withColumn("held_out", held_out("doc_id", 4))
     return (language_id.identify_languages(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")),
                                            tokenizer_file("piece_bpe_32k.model"))
             .select("doc_id", "held_out", "lang_pred", "score"))
@@ -52,7 +53,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", held_out("doc_id", 7).alias("held_out"), "text")
+    docs = read_documents(spark, folder).select("doc_id", held_out("doc_id", 7).alias("held_out"), "text")
     return (context_mixing.score_documents(docs, docs.where(~F.col("held_out")))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
                     "bits_per_byte"))
@@ -60,18 +61,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_sets.link_documents(read_table(spark, folder, "documents"))
+    return similar_sets.link_documents(read_documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
-    return (repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return (repeated_text.remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents, each with its place among the words of its text."""
-    return (secret_scan.scan_documents(read_table(spark, folder, "documents"))
+    return (secret_scan.scan_documents(read_documents(spark, folder))
             .select("doc_id", "word_no", F.sha2("secret", 256).alias("secret_sha256"),
                     F.length("secret").cast("long").alias("length"), "score"))
 
