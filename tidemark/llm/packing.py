@@ -11,6 +11,7 @@ group gets one more sequence and is differenced again.
 from __future__ import annotations
 
 import heapq
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -70,6 +71,8 @@ class WordTokens(dict):
 
 @lru_cache(maxsize=2)
 def load_words(path: str) -> WordTokens:
+    # Spark runs a task on each core, so the tokenizer needs no threads of its own
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokens(path)
 
 
