@@ -26,6 +26,8 @@ WORD = re.compile(r"[^\W\d_]+")
 TRAINING_DOCUMENTS = 4000
 MAX_WORDS = 300_000
 LONGEST_WORD = 24
+#: Words scored together.
+WORDS_AT_ONCE = 20_000
 UNDETERMINED = "und"
 
 
@@ -45,16 +47,35 @@ def piece_counts(labelled: DataFrame, vocabulary: str) -> DataFrame:
             .groupBy("lang", "piece").agg(F.sum("n").alias("n")))
 
 
+def code_points(texts: list[str]) -> np.ndarray:
+    """One row for each text, filled up with zeros."""
+    return np.array(texts, dtype=str).view("uint32").reshape(len(texts), -1)
+
+
+def extend(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Hashes of strings with one more character."""
+    return hashes * np.uint64(0x5851F42D4C957F2D) + characters
+
+
 class LanguageModel(dict):
-    """Log probabilities of words in each language; remembers those met so far."""
+    """Log probabilities of words in each language; remembers those met so far, as the row
+    of each word in ``scores``."""
 
     def __init__(self, languages: list[str], pieces: dict[str, int], chances: np.ndarray):
         """``chances`` has the probability of each piece (row) in each language."""
         super().__init__()
-        self.languages, self.pieces, self.prefixes = languages, pieces, prefixes_of(pieces)
+        self.languages = languages
         # the last row stands for any character outside the vocabulary
         self.chances = np.vstack([chances, chances.min(axis=0) / 100])
-        self.unknown = len(chances)
+        self.scores = np.empty((0, len(languages)))
+        # hashes of all pieces and their beginnings, sorted, with the piece or -1
+        begun = [*pieces, *(prefixes_of(pieces) - pieces.keys())]
+        hashes = np.zeros(len(begun), dtype="uint64")
+        for column in code_points(begun).T:
+            hashes = np.where(column > 0, extend(hashes, column), hashes)
+        order = np.argsort(hashes)
+        self.begun = hashes[order]
+        self.piece = np.array([pieces.get(text, -1) for text in begun])[order]
 
     @classmethod
     def fit(cls, labelled: DataFrame, vocabulary: str) -> LanguageModel | None:
@@ -71,39 +92,42 @@ class LanguageModel(dict):
         return cls(languages, codec.ids, n)
 
     def learn(self, words: set[str]) -> None:
-        """Score all new words together, one step of the forward pass after another: the
-        probability of each prefix is summed over the pieces that end there. Words that
-        could underflow are cut into stretches."""
         if len(self) + len(words) > MAX_WORDS:
             self.clear()
+            self.scores = self.scores[:0]
         new = [w for w in words if w not in self]
-        stretches = [(i, mark + w[at:at + LONGEST_WORD]) for i, w in enumerate(new)
-                     for at, mark in zip(range(0, len(w), LONGEST_WORD), chain([SPACE], repeat("")))]
-        pieces, begun = self.pieces, self.prefixes
-        edges = []  # of each step: where it ends, which stretch, where it starts, which piece
-        for row, (_, text) in enumerate(stretches):
-            for start in range(len(text)):
-                edges.append((start + 1, row, start, self.unknown))
-                for end in range(start + 1, len(text) + 1):
-                    piece = text[start:end]
-                    if piece in pieces:
-                        edges.append((end, row, start, pieces[piece]))
-                    if piece not in begun:
-                        break
-        if not edges:
-            return
-        edges = np.array(edges)
-        edges = edges[np.lexsort((edges[:, 1], edges[:, 0]))]
-        forward = np.ones((len(stretches), edges[-1, 0] + 1, len(self.languages)))
-        bounds = np.searchsorted(edges[:, 0], np.arange(1, edges[-1, 0] + 2))
-        for end in range(1, edges[-1, 0] + 1):
-            _, row, start, piece = edges[bounds[end - 1]:bounds[end]].T
-            first = np.flatnonzero(np.diff(row, prepend=-1))
-            forward[row[first], end] = np.add.reduceat(forward[row, start] * self.chances[piece], first)
-        result = np.zeros((len(new), len(self.languages)))
-        owner, size = np.array([(i, len(text)) for i, text in stretches]).T
-        np.add.at(result, owner, np.log(forward[np.arange(len(stretches)), size]))
-        self.update(zip(new, result))
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        parts = [self.score_words(new[at:at + WORDS_AT_ONCE]) for at in range(0, len(new), WORDS_AT_ONCE)]
+        self.scores = np.concatenate([self.scores, *parts])
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Score all words together, one character of the forward pass after another: the
+        probability of each prefix is summed over the pieces that end there. Words that
+        could underflow are cut into stretches."""
+        owner, texts = zip(*((i, mark + w[at:at + LONGEST_WORD]) for i, w in enumerate(words)
+                             for at, mark in zip(range(0, len(w), LONGEST_WORD), chain([SPACE], repeat("")))))
+        characters = code_points(texts).T
+        size = np.count_nonzero(characters, axis=0)
+        forward = np.ones((len(characters) + 1, len(texts), len(self.languages)))
+        open_ = []  # where a piece may have begun: the place, the stretches, their hashes since then
+        for end, character in enumerate(characters, 1):
+            rows = np.flatnonzero(size >= end)
+            forward[end] = forward[end - 1] * self.chances[-1]
+            open_.append((end - 1, rows, np.zeros(len(rows), dtype="uint64")))
+            still_open = []
+            for start, rows, hashes in open_:
+                hashes = extend(hashes, character[rows])
+                found = np.minimum(np.searchsorted(self.begun, hashes), len(self.begun) - 1)
+                known = self.begun[found] == hashes
+                rows, piece = rows[known], self.piece[found[known]]
+                if len(rows):
+                    still_open.append((start, rows, hashes[known]))
+                    ends = rows[piece >= 0]
+                    forward[end, ends] += forward[start, ends] * self.chances[piece[piece >= 0]]
+            open_ = still_open
+        result = np.zeros((len(words), len(self.languages)))
+        np.add.at(result, list(owner), np.log(forward[size, np.arange(len(texts))]))
+        return result
 
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """Language and its probability for each text."""
@@ -113,7 +137,7 @@ class LanguageModel(dict):
             if not ws:
                 yield UNDETERMINED, 0.0
                 continue
-            total = np.sum([self[w] for w in ws], axis=0)
+            total = self.scores[[self[w] for w in ws]].sum(axis=0)
             best = int(total.argmax())
             yield self.languages[best], 1 / float(np.exp(total - total[best]).sum())
 
