@@ -40,7 +40,7 @@ BASE = 0x5851F42D4C957F2D
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Modulus and base of the prefix hashes within a segment.
 PRIME = (1 << 61) - 1
-#: Segments in one sorting group, on average.
+#: Segments in one sorting group, on average at most.
 GROUP_SEGMENTS = 20_000
 _powers = {BASE: np.ones(1, dtype="uint64"), INVERSE: np.ones(1, dtype="uint64")}
 
@@ -97,13 +97,13 @@ def _list_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc_id, text in zip(batch["doc_id"].iloc[at:at + 1000], batch["text"].iloc[at:at + 1000]):
                 found = list(segments_of(text.encode("utf-8", "replace")))
                 if found:
-                    anchor, whole, start, windows, _ = map(np.concatenate, zip(*found))
+                    anchor, whole, start, windows, place = map(np.concatenate, zip(*found))
                     again = np.ones(len(anchor), dtype=bool)
                     again[np.unique(anchor ^ (whole << np.uint64(1)), return_index=True)[1]] = False
                     rows.append((np.full(len(anchor), doc_id), anchor.view("int64"), whole.view("int64"), start,
-                                 windows, again))
+                                 windows, place - start, again))
             if rows:
-                names = ("doc_id", "anchor", "whole", "start", "windows", "again")
+                names = ("doc_id", "anchor", "whole", "start", "windows", "place", "again")
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
 
 
@@ -176,32 +176,32 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     windows + LENGTH - 1 bytes). Runs may overlap."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     segments = texts.mapInPandas(
-        _list_segments, "doc_id long, anchor long, whole long, start long, windows int, again boolean")
+        _list_segments, "doc_id long, anchor long, whole long, start long, windows int, place int, again boolean")
     shared = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
               .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
     met = segments.join(shared, "anchor").checkpoint()
+    unequal = met.where("differ").count()
     first = met.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
     met = met.join(first, ["anchor", "whole"]).withColumn("repeated", F.col("again") | (F.col("doc_id") > F.col("first")))
     equal = met.where("repeated").select("doc_id", "start", "windows")
 
-    unsure = met.where("differ and not repeated").select("doc_id", "anchor", "start", "windows")
-    wanted = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("segments"))
+    wanted = (met.where("differ and not repeated").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "start", "windows", "place")).alias("segments")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text, segments in zip(batch["doc_id"], batch["text"], batch["segments"]):
                 data = text.encode("utf-8", "replace")
-                places = {int(s): int(a) for _, _, start, _, anchor in segments_of(data) for s, a in zip(start, anchor)}
                 for x in segments:
                     start = x["start"]
-                    rows.append((doc_id, x["anchor"], start, x["windows"], places[start] - start,
+                    rows.append((doc_id, x["anchor"], start, x["windows"], x["place"],
                                  data[start:start + x["windows"] + LENGTH - 1]))
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "windows", "place", "segment"])
 
     cuts = texts.join(wanted, "doc_id").mapInPandas(
         cut, "doc_id long, anchor long, start long, windows int, place int, segment binary")
-    groups = unsure.count() // GROUP_SEGMENTS + 1
+    groups = unequal // GROUP_SEGMENTS + 1
     partly = (cuts.groupBy(F.pmod("anchor", F.lit(groups)).alias("bucket"))
               .applyInPandas(_compare_segments, "doc_id long, start long, windows int"))
     return equal.union(partly)
