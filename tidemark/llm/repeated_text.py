@@ -220,6 +220,14 @@ def _remove(data: bytes, ranges) -> tuple[bytes, int]:
     return np.frombuffer(data, dtype="uint8")[~gone].tobytes(), int((np.diff(gone.astype("int8"), prepend=0) == 1).sum())
 
 
+def _join_ranges(docs: DataFrame) -> DataFrame:
+    """Add _text (a null text as empty) and _ranges (null where nothing is repeated)."""
+    checkpoint_root(docs.sparkSession)
+    ranges = (repeated_ranges(docs).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("start", "windows")).alias("_ranges")))
+    return docs.withColumn("_text", F.coalesce("text", F.lit(""))).join(ranges, "doc_id", "left")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with their text, as bytes, less all repeated passages.
 
@@ -227,9 +235,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed). A null text counts as empty. Rows that repeat a doc_id with the same
     text are one document and get the same result; a doc_id must not have two texts.
     """
-    checkpoint_root(docs.sparkSession)
-    ranges = (repeated_ranges(docs).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "windows")).alias("_ranges")))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def remove(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -240,8 +245,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((kept, len(data), len(data) - len(kept), spans))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (docs.withColumn("_text", F.coalesce("text", F.lit(""))).join(ranges, "doc_id", "left")
-            .withColumn("_found", remove("_text", "_ranges"))
+    return (_join_ranges(docs).withColumn("_found", remove("_text", "_ranges"))
             .select(*[F.col(c) for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")], "_found.*"))
 
 
@@ -250,9 +254,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     goes as a whole; a document goes when nothing of its text is left."""
 
     @F.pandas_udf("string")
-    def to_text(kept: pd.Series) -> pd.Series:
-        return pd.Series([data.decode("utf-8", "ignore") for data in kept], dtype=object)
-
-    found = remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(to_text("kept"))
-    return found.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text).select(*docs.columns)
+    def shorten(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        left = [b"" if found is None else _remove(text.encode("utf-8", "replace"), found)[0]
+                for text, found in zip(texts, ranges)]
+        return pd.Series([data.decode("utf-8", "ignore") if data else None for data in left], dtype=object)
+
+    # a deterministic function would run twice, in Python workers of its own each time:
+    # for the condition and for the text
+    left = shorten.asNondeterministic()("_text", "_ranges")
+    return (_join_ranges(docs).withColumn("_left", left).where("_ranges is null or _left is not null")
+            .withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.col("_left")))
+            .select(*docs.columns))
