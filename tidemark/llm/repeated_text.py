@@ -14,7 +14,9 @@ occur more than once.  Neighbouring windows with one anchor form a segment:
   are sorted.  Prefix hashes and a binary search find how far two of them agree, so
   a comparison in the merge sort takes few steps; the bytes where they part are then
   compared themselves, which shows up any collision.  Suffixes that agree far enough
-  are neighbours in this order, and are split by the bytes before the anchor.
+  are neighbours in this order, and are split by the bytes before the anchor;
+- where too many segments for one task have the same anchor, their windows are
+  compared by hash.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cmp_to_key
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tidemark.session import checkpoint_root
 
@@ -38,9 +40,7 @@ STRETCH = 1 << 22
 PLACE_BITS = 23
 BASE = 0x5851F42D4C957F2D
 INVERSE = pow(BASE, -1, 1 << 64)
-#: Modulus and base of the prefix hashes within a segment.
-PRIME = (1 << 61) - 1
-#: Segments in one sorting group, on average at most.
+#: Segments in one sorting group, on average at most, and of one anchor at most.
 GROUP_SEGMENTS = 20_000
 _powers = {BASE: np.ones(1, dtype="uint64"), INVERSE: np.ones(1, dtype="uint64")}
 
@@ -112,20 +112,23 @@ class Suffix:
 
     __slots__ = ("text", "before", "order", "windows", "hashes", "row")
 
-    def __init__(self, row: int, segment: bytes, anchor: int, windows: int, order: tuple[int, int]):
-        self.row, self.order = row, order  # order: doc_id and start of the segment
+    def __init__(self, row: int, segment: bytes, anchor: int, windows: int, order: tuple[int, int],
+                 hashes: list[int]):
+        """``order``: doc_id and start of the segment. ``hashes``: one for each prefix of the
+        suffix, the empty one first."""
+        self.row, self.order, self.hashes = row, order, hashes
         self.before, self.text = segment[:anchor], segment[anchor:]
         self.windows = windows
-        self.hashes = list(accumulate(self.text, lambda h, byte: (h * 257 + byte + 1) % PRIME, initial=0))
 
     def agrees(self, other: Suffix) -> int:
         """Length of the common start: a binary search over the prefix hashes."""
+        mine, theirs = self.hashes, other.hashes
         low, high = 0, min(len(self.text), len(other.text))
-        if high and self.hashes[high] == other.hashes[high]:
+        if mine[high] == theirs[high]:
             low = high
         while low < high:
             middle = (low + high + 1) // 2
-            if self.hashes[middle] == other.hashes[middle]:
+            if mine[middle] == theirs[middle]:
                 low = middle
             else:
                 high = middle - 1
@@ -138,12 +141,22 @@ class Suffix:
         return (self.text[n:n + 1] > other.text[n:n + 1]) - (self.text[n:n + 1] < other.text[n:n + 1])
 
 
+def prefix_hashes(suffixes: list[bytes]) -> list[list[int]]:
+    """Polynomial hashes of all prefixes of each suffix."""
+    size = max(map(len, suffixes))
+    data = np.frombuffer(b"".join(s.ljust(size, b"\0") for s in suffixes), dtype="uint8").reshape(-1, size)
+    hashes = np.zeros((len(suffixes), size + 1), dtype="uint64")
+    np.cumsum((data + np.uint64(1)) * powers(BASE, size), axis=1, out=hashes[:, 1:])
+    return hashes.tolist()
+
+
 def repeated_windows(suffixes: list[Suffix]) -> Iterator[tuple[int, int]]:
     """(row, place) of each window in these segments, all of one anchor, that is also in an
     earlier one."""
     suffixes = sorted(suffixes, key=cmp_to_key(Suffix.compare))
     common = [a.agrees(b) for a, b in zip(suffixes, suffixes[1:])]
-    for back in range(LENGTH - ANCHOR + 1):  # bytes of the window before the anchor
+    # bytes of the window before the anchor; with fewer, no two suffixes agree far enough
+    for back in range(max(0, LENGTH - max(common)), max(len(s.before) for s in suffixes) + 1):
         run, equal = 0, defaultdict(list)
         for i, suffix in enumerate(suffixes):
             if i and common[i - 1] < LENGTH - back:
@@ -160,33 +173,24 @@ def repeated_windows(suffixes: list[Suffix]) -> Iterator[tuple[int, int]]:
 def _compare_segments(group: pd.DataFrame) -> pd.DataFrame:
     found = []
     group = group.sort_values("anchor", ignore_index=True)
-    for _, rows in group.groupby("anchor", sort=False).indices.items():
-        if len(rows) > 1:
-            part = [Suffix(i, *group_row) for i, group_row in zip(rows, zip(
-                group["segment"].iloc[rows], group["place"].iloc[rows], group["windows"].iloc[rows],
-                zip(group["doc_id"].iloc[rows], group["start"].iloc[rows])))]
-            found += repeated_windows(part)
+    segment, place, windows = group["segment"].tolist(), group["place"].tolist(), group["windows"].tolist()
+    order = list(zip(group["doc_id"].tolist(), group["start"].tolist()))
+    begins = np.flatnonzero(np.diff(group["anchor"], prepend=group["anchor"].iloc[0] - 1)).tolist()
+    for begin, end in zip(begins, [*begins[1:], len(group)]):
+        if end - begin > 1:
+            rows = range(begin, end)
+            hashes = prefix_hashes([segment[i][place[i]:] for i in rows])
+            found += repeated_windows([Suffix(i, segment[i], place[i], windows[i], order[i], h)
+                                       for i, h in zip(rows, hashes)])
     row, place = np.array(found, dtype="int64").reshape(-1, 2).T
     return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[row], "start": group["start"].to_numpy()[row] + place,
                          "windows": 1})
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Runs of windows that occur earlier: doc_id, start, windows (the run covers
-    windows + LENGTH - 1 bytes). Runs may overlap."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    segments = texts.mapInPandas(
-        _list_segments, "doc_id long, anchor long, whole long, start long, windows int, place int, again boolean")
-    shared = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-              .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
-    met = segments.join(shared, "anchor").checkpoint()
-    unequal = met.where("differ").count()
-    first = met.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
-    met = met.join(first, ["anchor", "whole"]).withColumn("repeated", F.col("again") | (F.col("doc_id") > F.col("first")))
-    equal = met.where("repeated").select("doc_id", "start", "windows")
-
-    wanted = (met.where("differ and not repeated").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "start", "windows", "place")).alias("segments")))
+def cut_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add the bytes of each of the ``segments``."""
+    wanted = segments.groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "windows", "place")).alias("segments"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -199,11 +203,53 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                                  data[start:start + x["windows"] + LENGTH - 1]))
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "windows", "place", "segment"])
 
-    cuts = texts.join(wanted, "doc_id").mapInPandas(
+    return texts.join(wanted, "doc_id").mapInPandas(
         cut, "doc_id long, anchor long, start long, windows int, place int, segment binary")
-    groups = unequal // GROUP_SEGMENTS + 1
-    partly = (cuts.groupBy(F.pmod("anchor", F.lit(groups)).alias("bucket"))
+
+
+def later_windows(cuts: DataFrame) -> DataFrame:
+    """The windows of these segments that are also in an earlier one, found by their hashes
+    in an aggregation, so that no group of segments meets in one task."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                rows = [(doc_id, start + i, xxh3_128_digest(segment[i:i + LENGTH]))
+                        for doc_id, start, windows, segment
+                        in zip(part["doc_id"], part["start"], part["windows"], part["segment"])
+                        for i in range(windows)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "hash"])
+
+    windows = cuts.mapInPandas(split, "doc_id long, start long, hash binary").checkpoint()
+    first = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    return (windows.join(first.where("n > 1"), "hash").where(F.struct("doc_id", "start") > F.col("first"))
+            .select("doc_id", "start", F.lit(1).alias("windows")))
+
+
+def repeated_ranges(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
+    """Runs of windows that occur earlier: doc_id, start, windows (the run covers
+    windows + LENGTH - 1 bytes). Runs may overlap. At most ``group_segments`` segments of one
+    anchor are sorted in one task; the windows of more common anchors are counted instead."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    segments = texts.mapInPandas(
+        _list_segments, "doc_id long, anchor long, whole long, start long, windows int, place int, again boolean")
+    shared = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+              .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ"),
+                                     (F.col("n") > group_segments).alias("crowded")))
+    met = segments.join(shared, "anchor").checkpoint()
+    unequal, crowded = met.where("differ").agg(F.count("*"), F.max("crowded")).first()
+    first = met.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
+    met = met.join(first, ["anchor", "whole"]).withColumn("repeated", F.col("again") | (F.col("doc_id") > F.col("first")))
+    equal = met.where("repeated").select("doc_id", "start", "windows")
+
+    compared = met.where("differ and not repeated")
+    groups = unequal // group_segments + 1
+    partly = (cut_segments(texts, compared.where("not crowded"))
+              .groupBy(F.pmod("anchor", F.lit(groups)).alias("bucket"))
               .applyInPandas(_compare_segments, "doc_id long, start long, windows int"))
+    if crowded:
+        partly = partly.union(later_windows(cut_segments(texts, compared.where("crowded"))))
     return equal.union(partly)
 
 
