@@ -13,12 +13,12 @@ It is found among the pieces that may follow the survivor at their start (see
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,11 +27,14 @@ from tidemark.llm.merging import NeighbourRule, prefixes_of
 
 SPACE = "▁"
 MAX_STRETCHES = 400_000
+#: What a string is in the vocabulary: a piece, the beginning of longer ones, or both.
+PIECE, BEGINNING, BOTH = 1, 2, 3
 
 
 class PieceCodec(dict):
     """Ids (little-endian 32-bit) of the stretches of text met so far: a run of
-    spaces with the word after it.  No piece crosses the end of a stretch."""
+    spaces with the word after it, without its punctuation if no piece of the model has
+    letters and other characters.  No piece crosses the end of a stretch."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -42,12 +45,17 @@ class PieceCodec(dict):
         self.ids = {model.id_to_piece(i): i for i in size if i not in special and not model.is_byte(i)}
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.ids))
-        self.prefixes = prefixes_of(self.ids)
+        self.kinds = dict.fromkeys(self.ids, PIECE)
+        for text in prefixes_of(self.ids):
+            self.kinds[text] = BOTH if text in self.ids else BEGINNING
         scores = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self.rule = NeighbourRule(lambda a, b: scores.get(a + b))
-        if any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", piece, re.S) for piece in self.ids):
+        letter, other = r"[\p{L}\p{M}]", rf"[^\p{{L}}\p{{M}}{SPACE}\n]"
+        if any(regex.search(f"[^{SPACE}]{SPACE}|\n.|.\n", piece, regex.S) for piece in self.ids):
             raise ValueError("pieces that cross the end of a word are not supported")
-        self.stretches = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        mixed = any(regex.search(f"{letter}{other}|{other}{letter}", piece) for piece in self.ids)
+        word = f"[^{SPACE}\n]+" if mixed else f"(?:{letter}+|{other}+)"
+        self.stretches = regex.compile(f"{SPACE}*{word}|{SPACE}+|\n")
         self.surface = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.surface |= {i: bytes([b]) for b, i in self.bytes.items()}
         self.surface |= {i: b"" for i in special} | {self.unknown: " ⁇ ".encode()}
@@ -63,20 +71,24 @@ class PieceCodec(dict):
         text = ""  # since the last final boundary
         last: list[str | None] = [None]  # the survivor's last piece at each place of it
         begun: list[int] = []  # where a longer piece could have started
-        ids, prefixes, allows = self.ids, self.prefixes, self.rule.allows
+        kinds, known, allows = self.kinds, self.rule.known, self.rule.allows
         for character in characters:
             begun.append(len(text))
             text += character
-            end, still = len(text), []
-            found = None
+            found, still_open = None, []
             for start in begun:
                 piece = text[start:]
-                if found is None and (piece in ids or start == end - 1) and allows(last[start], piece):
-                    found = piece
-                if piece in prefixes:
-                    still.append(start)
-            begun = still
-            last.append(found)
+                kind = kinds.get(piece)
+                if kind:
+                    if found is None and kind != BEGINNING:
+                        pair = (last[start], piece)
+                        if known.get(pair) or pair not in known and allows(*pair):
+                            found = piece
+                    if kind != PIECE:
+                        still_open.append(start)
+            last.append(found or character)  # itself if it is outside the vocabulary
+            begun = still_open
+            end = len(text)
             if end % (2 * self.longest) == 0:
                 live = {*begun, end}
                 while len(live) > 1:  # follow the pointers until they meet
