@@ -227,7 +227,7 @@ def later_windows(cuts: DataFrame) -> DataFrame:
             .select("doc_id", "start", F.lit(1).alias("windows")))
 
 
-def repeated_ranges(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
+def repeated_ranges(docs: DataFrame, group_segments: int) -> DataFrame:
     """Runs of windows that occur earlier: doc_id, start, windows (the run covers
     windows + LENGTH - 1 bytes). Runs may overlap. At most ``group_segments`` segments of one
     anchor are sorted in one task; the windows of more common anchors are counted instead."""
@@ -266,15 +266,15 @@ def _remove(data: bytes, ranges) -> tuple[bytes, int]:
     return np.frombuffer(data, dtype="uint8")[~gone].tobytes(), int((np.diff(gone.astype("int8"), prepend=0) == 1).sum())
 
 
-def _join_ranges(docs: DataFrame) -> DataFrame:
+def _join_ranges(docs: DataFrame, group_segments: int) -> DataFrame:
     """Add _text (a null text as empty) and _ranges (null where nothing is repeated)."""
     checkpoint_root(docs.sparkSession)
-    ranges = (repeated_ranges(docs).groupBy("doc_id")
+    ranges = (repeated_ranges(docs, group_segments).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "windows")).alias("_ranges")))
     return docs.withColumn("_text", F.coalesce("text", F.lit(""))).join(ranges, "doc_id", "left")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """``docs`` with their text, as bytes, less all repeated passages.
 
     Adds kept (binary), n_bytes (of the whole text), n_removed and n_spans (runs
@@ -291,11 +291,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((kept, len(data), len(data) - len(kept), spans))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (_join_ranges(docs).withColumn("_found", remove("_text", "_ranges"))
+    return (_join_ranges(docs, group_segments).withColumn("_found", remove("_text", "_ranges"))
             .select(*[F.col(c) for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")], "_found.*"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """``docs`` with their text less all repeated passages. A character that is cut apart
     goes as a whole; a document goes when nothing of its text is left."""
 
@@ -308,6 +308,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # a deterministic function would run twice, in Python workers of its own each time:
     # for the condition and for the text
     left = shorten.asNondeterministic()("_text", "_ranges")
-    return (_join_ranges(docs).withColumn("_left", left).where("_ranges is null or _left is not null")
+    return (_join_ranges(docs, group_segments).withColumn("_left", left).where("_ranges is null or _left is not null")
             .withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.col("_left")))
             .select(*docs.columns))
