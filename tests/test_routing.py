@@ -77,3 +77,30 @@ def test_first_record_statements_run_once_per_table_across_restarts(spark, tmp_p
                                                    "target_table string, sql_text string"))
     run_first_record_sql(more, log, execute=ran.append)
     assert ran[2:] == ["CALL refresh_current(refunds)"]
+
+
+def test_a_failing_first_record_statement_leaves_the_finished_ones_logged(spark, tmp_path):
+    from tidemark.plans.routing import run_first_record_sql
+
+    stmts = spark.createDataFrame([("orders", "one"), ("stock", "two")],
+                                  "target_table string, sql_text string").coalesce(1)
+    ran = []
+
+    def stop_at_second(sql):
+        if ran:
+            raise RuntimeError(sql)
+        ran.append(sql)
+
+    with pytest.raises(RuntimeError):
+        run_first_record_sql(stmts, str(tmp_path / "log"), execute=stop_at_second)
+    run_first_record_sql(stmts, str(tmp_path / "log"), execute=ran.append)
+    assert sorted(ran) == ["one", "two"]
+
+
+def test_records_without_a_key_spread_over_the_partitions(spark):
+    from tidemark.operators.enrich import spread_by_key
+
+    rows = [(0, i, None if i % 2 else b"k") for i in range(200)]
+    spread = spread_by_key(spark.createDataFrame(rows, "partition int, offset long, key binary"), 4).collect()
+    assert {r.new_partition for r in spread if r.key is None} == {0, 1, 2, 3}
+    assert len({r.new_partition for r in spread if r.key is not None}) == 1

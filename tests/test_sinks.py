@@ -105,3 +105,19 @@ def test_stored_tombstones_keep_late_changes_out(spark, tmp_path):
     write_upsert(read_latest(spark, root), newer, root, ["account_id"])
     assert {r.account_id: r.email for r in read_state(spark, root).collect()} == {1: "new", 2: "b"}
     assert read_tombstones(spark, root, ["account_id"]).count() == 0
+
+
+def test_database_merge_takes_the_later_position_of_one_millisecond():
+    import duckdb
+
+    from tidemark.sinks.jdbc import merge_statements
+
+    columns = ["id", "v", "_ts_ms", "_offset", "_partition"]
+    db = duckdb.connect()
+    db.execute("CREATE TABLE t AS SELECT * FROM (VALUES (1, 'new', 10, 5, 0), (2, 'old', 10, 5, 0), (3, 'old', 9, 9, 0)) "
+               "x(id, v, _ts_ms, _offset, _partition)")
+    db.execute("CREATE TABLE s AS SELECT * FROM (VALUES (1, 'old', 10, 4, 1, 'upsert'), (2, 'new', 10, 6, 0, 'upsert'), "
+               "(3, 'new', 10, 1, 0, 'delete'), (4, 'new', 1, 1, 0, 'upsert')) x(id, v, _ts_ms, _offset, _partition, _op)")
+    for sql in merge_statements("t", "s", ["id"], columns):
+        db.execute(sql)
+    assert db.execute("SELECT id, v FROM t ORDER BY id").fetchall() == [(1, "new"), (2, "new"), (4, "new")]

@@ -32,7 +32,7 @@ def test_merge_statements_delete_then_insert():
     from tidemark.sinks.jdbc import merge_statements
 
     stmts = merge_statements("acc", "acc_staging", ["account_id"], ["account_id", "email"])
-    assert stmts[0].startswith("DELETE FROM acc") and "s._ts_ms >= t._ts_ms" in stmts[0]
+    assert stmts[0].startswith("DELETE FROM acc") and "s._ts_ms > t._ts_ms OR s._ts_ms = t._ts_ms AND" in stmts[0]
     assert stmts[1].startswith("INSERT INTO acc (account_id, email)") and "_op = 'upsert'" in stmts[1]
 
 

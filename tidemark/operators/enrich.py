@@ -53,11 +53,18 @@ def partition_for_key(key: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
 
+def partition_for_record(n: int, key: str = "key") -> Column:
+    """``partition_for_key``; records without a key have no order to keep and are spread by
+    their old position."""
+    position = partition_for_key(F.struct("partition", "offset"), n)
+    return F.when(F.col(key).isNull(), position).otherwise(partition_for_key(F.col(key), n))
+
+
 def spread_by_key(records: DataFrame, n: int, key: str = "key") -> DataFrame:
     """Records laid out for writing to a topic of ``n`` partitions:
     ``new_partition`` per key, each new partition in one task, rows in old
     (partition, offset) order, so the records of a key keep their order in
     their new partition."""
-    return (records.withColumn("new_partition", partition_for_key(F.col(key), n))
+    return (records.withColumn("new_partition", partition_for_record(n, key))
             .repartition(n, "new_partition")
             .sortWithinPartitions("new_partition", "partition", "offset"))

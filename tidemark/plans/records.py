@@ -268,13 +268,14 @@ def repartition_topic(spark: SparkSession, folder: str, topic: str = ORDERS_TOPI
                       n: int = 26) -> DataFrame:
     """New partition of each record when the topic is spread over ``n``
     partitions by key: ``pmod(xxhash64(key), n)``, so equal keys share a
-    partition and reruns agree.  For the write,
+    partition and reruns agree.  Records without a key are spread by their old
+    position.  For the write,
     ``tidemark.operators.enrich.spread_by_key`` puts each new partition in one
     task in old (partition, offset) order, so each key keeps its order."""
-    from tidemark.operators.enrich import partition_for_key
+    from tidemark.operators.enrich import partition_for_record
 
     recs = of_topic(_records(spark, folder), topic)
-    return recs.select("partition", "offset", partition_for_key(F.col("key"), n).alias("new_partition"))
+    return recs.select("partition", "offset", partition_for_record(n).alias("new_partition"))
 
 
 # ---------------------------------------------------------------- enrichment and selection

@@ -33,13 +33,16 @@ def staged_changes(changes: DataFrame, keys: Sequence[str], version: Sequence[st
 
 
 def merge_statements(table: str, staging: str, keys: Sequence[str], columns: Sequence[str],
-                     hard_delete: bool = True, version_col: str = "_ts_ms") -> list[str]:
+                     hard_delete: bool = True, version: Sequence[str] = VERSION) -> list[str]:
     """Set statements applying the staging table: delete target rows that a
     newer staged row replaces (or deletes), then insert the staged live rows
-    that are newer than what the target holds."""
+    that are newer than what the target holds.  Of equal ``_ts_ms`` the later
+    position in the topic is newer, as in ``staged_changes``."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     cols = ", ".join(columns)
-    newer = f"s.{version_col} >= t.{version_col}"
+    newer = f"s.{version[-1]} >= t.{version[-1]}"
+    for c in reversed(version[:-1]):
+        newer = f"(s.{c} > t.{c} OR s.{c} = t.{c} AND {newer})"
     stmts = [f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND {newer})"]
     live = "s._op = 'upsert'" if hard_delete else "1 = 1"
     stmts.append(f"INSERT INTO {table} ({cols}) SELECT {', '.join('s.' + c for c in columns)} "
