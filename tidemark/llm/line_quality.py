@@ -6,7 +6,7 @@ Lines above the limit are removed, and documents of which too little is left are
 rejected.
 
 Copies of one page are not many documents: a line counts once for all documents
-that agree in two sampled lines, and a line found mostly in such copies stays.
+that have the same set of lines.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ LINE_LIMIT = 20
 LEAST_LEFT = 0.3
 
 _SCHEMA = """row_key long, doc_id long, host string, n_words long, word_chars long, n_symbols long,
-n_dup_lines long, n_repeat_words long, lines array<struct<hash: long, words: long>>, sample array<long>"""
+n_dup_lines long, n_repeat_words long, lines array<struct<hash: long, words: long>>, content long"""
 
 
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
@@ -51,6 +52,11 @@ def line_hash(line: str) -> int:
     return xxh3_64_intdigest(plain.encode("utf-8", "replace")) - (1 << 63)
 
 
+def content_key(hashes: set[int]) -> int:
+    """Signed 64-bit key of a whole set of line hashes."""
+    return xxh3_64_intdigest(np.array(sorted(hashes), dtype="int64").tobytes()) - (1 << 63)
+
+
 def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     parts = (batch.iloc[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000))
     for batch in parts:  # small ones, so that the lines of few texts are held at once
@@ -62,9 +68,9 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lines = [{"hash": line_hash(line), "words": len(line.encode("utf-8", "replace").split())} for line in full]
             rows.append((row.row_key, row.doc_id, row.host, len(words), len(text) - sum(map(text.count, SPACE)),
                          sum(map(text.count, SYMBOLS)), len(full) - len(set(full)), repeated_words(words),
-                         lines, sorted({x["hash"] for x in lines})[:2]))
+                         lines, content_key({x["hash"] for x in lines})))
         yield pd.DataFrame(rows, columns=["row_key", "doc_id", "host", "n_words", "word_chars", "n_symbols",
-                                          "n_dup_lines", "n_repeat_words", "lines", "sample"])
+                                          "n_dup_lines", "n_repeat_words", "lines", "content"])
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -77,11 +83,9 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def frequent_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Lines (host, hash) of more than ``limit`` different documents of their host."""
-    lines = measured.select("host", "sample", "row_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    return (lines.groupBy("host", "hash", "sample").agg(F.count("*").alias("documents"))
-            .groupBy("host", "hash").agg(F.count("*").alias("different"), F.sum("documents").alias("documents"))
-            .where((F.col("different") > limit) & (2 * F.col("different") >= F.col("documents")))
-            .select("host", "hash"))
+    lines = measured.select("host", "content", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    return (lines.distinct().groupBy("host", "hash").agg(F.count("*").alias("different"))
+            .where(F.col("different") > limit).select("host", "hash"))
 
 
 def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -102,7 +106,7 @@ def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float
                                  F.sort_array(F.collect_list("place")).alias("removed_lines")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    return (measured.drop("lines", "sample").join(found, "row", "left")
+    return (measured.drop("lines", "content").join(found, "row", "left")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= least_left * F.col("n_words")))
             .drop("row"))
