@@ -3,7 +3,8 @@
 Lines such as menus, notices and licences recur on many pages of a host.  Every
 line is normalised and hashed, and its distinct documents are counted per host.
 Lines above the limit are removed, and documents of which too little is left are
-rejected.
+rejected.  The limit is a share of the host's documents, so that ordinary short
+lines, which recur more often the larger a host is, don't pass it.
 
 Copies of one page are not many documents: a line counts once for all documents
 that have the same set of lines.
@@ -26,7 +27,9 @@ from tidemark.session import checkpoint_root
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\v\f\r"
+#: A frequent line is in more different documents of its host than this number and this share.
 LINE_LIMIT = 20
+LINE_SHARE = 0.04
 LEAST_LEFT = 0.3
 
 _SCHEMA = """row_key long, doc_id long, host string, n_words long, word_chars long, n_symbols long,
@@ -81,14 +84,18 @@ def measure_documents(docs: DataFrame) -> DataFrame:
             .mapInPandas(_measure, _SCHEMA))
 
 
-def frequent_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """Lines (host, hash) of more than ``limit`` different documents of their host."""
+def frequent_lines(measured: DataFrame, limit: int = LINE_LIMIT, share: float = LINE_SHARE) -> DataFrame:
+    """Lines (host, hash) of more than ``limit`` different documents of their host, and of
+    more than the share ``share`` of these."""
     lines = measured.select("host", "content", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     return (lines.distinct().groupBy("host", "hash").agg(F.count("*").alias("different"))
-            .where(F.col("different") > limit).select("host", "hash"))
+            .where(F.col("different") > limit).join(hosts, "host")
+            .where(F.col("different") > share * F.col("documents")).select("host", "hash"))
 
 
-def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
+def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT,
+                    share: float = LINE_SHARE) -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows.
@@ -101,7 +108,7 @@ def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float
     measured = measure_documents(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     found = (measured.select("row", "host", F.posexplode("lines").alias("place", "line"))
              .select("row", "host", "place", "line.hash", "line.words")
-             .join(frequent_lines(measured, limit), ["host", "hash"])
+             .join(frequent_lines(measured, limit, share), ["host", "hash"])
              .groupBy("row").agg(F.sum("words").alias("removed_words"),
                                  F.sort_array(F.collect_list("place")).alias("removed_lines")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -112,9 +119,10 @@ def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float
             .drop("row"))
 
 
-def clean_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
+def clean_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT,
+                    share: float = LINE_SHARE) -> DataFrame:
     """The documents kept, with all their columns and without their frequent lines."""
-    verdicts = (judge_documents(docs, limit, least_left)
+    verdicts = (judge_documents(docs, limit, least_left, share)
                 .where(~F.col("kept") | F.col("removed_lines").isNotNull())
                 .select(F.col("row_key").alias("_key"), F.col("kept").alias("_kept"),
                         F.col("removed_lines").alias("_removed")).dropDuplicates(["_key"]))
