@@ -8,7 +8,6 @@ spellings and missing pieces cost little.  A text is scored word by word.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -22,8 +21,11 @@ from tidemark.llm.merging import prefixes_of
 from tidemark.llm.sentencepiece_codec import SPACE, load_codec
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Labelled documents to learn from, about; the classifier needs no more.
+#: Labelled documents to learn from, about, in equal parts of all languages; the classifier
+#: needs no more.
 TRAINING_DOCUMENTS = 4000
+#: A language's part, at least, however many languages there are.
+LEAST_DOCUMENTS = 100
 MAX_WORDS = 300_000
 LONGEST_WORD = 24
 #: Words scored together.
@@ -142,20 +144,31 @@ class LanguageModel(dict):
             yield self.languages[best], 1 / float(np.exp(total - total[best]).sum())
 
 
+def choose_training(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """About ``documents`` rows (lang, text), as many of each language, taken by a hash of the
+    text. Of a language with fewer all are taken, and of any language one text at least."""
+    place = F.xxhash64("text")
+    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("first")).collect()
+    each = max(documents / max(1, len(found)), LEAST_DOCUMENTS)
+    # the hashes are spread over all signed 64-bit numbers
+    last = [(r["lang"], max(r["first"], int(each / r["n"] * (1 << 64)) - (1 << 63)) if each < r["n"] else (1 << 63) - 1)
+            for r in found]
+    bounds = labelled.sparkSession.createDataFrame(last, "lang string, last long")
+    return labelled.join(F.broadcast(bounds), "lang").where(place <= F.col("last")).select("lang", "text")
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary: str,
                        training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``docs`` with lang_pred and score, the probability (0 to 1) of that language.
 
-    Learns from about ``training_documents`` rows of ``labelled`` (lang, text), taken
-    by a hash of the text; rows without language or text are passed over. A text that
+    Learns every language of ``labelled`` (lang, text), from about ``training_documents``
+    rows in all; rows without language or text are passed over. A text that
     is null or has no letter is ``und`` with score 0, as is every text if nothing is
     labelled. Columns lang_pred and score of ``docs`` are replaced.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = training_documents / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    model = docs.sparkSession.sparkContext.broadcast(LanguageModel.fit(labelled, vocabulary))
+    chosen = choose_training(labelled, training_documents)
+    model = docs.sparkSession.sparkContext.broadcast(LanguageModel.fit(chosen, vocabulary))
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
