@@ -181,7 +181,10 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = PERCENT) -> Da
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, the one of the smallest doc_id."""
-    first = (link_documents(docs, size, percent).where("doc_id = component_id")
+    """One document of each group of near copies, the one of the smallest doc_id. Rows
+    without a doc_id can't be told apart by it and are all kept."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    first = (link_documents(named, size, percent).where("doc_id = component_id")
              .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    kept = named.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where(F.col("doc_id").isNull()))
