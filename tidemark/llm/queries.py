@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (context_mixing, hamming_search, language_id, line_quality, packing, repeated_text,
-                          secret_scan, sentencepiece_codec, similar_sets, token_count)
+from tidemark.llm import (context_mixing, fingerprints, hamming_search, language_id, line_quality, middle_filling,
+                          packing, repeated_text, secret_scan, sentencepiece_codec, similar_sets, token_count,
+                          word_runs)
 from tidemark.llm.documents import read_documents
 from tidemark.llm.folds import held_out
 from tidemark.llm.token_count import tokenizer_file
@@ -82,3 +83,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     codes = read_table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
     return hamming_search.nearest_codes(codes.where("id % 100 = 0"), codes)
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and hashes of every document rearranged for learning to fill in its middle."""
+    return middle_filling.fill_in_middle(read_documents(spark, folder), texts=False)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    return (fingerprints.group_documents(read_documents(spark, folder))
+            .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Of every document: the number of its periodic runs, the longest (ties: the first, then
+    the one of smaller period; nulls without a run), and hashes of all runs and of the text
+    without their repeats."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
