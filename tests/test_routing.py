@@ -37,13 +37,13 @@ def test_table_name_rule_replaces_first_match_only(spark):
 
     from tidemark.operators.naming import table_name
 
-    df = spark.createDataFrame([("a.b.c.d.e.f",), ("test",), ("streamkap.customer",), ("x-y.z",)],
+    df = spark.createDataFrame([("a.b.c.d.e.f",), ("test",), ("shopdb.customer",), ("x-y.z",)],
                                "topic string")
     got = {r.topic: r.t for r in df.select("topic", table_name(F.col("topic")).alias("t")).collect()}
-    assert got == {"a.b.c.d.e.f": "e.f", "test": "test", "streamkap.customer": "customer",
+    assert got == {"a.b.c.d.e.f": "e.f", "test": "test", "shopdb.customer": "customer",
                    "x-y.z": "z"}
     custom = df.select(table_name(F.col("topic"), "REGEX_MATCHER>([a-z])\\.:$1_").alias("t"))
-    assert [r.t for r in custom.collect()] == ["a_b.c.d.e.f", "test", "streamkap_customer", "x-y_z"]
+    assert [r.t for r in custom.collect()] == ["a_b.c.d.e.f", "test", "shopdb_customer", "x-y_z"]
 
 
 def test_strict_unrouted_report_raises(spark):

@@ -83,3 +83,20 @@ def rank_in_group(df: DataFrame, groups: Sequence[str], position: str, out: str,
     return (blocked.join(starts, on=bkeys, how="inner")
             .withColumn(out, F.col("_start") + F.row_number().over(inner) - 1)
             .drop("_blk", "_start"))
+
+
+def running_total(df: DataFrame, groups: Sequence[str], position: str, value: str, out: str, whole: str,
+                  block_size: int = 1 << 16) -> DataFrame:
+    """Add ``out`` = sum of ``value`` up to each row of its group by ``position`` (unique within
+    a group), the row included, and ``whole`` = the group's sum."""
+    groups = list(groups)
+    blocked = df.withColumn("_blk", _block(position, block_size))
+    bkeys = groups + ["_blk"]
+    sums = blocked.groupBy(*bkeys).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*bkeys, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"),
+                          F.sum("_sum").over(Window.partitionBy(*groups)).alias(whole))
+    inner = Window.partitionBy(*bkeys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    return (blocked.join(carried, on=bkeys, how="inner")
+            .withColumn(out, F.col("_carry") + F.sum(value).over(inner))
+            .drop("_blk", "_carry"))

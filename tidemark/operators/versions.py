@@ -107,12 +107,15 @@ def max_version(df: DataFrame, key: str = "account_id", ts: str = "_ts_ms",
                  F.count(F.lit(1)).alias("distinct_versions")))
 
 
-def newest_ts_per_key(df: DataFrame, key: str = "account_id", ts: str = "_ts_ms") -> DataFrame:
+def newest_ts_per_key(df: DataFrame, key: str | Sequence[str] = "account_id",
+                      ts: str = "_ts_ms") -> DataFrame:
     """``SELECT key, max(ts) FROM df WHERE key IS NOT NULL GROUP BY key``."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(ts).alias(ts))
+    keys = _as_list(key)
+    return df.dropna(subset=keys).groupBy(*keys).agg(F.max(ts).alias(ts))
 
 
-def purge_superseded(df: DataFrame, key: str = "account_id", ts: str = "_ts_ms") -> DataFrame:
+def purge_superseded(df: DataFrame, key: str | Sequence[str] = "account_id",
+                     ts: str = "_ts_ms") -> DataFrame:
     """Rows whose ``ts`` equals the largest ``ts`` of their key.
 
     Every row tied at the maximum stays (deletes, NULL flags and copies
@@ -121,7 +124,7 @@ def purge_superseded(df: DataFrame, key: str = "account_id", ts: str = "_ts_ms")
     its distinct timestamps instead of sending it to one task; AQE turns it
     into a broadcast join when the per-key maxima turn out small.
     """
-    return (df.join(newest_ts_per_key(df, key, ts), on=[key, ts], how="left_semi")
+    return (df.join(newest_ts_per_key(df, key, ts), on=[*_as_list(key), ts], how="left_semi")
             .select(*df.columns))
 
 

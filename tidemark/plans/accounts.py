@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import merge, versions
 from tidemark.session import work_dir
 from tidemark.sinks.appendable import append_evolving, read_appended, table_schema
+from tidemark.sinks.lease import run_alone
 from tidemark.sinks.state import read_state, write_upsert
 from tidemark.sinks.versioned import read_latest, write_version
 from tidemark.sources.signals import requested_collections
@@ -114,17 +115,29 @@ FROM account_changes GROUP BY account_id
 """
 
 
-def purge_superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled purge (every 4380 minutes by default; the scheduler runs it
-    without overlap and retries up to three times): keep the rows carrying the
-    newest source timestamp of their key, and write the purged table as a new
-    version so the rewrite is atomic."""
-    changes = read_table(spark, folder, "account_changes")
-    root = work_dir(spark, "accounts_history")
-    write_version(versions.purge_superseded(changes, KEY), root)
+def purge_table(spark: SparkSession, root: str, history: DataFrame | None = None, key: str = KEY,
+                retries: int = 3) -> DataFrame:
+    """Keep only the rows at the newest timestamp of their key in the history table at
+    ``root``, which starts as ``history`` when it is missing.
+
+    The purged table replaces the old one at once. A run that meets another one is refused
+    (``TableBusy``), and a failed one is repeated up to ``retries`` times.
+    """
+    def purge() -> int:
+        stored = read_latest(spark, root)
+        return write_version(versions.purge_superseded(history if stored is None else stored, key), root)
+
+    run_alone(spark, root, purge, retries)
     return read_latest(spark, root)
 
 
+def purge_superseded_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Scheduled purge of the accounts' history (every 4380 minutes by default): keep the rows
+    carrying the newest source timestamp of their key."""
+    return purge_table(spark, root or work_dir(spark, "accounts_history"),
+                       read_table(spark, folder, "account_changes"))
+
+
 PURGE_SUPERSEDED_VERSIONS_SQL = """
 SELECT c.* FROM account_changes c
 WHERE EXISTS (SELECT 1 FROM (SELECT account_id, max(_ts_ms) AS m FROM account_changes GROUP BY account_id) g

@@ -58,3 +58,28 @@ def write_topic(records: DataFrame, target: str, bootstrap_servers: str | None =
     schema = records.schema
     return (spark.read.schema(schema).option("timestampFormat", TIMESTAMPS).json(target)
             .select(*[c for c in records.columns]))
+
+
+def send_messages(messages: DataFrame, target: str, bootstrap_servers: str | None = None, fmt: str = "json") -> DataFrame:
+    """Send ``topic``, ``key`` (bytes), ``value_text`` and ``headers`` to the broker and return
+    the rows sent.
+
+    Without a broker or its connector they go to Parquet files below ``target``, a folder for
+    each topic; these keep the bytes of keys and headers. In ``avro`` a value is an Avro string.
+    """
+    spark = messages.sparkSession
+    if fmt not in ("json", "avro"):
+        raise ValueError("topic format must be 'json' or 'avro'")
+    if fmt == "avro" and not avro_available(spark):
+        raise ValueError("Avro messages need the spark-avro package")
+    if bootstrap_servers and kafka_available(spark):
+        value = F.col("value_text")
+        if fmt == "avro":
+            from pyspark.sql.avro.functions import to_avro
+
+            value = to_avro(value)
+        (messages.select("topic", "key", value.alias("value"), "headers").write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).option("includeHeaders", "true").save())
+        return messages
+    messages.hint("rebalance", "topic").write.partitionBy("topic").parquet(target)
+    return spark.read.schema(messages.schema).parquet(target).select(*messages.columns)

@@ -87,3 +87,9 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
         return None if schema is None else spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(root, done[-1]))
+
+
+def remove_own_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete a version that the calling run itself wrote and has replaced since."""
+    fs, jvm = _fs(spark, root)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(root, version)), True)

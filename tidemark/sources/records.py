@@ -75,6 +75,13 @@ def is_integral(v: Column) -> Column:
     return (json_kind(v) == F.lit("number")) & F.regexp_like(F.to_json(v), F.lit(r"^-?[0-9]+$"))
 
 
+def source_time(obj: Column) -> Column:
+    """``__ts_ms`` of a JSON change record, the source commit time; NULL unless it is an
+    integer."""
+    ts = F.try_variant_get(obj, "$.__ts_ms", "variant")
+    return F.when(F.coalesce(is_integral(ts), F.lit(False)), F.try_variant_get(ts, "$", "bigint"))
+
+
 TOPIC_FORMATS = ("string", "json", "avro")
 
 
