@@ -46,18 +46,20 @@ def running_max(df: DataFrame, groups: Sequence[str], major: str | None, positio
 
 
 def previous_value(df: DataFrame, groups: Sequence[str], position: str, value: str,
-                   out: str, has_prev: str, block_size: int = 1 << 16) -> DataFrame:
+                   out: str, has_prev: str, block_size: int = 1 << 16,
+                   then_by: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the group in ``position``
     order, and ``has_prev`` = whether such a row exists (so a NULL previous
-    value can be told from no previous row)."""
-    groups = list(groups)
+    value can be told from no previous row).  Rows of one position are ordered
+    by the columns ``then_by``."""
+    groups, order_by = list(groups), [position, *then_by]
     blocked = df.withColumn("_blk", _block(position, block_size))
     bkeys = groups + ["_blk"]
     summary = blocked.groupBy(*bkeys).agg(F.max_by(F.struct(F.col(value).alias("v")),
-                                                   F.col(position)).alias("_last"))
+                                                   F.struct(*order_by)).alias("_last"))
     order = Window.partitionBy(*groups).orderBy("_blk")
     carried = summary.select(*bkeys, F.lag("_last").over(order).alias("_carry"))
-    inner = Window.partitionBy(*bkeys).orderBy(position)
+    inner = Window.partitionBy(*bkeys).orderBy(*order_by)
     first_in_block = F.row_number().over(inner) == 1
     return (blocked.join(carried, on=bkeys, how="inner")
             .withColumn(has_prev, F.when(first_in_block, F.col("_carry").isNotNull())

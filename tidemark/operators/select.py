@@ -95,6 +95,18 @@ def select_tables(records: DataFrame, schemas: str | None, tables: str | None,
     return out
 
 
+def select_databases(records: DataFrame, databases: str, topic: str = "topic") -> DataFrame:
+    """Records whose topic ``prefix.database.table`` names a listed database (comma list,
+    items trimmed, compared exactly), with the columns ``database`` and ``table_name`` in
+    front.  Shorter topics belong to no database."""
+    names = split_list(databases)
+    parts = F.split(F.col(topic), r"\.")
+    # implied by the exact test, and pushed down to the scan
+    near = reduce(lambda a, b: a | b, [F.col(topic).contains(f".{n}.") for n in names], F.lit(False))
+    return (records.where(near).where((F.size(parts) >= 3) & F.element_at(parts, -2).isin(*names))
+            .select(F.element_at(parts, -2).alias("database"), F.element_at(parts, -1).alias("table_name"), "*"))
+
+
 def select_topics(records: DataFrame, topics: str, prefix: str = "",
                   topic: str = "topic") -> DataFrame:
     """Keep records whose topic starts with ``prefix`` and is listed exactly."""

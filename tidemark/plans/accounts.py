@@ -77,6 +77,23 @@ def keep_current_state(spark: SparkSession, folder: str, root: str,
                                         skip_incomplete=False)
 
 
+def catch_up_current_state(spark: SparkSession, folder: str, root: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = 1,
+                           buckets: int = STATE_BUCKETS) -> DataFrame:
+    """One scheduled run of ``keep_current_state``: apply the landing rows that arrived since
+    the last run, stop, and return the current-state table.  Schedule it at least every 15
+    minutes to keep that lag target, or let ``keep_current_state`` run on."""
+    from tidemark.streaming.bucketed import bucketed_upsert_stream
+    from tidemark.streaming.sources import table_stream
+
+    base = root or work_dir(spark, "accounts_kept")
+    changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
+    state = bucketed_upsert_stream(changes, spark.createDataFrame([], changes.schema), base,
+                                   checkpoint or base + "_checkpoint", [KEY], buckets,
+                                   hard_delete=False, skip_incomplete=False)
+    return state.filter(versions.is_live())
+
+
 def current_state_of(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table kept by ``keep_current_state``: the live rows
     of its state."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.encode import to_utc
-from tidemark.operators.periods import as_of_join, validity_periods
+from tidemark.operators.periods import as_of_join, daily_totals, field_changes, validity_periods
 from tidemark.operators.versions import newest_per_key
 from tidemark.plans.accounts import KEY
 from tidemark.session import checkpoint_root, work_dir
@@ -121,3 +121,54 @@ SELECT c.* REPLACE (CASE WHEN e.account_id IS NULL THEN email END AS email,
                     CASE WHEN e.account_id IS NULL THEN notes END AS notes)
 FROM account_changes c LEFT JOIN erased e ON e.account_id = c.account_id
 """
+
+
+def account_audit_trail(spark: SparkSession, folder: str,
+                        audited: str = "email, full_name, status, tier, balance, notes") -> DataFrame:
+    """Every change to a field of an account with its old and new value, written as an audit
+    table."""
+    columns = [c.strip() for c in audited.split(",") if c.strip()]
+    root = work_dir(spark, "account_audit")
+    write_version(field_changes(read_table(spark, folder, "account_changes"), KEY, columns), root)
+    return read_latest(spark, root)
+
+
+ACCOUNT_AUDIT_TRAIL_SQL = """
+WITH records AS (SELECT * FROM account_changes WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _partition, _offset ORDER BY _ts_ms) = 1),
+fields AS (SELECT account_id, _ts_ms, _offset, _partition, coalesce(__deleted = 'false', false) AS live,
+    unnest([{'n': 'email', 'v': email}, {'n': 'full_name', 'v': full_name}, {'n': 'status', 'v': status}, {'n': 'tier', 'v': tier},
+            {'n': 'balance', 'v': balance::VARCHAR}, {'n': 'notes', 'v': notes}]) AS f FROM records),
+followed AS (SELECT *, f.n AS column_name, CASE WHEN live THEN f.v END AS new_value, lag(CASE WHEN live THEN f.v END) OVER w AS old_value,
+    lag(live) OVER w AS was_live FROM fields WINDOW w AS (PARTITION BY account_id, f.n ORDER BY _ts_ms, _offset, _partition))
+SELECT account_id, _ts_ms, _offset, _partition, column_name, old_value, new_value,
+  CASE WHEN NOT live THEN 'delete' WHEN was_live THEN 'update' ELSE 'insert' END AS action
+FROM followed WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+def daily_account_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and their balances per tier at the end of every past day, written as a report
+    table."""
+    totals = daily_totals(read_table(spark, folder, "account_changes"), KEY, "tier", "balance",
+                          first=read_table(spark, folder, "account_snapshot"))
+    root = work_dir(spark, "account_totals")
+    write_version(totals.select("day", "tier", "accounts", F.col("total").cast("decimal(28,2)").alias("balance_total")), root)
+    return read_latest(spark, root)
+
+
+DAILY_ACCOUNT_TOTALS_SQL = """
+WITH changes AS (SELECT *, (make_timestamptz(_ts_ms * 1000) AT TIME ZONE 'UTC')::DATE AS day FROM account_changes WHERE account_id IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM changes),
+accounts AS (SELECT account_id FROM changes UNION SELECT account_id FROM account_snapshot),
+newest AS (SELECT * FROM changes QUALIFY row_number() OVER (
+  PARTITION BY account_id, day ORDER BY _ts_ms DESC, _offset DESC, _partition DESC) = 1),
+states AS (SELECT d.day, a.account_id, c.day AS changed, c.__deleted, c.tier, c.balance
+  FROM days d CROSS JOIN accounts a LEFT JOIN newest c ON c.account_id = a.account_id AND c.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, a.account_id ORDER BY c.day DESC NULLS LAST) = 1),
+living AS (SELECT day, CASE WHEN changed IS NULL THEN s.tier ELSE x.tier END AS tier,
+    coalesce(CASE WHEN changed IS NULL THEN s.balance ELSE x.balance END, 0) AS balance
+  FROM states x LEFT JOIN account_snapshot s ON s.account_id = x.account_id
+  WHERE CASE WHEN changed IS NULL THEN s.account_id IS NOT NULL ELSE __deleted = 'false' END)
+SELECT day, tier, count(*) AS accounts, sum(balance)::DECIMAL(28,2) AS balance_total FROM living GROUP BY day, tier
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import lenient_int64
 from tidemark.functions.text import snippet
-from tidemark.operators import quality
+from tidemark.operators import quality, select as selection
 from tidemark.operators.ordered import previous_value, running_max
 from tidemark.operators.versions import newest_per_key
 from tidemark.sources.records import (
@@ -323,6 +323,12 @@ def select_source_tables(spark: SparkSession, folder: str, schemas: str = "shop"
     return select_tables(_records(spark, folder), schemas, tables).select(*RECORD_COLUMNS)
 
 
+def select_databases(spark: SparkSession, folder: str, databases: str = "shop, Test") -> DataFrame:
+    """Records of all tables of the listed source databases, with ``database`` and
+    ``table_name`` from the topic."""
+    return selection.select_databases(_records(spark, folder), databases)
+
+
 def select_topics(spark: SparkSession, folder: str, prefix: str = "legacy_feed_",
                   topics: str = "legacy_feed_topic1,legacy_feed_topic2,legacy_feed_topic3"
                   ) -> DataFrame:
@@ -497,6 +503,11 @@ WHERE len(string_split(topic, '.')) >= 3
   AND string_split(topic, '.')[-2] || '.' || string_split(topic, '.')[-1] IN ('shop.orders', 'shop.customers')
 """
 
+SELECT_DATABASES_SQL = """
+SELECT split_part(topic, '.', -2) AS database, split_part(topic, '.', -1) AS table_name, *
+FROM change_records WHERE len(string_split(topic, '.')) >= 3 AND split_part(topic, '.', -2) IN ('shop', 'Test')
+"""
+
 SELECT_TOPICS_SQL = """
 SELECT * FROM change_records
 WHERE starts_with(topic, 'legacy_feed_')

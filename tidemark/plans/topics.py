@@ -13,7 +13,7 @@ from tidemark.operators.ordered import running_total
 from tidemark.session import work_dir
 from tidemark.sinks.topics import send_messages
 from tidemark.sinks.versioned import write_version
-from tidemark.sources.records import distinct_records, json_kind, json_object, source_time, utf8_text
+from tidemark.sources.records import distinct_records, json_kind, json_object, source_time, strict_text, utf8_text
 from tidemark.sources.tables import read_table
 
 
@@ -36,8 +36,7 @@ TOPICS = {
 
 def plain_message(encoding: Encoding, with_schema: bool = False) -> Column:
     """A record's value as a JSON message; NULL where it can't be decoded."""
-    # text that isn't UTF-8 can't be a message
-    text = F.try_validate_utf8(F.col("value").cast("string"))
+    text = strict_text("value")
     obj = json_object(text)
     if encoding.kind == "text":
         # the text as the only element of an array, without the brackets

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import render
 from tidemark.operators.ordered import rank_in_group
 from tidemark.operators.select import RECORD_PARTS
+from tidemark.sinks.topics import TIMESTAMPS
 from tidemark.sources.records import utf8_text
 
 FILE_FORMATS = ("json_array", "json_lines", "parquet")
@@ -33,10 +34,13 @@ def file_groups(records: DataFrame, rows_per_file: int = 1000, prefix: str = "",
     return grouped.join(starts.withColumn("file_name", name), ["topic", "partition", "_group"])
 
 
-def _element(records: DataFrame, parts: list[str]):
+def _element(records: DataFrame, parts: list[str], binary: str):
     """JSON text of one record for a file: the value payload itself when only
     the value is written (JSON payloads stay JSON, other text becomes a JSON
-    string, tombstones null), else an object of the chosen parts."""
+    string, tombstones null), else an object of the chosen parts.  With
+    ``base64`` it is always an object that keeps all bytes and microseconds."""
+    if binary == "base64":
+        return F.to_json(F.struct(*parts), {"timestampFormat": TIMESTAMPS, "ignoreNullFields": "false"})
     if parts == ["value"]:
         text = utf8_text("value")
         as_string = F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
@@ -50,13 +54,16 @@ def _element(records: DataFrame, parts: list[str]):
 
 def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
                        fmt: str = "json_array", compression: str = "gzip",
-                       parts: list[str] | None = None, prefix: str = "") -> DataFrame:
+                       parts: list[str] | None = None, prefix: str = "",
+                       binary: str = "text") -> DataFrame:
     """Write records to files grouped by topic, partition and start offset;
     return one row per file (topic, partition, start_offset, records,
     file_name), read from the manifest written next to the files.  Each file lives in its own ``file_name=`` folder; every
     group is written by one task, so a folder holds one file.  JSON Array
     files hold the group as one JSON array in offset order (groups are
-    bounded by ``rows_per_file``, so the array is bounded too)."""
+    bounded by ``rows_per_file``, so the array is bounded too).  ``binary`` says
+    how JSON Array files hold keys and values: as ``text``, or in ``base64``
+    where every byte must be kept."""
     if fmt not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {FILE_FORMATS}")
     if compression not in COMPRESSIONS:
@@ -70,7 +77,7 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
     grouped = file_groups(records, rows_per_file, prefix).persist()
     codec = "none" if compression == "none" else compression
     if fmt == "json_array":
-        body = grouped.withColumn("_e", _element(grouped, parts))
+        body = grouped.withColumn("_e", _element(grouped, parts, binary))
         files = (body.groupBy("file_name")
                  .agg(F.sort_array(F.collect_list(F.struct("offset", "_e"))).alias("_items"))
                  .select("file_name", F.concat(F.lit("["), F.array_join(

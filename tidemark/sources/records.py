@@ -33,6 +33,12 @@ def utf8_text(col: str | Column) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def strict_text(col: str | Column) -> Column:
+    """Bytes decoded as UTF-8; NULL if they aren't."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_validate_utf8(c.cast("string"))
+
+
 def json_object(text: str | Column) -> Column:
     """The text parsed as a variant when it is one JSON object, else NULL.
 
