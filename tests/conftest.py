@@ -28,6 +28,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch):
+    """Streams take one file a micro-batch, so that small tables in several files make several."""
+    monkeypatch.setattr("tidemark.streaming.sources.BATCH_OPTIONS", {"maxFilesPerTrigger": "1"})
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

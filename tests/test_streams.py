@@ -338,3 +338,30 @@ def test_readers_see_a_stopped_upsert_not_at_all(spark, monkeypatch):
     assert state() == [(i, "old") for i in range(20)]
     B.apply_bucketed(batch, root, target.schema, "id", 4)
     assert state() == [(i, "new" if i < 10 else "old") for i in range(20) if i != 3]
+
+
+def test_heartbeat_reports_read_few_files(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from tidemark.streaming import heartbeat
+
+    monkeypatch.setattr(heartbeat, "MERGE_EVERY", 4)
+    start, root = dt.datetime(2026, 1, 1), str(tmp_path)
+    hours = [0, 1, 9, 3, 20, 21, 5, 13, 22, 30]
+    for batch_id, hour in enumerate(hours):
+        batch = spark.createDataFrame([("t", start + dt.timedelta(hours=hour))], "topic string, timestamp timestamp")
+        heartbeat.watch_batch(batch, batch_id, root, 7200)
+    gaps = heartbeat.silences(spark, root, 7200)
+    assert sorted(r["gap_s"] // 3600 for r in gaps.collect()) == [4, 4, 7, 8] and len(gaps.inputFiles()) == 2
+
+
+def test_new_records_are_the_same_for_few_and_many_ranges(spark, monkeypatch):
+    from tidemark.streaming import append
+
+    history = spark.createDataFrame([(p, o) for p in range(5) for o in range(p, 20, 2)], "p int, o long")
+    batch = spark.createDataFrame([(p, o) for p in range(6) for o in range(3, 9)] * 2, "p int, o long")
+    want = {(p, o) for p in range(6) for o in range(3, 9)} - {tuple(r) for r in history.collect()}
+    for bound in (200, 2):
+        monkeypatch.setattr(append, "LITERAL_RANGES", bound)
+        found = append.new_records(batch, history, ["p", "o"], "p", "o").collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want

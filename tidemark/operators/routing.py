@@ -71,9 +71,14 @@ def unrouted(records: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def unrouted_report(records: DataFrame, routes: DataFrame, strict: bool = False) -> DataFrame:
-    """Per topic with unrouted records: count and first/last timestamp.  In
+    """``rejects_report`` of the records whose topic no route offers."""
+    return rejects_report(unrouted(records, routes), strict)
+
+
+def rejects_report(rejects: DataFrame, strict: bool = False) -> DataFrame:
+    """Per topic of rejected records: count and first/last timestamp.  In
     strict mode a non-empty report raises, so nothing is dropped silently."""
-    report = (unrouted(records, routes).groupBy("topic")
+    report = (rejects.groupBy("topic")
               .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_ts"),
                    F.max("timestamp").alias("last_ts")))
     if strict and not report.isEmpty():

@@ -33,9 +33,6 @@ STATE_COLUMNS = ["account_id", "email", "full_name", "status", "tier", "balance"
                  "_ts_ms", "_offset", "_partition", "__deleted"]
 SOURCE_TABLE = "billing.accounts"
 ACCOUNT_VALUES = ["email", "full_name", "status", "tier", "balance"]
-# key buckets of the accounts' streamed state tables: about a gigabyte each
-# is the aim, so a table of many terabytes wants thousands
-STATE_BUCKETS = 16
 
 _NEWEST = "row_number() OVER (PARTITION BY account_id ORDER BY _ts_ms DESC, _offset DESC, _partition DESC)"
 
@@ -57,7 +54,7 @@ def current_state_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_current_state(spark: SparkSession, folder: str, root: str,
                        checkpoint: str | None = None, lag: str = "15 minutes",
-                       buckets: int = STATE_BUCKETS):
+                       buckets: int | None = None):
     """Keep the accounts' current state within ``lag`` of the landing table.
 
     A stream over the landing table applies the rows that arrived since the
@@ -67,27 +64,29 @@ def keep_current_state(spark: SparkSession, folder: str, root: str,
     buckets of which a micro-batch rewrites only those it touches, and
     ``current_state_of`` reads its live rows.  Returns the running query.
     """
-    from tidemark.streaming.bucketed import start_bucketed_upsert_stream
+    from tidemark.streaming.bucketed import planned_buckets, start_bucketed_upsert_stream
     from tidemark.streaming.sources import table_stream
 
     changes = table_stream(spark, folder, "account_changes")
     empty = spark.createDataFrame([], changes.schema)
+    buckets = buckets or planned_buckets(spark, root, f"{folder}/account_changes.parquet")
     return start_bucketed_upsert_stream(changes, empty, root, checkpoint or root + "_checkpoint",
                                         [KEY], buckets, lag, hard_delete=False,
                                         skip_incomplete=False)
 
 
 def catch_up_current_state(spark: SparkSession, folder: str, root: str | None = None,
-                           checkpoint: str | None = None, max_files_per_trigger: int | None = 1,
-                           buckets: int = STATE_BUCKETS) -> DataFrame:
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                           buckets: int | None = None) -> DataFrame:
     """One scheduled run of ``keep_current_state``: apply the landing rows that arrived since
     the last run, stop, and return the current-state table.  Schedule it at least every 15
     minutes to keep that lag target, or let ``keep_current_state`` run on."""
-    from tidemark.streaming.bucketed import bucketed_upsert_stream
+    from tidemark.streaming.bucketed import bucketed_upsert_stream, planned_buckets
     from tidemark.streaming.sources import table_stream
 
     base = root or work_dir(spark, "accounts_kept")
     changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
+    buckets = buckets or planned_buckets(spark, base, f"{folder}/account_changes.parquet")
     state = bucketed_upsert_stream(changes, spark.createDataFrame([], changes.schema), base,
                                    checkpoint or base + "_checkpoint", [KEY], buckets,
                                    hard_delete=False, skip_incomplete=False)
@@ -275,18 +274,21 @@ FROM account_changes
 
 def bootstrap_current_state(spark: SparkSession, folder: str, root: str | None = None,
                             checkpoint: str | None = None,
-                            max_files_per_trigger: int | None = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """First current-state table: the snapshot first, then the change stream
     on top of it (any change beats the snapshot row); the table is written
     when the available changes are applied, and a rerun resumes the stream."""
-    from tidemark.streaming.bootstrap import bootstrap_stream
+    from tidemark.streaming.bootstrap import STATE, bootstrap_stream
+    from tidemark.streaming.bucketed import planned_buckets
     from tidemark.streaming.sources import table_stream
 
     base = root or work_dir(spark, "accounts_bootstrap")
     changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
     return bootstrap_stream(read_table(spark, folder, "account_snapshot"), changes, base,
                             checkpoint or base + "_checkpoint", [KEY], ACCOUNT_VALUES,
-                            buckets=STATE_BUCKETS)
+                            buckets=planned_buckets(
+                                spark, f"{base}/{STATE}", f"{folder}/account_changes.parquet",
+                                f"{folder}/account_snapshot.parquet"))
 
 
 _BOOTSTRAP = """
@@ -309,7 +311,7 @@ BOOTSTRAP_CURRENT_STATE_SQL = _BOOTSTRAP.format(snapshot_filter="true")
 
 def incremental_snapshot_merge(spark: SparkSession, folder: str, root: str | None = None,
                                checkpoint: str | None = None,
-                               max_files_per_trigger: int | None = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """When the signal table requests an incremental snapshot of the accounts,
     merge the re-read snapshot with the live change stream (changes win);
     without a request the current state comes from the changes alone.  The
@@ -319,7 +321,8 @@ def incremental_snapshot_merge(spark: SparkSession, folder: str, root: str | Non
     signal table, decided before the snapshot is touched, so an unrequested
     snapshot is never read.
     """
-    from tidemark.streaming.bootstrap import bootstrap_stream
+    from tidemark.streaming.bootstrap import STATE, bootstrap_stream
+    from tidemark.streaming.bucketed import planned_buckets
     from tidemark.streaming.sources import table_stream
 
     signals = read_table(spark, folder, "snapshot_signals")
@@ -328,7 +331,9 @@ def incremental_snapshot_merge(spark: SparkSession, folder: str, root: str | Non
     base = root or work_dir(spark, "accounts_incremental_snapshot")
     changes = table_stream(spark, folder, "account_changes", max_files_per_trigger)
     return bootstrap_stream(snapshot, changes, base, checkpoint or base + "_checkpoint",
-                            [KEY], ACCOUNT_VALUES, buckets=STATE_BUCKETS)
+                            [KEY], ACCOUNT_VALUES, buckets=planned_buckets(
+                                spark, f"{base}/{STATE}", f"{folder}/account_changes.parquet",
+                                f"{folder}/account_snapshot.parquet"))
 
 
 INCREMENTAL_SNAPSHOT_MERGE_SQL = _BOOTSTRAP.format(snapshot_filter="""EXISTS (

@@ -30,10 +30,9 @@ def parse_condition(condition: str) -> list[tuple[str, str]]:
     return pairs
 
 
-def json_text(obj: Column, name: str) -> Column:
-    """A field of a JSON object as text that is equal for equal values (1 and 1.0 are one
-    number); NULL when null or absent."""
-    value = F.try_variant_get(obj, f'$["{name}"]', "variant")
+def json_text(value: Column) -> Column:
+    """A JSON value as text that is equal for equal values (1 and 1.0 are one number); NULL for
+    null."""
     text = F.to_json(value)
     number = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     kind = json_kind(value)
@@ -54,14 +53,14 @@ def delete_in_order(records: DataFrame, conditions: dict[str, str]) -> DataFrame
     is_delete = F.col("value").isNull() | F.coalesce(F.try_variant_get(value, "$.__deleted", "string") == "true", F.lit(False))
 
     def matched(side: int, obj: Column) -> Column:
-        columns = F.lit(None).cast("array<string>")
+        fields = F.lit(None).cast("array<variant>")
         for topic, condition in conditions.items():
-            fields = [json_text(obj, pair[side]) for pair in parse_condition(condition)]
-            columns = F.when(F.col("topic") == topic, F.array(*fields)).otherwise(columns)
-        return F.when(~F.exists(columns, lambda c: c.isNull()), columns)
+            named = [F.try_variant_get(obj, f'$["{pair[side]}"]', "variant") for pair in parse_condition(condition)]
+            fields = F.when(F.col("topic") == topic, F.array(*named)).otherwise(fields)
+        return F.transform(fields, json_text)
 
     deletes = (wanted.where(is_delete).select("topic", matched(1, key).alias("_match"), "_at")
-               .where("_match IS NOT NULL").groupBy("topic", "_match").agg(F.max("_at").alias("_deleted_at")))
+               .where("NOT exists(_match, m -> m IS NULL)").groupBy("topic", "_match").agg(F.max("_at").alias("_deleted_at")))
     rows = wanted.where(~is_delete & value.isNotNull()).withColumn("_match", matched(0, value)).drop("_value", "_key")
     gone = F.coalesce(F.col("_at") < F.col("_deleted_at"), F.lit(False))
     return rows.join(deletes, ["topic", "_match"], "left").where(~gone).select(*records.columns)

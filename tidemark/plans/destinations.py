@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,20 @@ def load_with_sink_defaults(spark: SparkSession, folder: str) -> DataFrame:
     # every destination takes the same batch: redeliveries are dropped once
     read_table(spark, folder, "account_changes").dropDuplicates(["_partition", "_offset"]).write.parquet(f"{root}/batch")
     changes, target = spark.read.parquet(f"{root}/batch"), read_table(spark, folder, "account_state")
-    reports = []
-    for name, modes in MODES.items():
-        for mode in modes:
-            to = destination(name, write_mode=mode)
-            table = load(target, changes, f"{root}/{name}_{mode}", to, [KEY])
-            reports.append(table.agg(
-                F.lit(name).alias("sink"), F.lit(mode).alias("write_mode"),
-                F.lit(mode == DESTINATIONS[name].write_mode).alias("is_default"),
-                F.lit(to.hard_delete).cast("boolean").alias("hard_delete"), F.count("*").alias("rows"),
-                F.count_if(F.col("__deleted") == "true").alias("deleted_rows"),
-                F.sum("balance").cast("decimal(28,2)").alias("balance_total")))
-    return reduce(DataFrame.unionByName, reports)
+
+    def report(load_in: tuple[str, str]) -> DataFrame:
+        name, mode = load_in
+        to = destination(name, write_mode=mode)
+        return load(target, changes, f"{root}/{name}_{mode}", to, [KEY]).agg(
+            F.lit(name).alias("sink"), F.lit(mode).alias("write_mode"),
+            F.lit(mode == DESTINATIONS[name].write_mode).alias("is_default"),
+            F.lit(to.hard_delete).cast("boolean").alias("hard_delete"), F.count("*").alias("rows"),
+            F.count_if(F.col("__deleted") == "true").alias("deleted_rows"),
+            F.sum("balance").cast("decimal(28,2)").alias("balance_total"))
+
+    loads = [(name, mode) for name, modes in MODES.items() for mode in modes]
+    with ThreadPoolExecutor(len(loads)) as pool:  # the destinations don't wait for each other
+        return reduce(DataFrame.unionByName, pool.map(report, loads))
 
 
 LOAD_WITH_SINK_DEFAULTS_SQL = """

@@ -90,11 +90,12 @@ def error_snippets(spark: SparkSession, folder: str, text_topics: tuple[str, ...
                    ) -> DataFrame:
     """Snippets of payloads that are not JSON objects, for the quarantine
     table; topics that carry plain text by design are left out."""
-    recs = distinct_records(_records(spark, folder).filter(~F.col("topic").isin(*text_topics)))
-    return (recs.filter(F.col("value").isNotNull())
-            .withColumn("_text", utf8_text("value"))
-            .filter(json_object(F.col("_text")).isNull())
-            .select("topic", "partition", "offset", snippet(F.col("_text")).alias("snippet")))
+    recs = _records(spark, folder).filter(~F.col("topic").isin(*text_topics) & F.col("value").isNotNull())
+    # only the few bad records are shuffled to drop their copies
+    return distinct_records(
+        recs.withColumn("_text", utf8_text("value"))
+        .filter(json_object(F.col("_text")).isNull())
+        .select("topic", "partition", "offset", snippet(F.col("_text")).alias("snippet")))
 
 
 _READING = r"^reading=([^;]*);unit=([^;]*)$"
@@ -191,7 +192,8 @@ def multi_topic_current_state(spark: SparkSession, folder: str,
     key bytes: newest by (``__ts_ms``, offset, partition), kept when live.
     Written as one current-state table per topic (a ``topic=`` folder each,
     all in one new version)."""
-    recs = distinct_records(_records(spark, folder).filter(F.col("topic").startswith(prefix)))
+    # copies of a record tie in every respect, so that the ranking drops them
+    recs = _records(spark, folder).filter(F.col("topic").startswith(prefix))
     obj = json_object(utf8_text("value"))
     usable = (recs.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
               .withColumn("_obj", obj)
@@ -259,7 +261,10 @@ def redelivery_check(spark: SparkSession, folder: str) -> DataFrame:
 def idle_topics(spark: SparkSession, folder: str, max_gap_s: int = 3600,
                 end_ts=None) -> DataFrame:
     """Low-traffic topics: last record time and longest silence per topic."""
-    return quality.silence_report(distinct_records(_records(spark, folder)), max_gap_s, end_ts)
+    recs = _records(spark, folder).select("topic", "partition", "offset", "timestamp")
+    if end_ts is None:
+        end_ts = recs.agg(F.max("timestamp")).first()[0]
+    return quality.silence_report(distinct_records(recs), max_gap_s, end_ts)
 
 
 # ---------------------------------------------------------------- repartitioning

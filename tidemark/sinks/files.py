@@ -10,7 +10,7 @@ from tidemark.functions.text import render
 from tidemark.operators.ordered import rank_in_group
 from tidemark.operators.select import RECORD_PARTS
 from tidemark.sinks.topics import TIMESTAMPS
-from tidemark.sources.records import utf8_text
+from tidemark.sources.records import RECORD_ID, utf8_text
 
 FILE_FORMATS = ("json_array", "json_lines", "parquet")
 COMPRESSIONS = ("none", "gzip", "snappy", "zstd")
@@ -22,9 +22,10 @@ LAYOUTS = {"by_topic": ["topic"], "by_partition": ["partition"],
 def file_groups(records: DataFrame, rows_per_file: int = 1000, prefix: str = "",
                 template: str = DEFAULT_FILE_TEMPLATE) -> DataFrame:
     """Assign each record to its file: consecutive runs of ``rows_per_file``
-    records per (topic, partition) in offset order.  Adds ``start_offset``
-    (smallest offset of the group) and ``file_name`` (prefix + template)."""
-    ranked = rank_in_group(records, ["topic", "partition"], "offset", "_rank")
+    records per (topic, partition) in offset order.  One row per record id with
+    ``start_offset`` (smallest offset of the group), ``records`` and ``file_name``
+    (prefix + template); the payload takes no part."""
+    ranked = rank_in_group(records.select(*RECORD_ID), ["topic", "partition"], "offset", "_rank")
     grouped = ranked.withColumn("_group", F.floor(F.col("_rank") / F.lit(rows_per_file)))
     starts = (grouped.groupBy("topic", "partition", "_group")
               .agg(F.min("offset").alias("start_offset"), F.count(F.lit(1)).alias("records")))
@@ -74,7 +75,8 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
     unknown = [p for p in parts if p not in RECORD_PARTS]
     if unknown:
         raise ValueError(f"unknown record parts {unknown}")
-    grouped = file_groups(records, rows_per_file, prefix).persist()
+    groups = file_groups(records, rows_per_file, prefix).persist()
+    grouped = records.join(groups, RECORD_ID)
     codec = "none" if compression == "none" else compression
     if fmt == "json_array":
         body = grouped.withColumn("_e", _element(grouped, parts, binary))
@@ -92,9 +94,9 @@ def write_record_files(records: DataFrame, path: str, rows_per_file: int = 1000,
                   .option("compression", codec))
         writer.json(path) if fmt == "json_lines" else writer.parquet(path)
     manifest = path.rstrip("/") + "_manifest"
-    (grouped.select("topic", "partition", "start_offset", "records", "file_name").distinct()
+    (groups.select("topic", "partition", "start_offset", "records", "file_name").distinct()
      .write.mode("overwrite").parquet(manifest))
-    grouped.unpersist()
+    groups.unpersist()
     return records.sparkSession.read.parquet(manifest)
 
 
