@@ -27,7 +27,7 @@ from functools import cmp_to_key
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -91,20 +91,30 @@ def segments_of(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _list_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Segments of the texts. ``again`` marks those that an earlier text of the same batch, or
+    the same text further up, has as well: they are repeated whatever the other batches hold,
+    and nothing needs to be compared with them."""
     for batch in batches:
         for at in range(0, len(batch), 1000):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].iloc[at:at + 1000], batch["text"].iloc[at:at + 1000]):
+            part = batch.iloc[at:at + 1000].drop_duplicates("doc_id").sort_values("doc_id")
+            for doc_id, text in zip(part["doc_id"], part["text"]):
                 found = list(segments_of(text.encode("utf-8", "replace")))
                 if found:
                     anchor, whole, start, windows, place = map(np.concatenate, zip(*found))
-                    again = np.ones(len(anchor), dtype=bool)
-                    again[np.unique(anchor ^ (whole << np.uint64(1)), return_index=True)[1]] = False
                     rows.append((np.full(len(anchor), doc_id), anchor.view("int64"), whole.view("int64"), start,
-                                 windows, place - start, again))
+                                 windows, place - start))
             if rows:
-                names = ("doc_id", "anchor", "whole", "start", "windows", "place", "again")
-                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows)))))
+                names = ("doc_id", "anchor", "whole", "start", "windows", "place")
+                found = dict(zip(names, map(np.concatenate, zip(*rows))))
+                again = np.ones(len(found["doc_id"]), dtype=bool)
+                again[np.unique(found["anchor"] ^ (found["whole"] << 1), return_index=True)[1]] = False
+                # neighbours that are both repeated become one
+                joined = again[1:] & again[:-1] & (found["doc_id"][1:] == found["doc_id"][:-1]) & (
+                    found["start"][1:] == found["start"][:-1] + found["windows"][:-1])
+                begin = np.flatnonzero(np.append(True, ~joined))
+                yield pd.DataFrame({name: column[begin] for name, column in found.items()}
+                                   | {"windows": np.add.reduceat(found["windows"], begin), "again": again[begin]})
 
 
 class Suffix:
@@ -221,7 +231,8 @@ def later_windows(cuts: DataFrame) -> DataFrame:
                         for i in range(windows)]
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "hash"])
 
-    windows = cuts.mapInPandas(split, "doc_id long, start long, hash binary").checkpoint()
+    # these run twice rather than being written down: the texts are shuffled for them only once
+    windows = cuts.mapInPandas(split, "doc_id long, start long, hash binary")
     first = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     return (windows.join(first.where("n > 1"), "hash").where(F.struct("doc_id", "start") > F.col("first"))
             .select("doc_id", "start", F.lit(1).alias("windows")))
@@ -231,19 +242,22 @@ def repeated_ranges(docs: DataFrame, group_segments: int) -> DataFrame:
     """Runs of windows that occur earlier: doc_id, start, windows (the run covers
     windows + LENGTH - 1 bytes). Runs may overlap. At most ``group_segments`` segments of one
     anchor are sorted in one task; the windows of more common anchors are counted instead."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    segments = texts.mapInPandas(
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    segments = texts.where("text is not null").mapInPandas(
         _list_segments, "doc_id long, anchor long, whole long, start long, windows int, place int, again boolean")
-    shared = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-              .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ"),
-                                     (F.col("n") > group_segments).alias("crowded")))
-    met = segments.join(shared, "anchor").checkpoint()
-    unequal, crowded = met.where("differ").agg(F.count("*"), F.max("crowded")).first()
-    first = met.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
-    met = met.join(first, ["anchor", "whole"]).withColumn("repeated", F.col("again") | (F.col("doc_id") > F.col("first")))
+    # one shuffle brings the segments of an anchor together; those repeated within a batch stay
+    # apart, so that an anchor has few rows even if very many texts share it
+    keyed = segments.withColumn("anchor", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")))
+    same, anchor = Window.partitionBy("anchor", "whole"), Window.partitionBy("anchor")
+    met = (keyed.withColumn("first", F.min("doc_id").over(same))
+           .withColumns({"n": F.count("*").over(anchor), "least": F.min("whole").over(anchor), "most": F.max("whole").over(anchor)})
+           .where("again or n > 1").withColumn("repeated", F.col("again") | (F.col("doc_id") > F.col("first")))
+           .where("repeated or least <> most")
+           .select("doc_id", "anchor", "start", "windows", "place", "repeated", (F.col("n") > group_segments).alias("crowded"))
+           .checkpoint())
     equal = met.where("repeated").select("doc_id", "start", "windows")
-
-    compared = met.where("differ and not repeated")
+    compared = met.where("not repeated")
+    unequal, crowded = compared.agg(F.count("*"), F.max("crowded")).first()
     groups = unequal // group_segments + 1
     partly = (cut_segments(texts, compared.where("not crowded"))
               .groupBy(F.pmod("anchor", F.lit(groups)).alias("bucket"))
@@ -267,18 +281,21 @@ def _remove(data: bytes, ranges) -> tuple[bytes, int]:
 
 
 def _join_ranges(docs: DataFrame, group_segments: int) -> DataFrame:
-    """Add _text (a null text as empty) and _ranges (null where nothing is repeated)."""
+    """Add _ranges (null where nothing is repeated)."""
     checkpoint_root(docs.sparkSession)
     ranges = (repeated_ranges(docs, group_segments).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "windows")).alias("_ranges")))
-    return docs.withColumn("_text", F.coalesce("text", F.lit(""))).join(ranges, "doc_id", "left")
+    # the texts are shuffled in the same way as for cut_segments, so that Spark does it once
+    named = docs.where("doc_id is not null").join(ranges, "doc_id", "left")
+    return named.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
 
 
 def remove_repeats(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """``docs`` with their text, as bytes, less all repeated passages.
 
     Adds kept (binary), n_bytes (of the whole text), n_removed and n_spans (runs
-    removed). A null text counts as empty. Rows that repeat a doc_id with the same
+    removed). A null text counts as empty. From rows without a doc_id nothing is removed, and
+    nothing is compared with them. Rows that repeat a doc_id with the same
     text are one document and get the same result; a doc_id must not have two texts.
     """
 
@@ -291,7 +308,7 @@ def remove_repeats(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> Dat
             rows.append((kept, len(data), len(data) - len(kept), spans))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (_join_ranges(docs, group_segments).withColumn("_found", remove("_text", "_ranges"))
+    return (_join_ranges(docs, group_segments).withColumn("_found", remove(F.coalesce("text", F.lit("")), "_ranges"))
             .select(*[F.col(c) for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")], "_found.*"))
 
 
@@ -307,7 +324,7 @@ def without_repeats(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> Da
 
     # a deterministic function would run twice, in Python workers of its own each time:
     # for the condition and for the text
-    left = shorten.asNondeterministic()("_text", "_ranges")
+    left = shorten.asNondeterministic()(F.coalesce("text", F.lit("")), "_ranges")
     return (_join_ranges(docs, group_segments).withColumn("_left", left).where("_ranges is null or _left is not null")
             .withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.col("_left")))
             .select(*docs.columns))
