@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -157,8 +157,9 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = PERCENT) -> Da
     filled = indexed.where("n_shingles > 0")
     equal = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("keys", "doc_id").alias("keys"))
     lists = equal.select("first", F.explode("keys").alias("key"))
-    shared = lists.groupBy("key").agg(F.min("first").alias("b"), F.max("first").alias("c")).where("b <> c")
-    met = connected_components(lists.join(shared, "key").select(F.col("first").alias("a"), "b"))
+    # all sets of a list meet its first one; this takes a single shuffle of the index
+    met = connected_components(lists.select(F.col("first").alias("a"), F.min("first").over(Window.partitionBy("key")).alias("b"))
+                               .where("a <> b"))
 
     def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
