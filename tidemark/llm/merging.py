@@ -58,10 +58,11 @@ class NeighbourRule:
         if allowed is None:
             if len(self.known) > MAX_PAIRS:
                 self.known.clear()
-            allowed = self.known[pair] = self._decide(before, piece)
+            allowed = self.known[pair] = self.decide(before, piece)
         return allowed
 
-    def _decide(self, left: str | None, right: str) -> bool:
+    def decide(self, left: str | None, right: str) -> bool:
+        """The same without remembering it."""
         origin, rank = self.origin, self.rank
         right_made = origin(right)
         if left is None or right_made is None:

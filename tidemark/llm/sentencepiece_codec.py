@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
-The search reads a text once.  At each character it keeps one survivor: the last
-piece of the best segmentation that ends there, with a pointer to where that
-piece starts.  Only places where a longer piece could still start matter from
-then on; they lie within the longest piece.  Once the pointers from all of them
-lead to one common boundary, everything before it is final and given out.
+The search reads a text once.  An automaton names the pieces that end at each
+character, and one survivor is kept there: the last piece of the best segmentation
+that ends at it, with a pointer to where that piece starts.  Only places within the
+length of the longest piece matter from then on.  Once the pointers from all of
+them lead to one common boundary, everything before it is final and given out.
 
 For a BPE model, the best segmentation of a prefix is the one that merging gives.
 It is found among the pieces that may follow the survivor at their start (see
@@ -13,28 +13,45 @@ It is found among the pieces that may follow the survivor at their start (see
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import regex
+from ahocorasick import Automaton
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.merging import NeighbourRule, prefixes_of
+from tidemark.llm.merging import NeighbourRule
 
 SPACE = "▁"
-MAX_STRETCHES = 400_000
-#: What a string is in the vocabulary: a piece, the beginning of longer ones, or both.
-PIECE, BEGINNING, BOTH = 1, 2, 3
+MAX_WORDS = 500_000
+MAX_NEIGHBOURS = 1000
+
+
+class Follows(dict):
+    """Whether one piece may follow each of the others met so far."""
+
+    def __init__(self, rule: NeighbourRule, piece: str):
+        super().__init__()
+        self.rule, self.piece = rule, piece
+
+    def __missing__(self, before: str | None) -> bool:
+        if len(self) > MAX_NEIGHBOURS:
+            self.clear()
+        allowed = self[before] = self.rule.decide(before, self.piece)
+        return allowed
 
 
 class PieceCodec(dict):
-    """Ids (little-endian 32-bit) of the stretches of text met so far: a run of
-    spaces with the word after it, without its punctuation if no piece of the model has
-    letters and other characters.  No piece crosses the end of a stretch."""
+    """Ids (little-endian 32-bit) of the words met so far, each with the spaces before it.
+    If no piece of the model has letters and other characters, words are made of stretches
+    of one or the other, remembered too.  No piece crosses the end of a stretch.  When
+    full, the older half is forgotten."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -43,63 +60,55 @@ class PieceCodec(dict):
         special = {i for i in size if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in size if model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in size if i not in special and not model.is_byte(i)}
+        self.packed = {piece: np.array([i], dtype="<i4").tobytes() for piece, i in self.ids.items()}
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.ids))
-        self.kinds = dict.fromkeys(self.ids, PIECE)
-        for text in prefixes_of(self.ids):
-            self.kinds[text] = BOTH if text in self.ids else BEGINNING
+        self.window = 4 * self.longest
         scores = {piece: -model.get_score(i) for piece, i in self.ids.items()}
-        self.rule = NeighbourRule(lambda a, b: scores.get(a + b))
+        rule = NeighbourRule(lambda a, b: scores.get(a + b))
+        self.automaton = Automaton()
+        for piece in self.ids:
+            self.automaton.add_word(piece, (piece, len(piece) - 1, Follows(rule, piece)))
+        self.automaton.make_automaton()
         letter, other = r"[\p{L}\p{M}]", rf"[^\p{{L}}\p{{M}}{SPACE}\n]"
         if any(regex.search(f"[^{SPACE}]{SPACE}|\n.|.\n", piece, regex.S) for piece in self.ids):
             raise ValueError("pieces that cross the end of a word are not supported")
         mixed = any(regex.search(f"{letter}{other}|{other}{letter}", piece) for piece in self.ids)
         word = f"[^{SPACE}\n]+" if mixed else f"(?:{letter}+|{other}+)"
+        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.stretches = regex.compile(f"{SPACE}*{word}|{SPACE}+|\n")
         self.surface = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.surface |= {i: bytes([b]) for b, i in self.bytes.items()}
         self.surface |= {i: b"" for i in special} | {self.unknown: " ⁇ ".encode()}
 
-    def ids_of(self, piece: str) -> list[int]:
+    def pack_bytes(self, character: str) -> bytes:
         """A character outside the vocabulary is given by its bytes."""
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "replace")]
+        ids = [self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace")]
+        return np.array(ids, dtype="<i4").tobytes()
 
-    def stream(self, characters: Iterable[str]) -> Iterator[str]:
+    def stream(self, text: str) -> Iterator[str]:
         """Pieces of a text, given out as soon as they are final."""
-        text = ""  # since the last final boundary
-        last: list[str | None] = [None]  # the survivor's last piece at each place of it
-        begun: list[int] = []  # where a longer piece could have started
-        kinds, known, allows = self.kinds, self.rule.known, self.rule.allows
-        for character in characters:
-            begun.append(len(text))
-            text += character
-            found, still_open = None, []
-            for start in begun:
-                piece = text[start:]
-                kind = kinds.get(piece)
-                if kind:
-                    if found is None and kind != BEGINNING:
-                        pair = (last[start], piece)
-                        if known.get(pair) or pair not in known and allows(*pair):
-                            found = piece
-                    if kind != PIECE:
-                        still_open.append(start)
-            last.append(found or character)  # itself if it is outside the vocabulary
-            begun = still_open
-            end = len(text)
-            if end % (2 * self.longest) == 0:
-                live = {*begun, end}
+        last: list[str | None] = [None]  # the survivor's last piece at each place since the final boundary
+        final = 0
+        for at in range(0, len(text), self.window):
+            part = text[at:at + self.window]
+            last += part  # a character outside the vocabulary stands for itself
+            begun = max(0, at - self.longest + 1)  # pieces of the new places may start here
+            settled, shift = at - begun - 1, final - begun
+            for end, (piece, back, follows) in self.automaton.iter(text[begun:at] + part):
+                # at each place, longer pieces come first
+                if end > settled and follows[last[end - back - shift]]:
+                    last[end + 1 - shift], settled = piece, end
+            if at + self.window < len(text):
+                live = set(range(max(0, len(last) - self.longest), len(last)))
                 while len(live) > 1:  # follow the pointers until they meet
                     place = max(live)
                     live.remove(place)
                     live.add(place - len(last[place]))
                 if boundary := live.pop():
                     yield from self.path(last, boundary)
-                    text, last = text[boundary:], last[boundary:]
-                    begun = [start - boundary for start in begun]
-        yield from self.path(last, len(text))
+                    last, final = last[boundary:], final + boundary
+        yield from self.path(last, len(last) - 1)
 
     @staticmethod
     def path(last: list[str | None], end: int) -> list[str]:
@@ -109,17 +118,22 @@ class PieceCodec(dict):
             end -= len(last[end])
         return pieces[::-1]
 
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) > MAX_STRETCHES:
-            self.clear()
-        ids = np.array([i for piece in self.stream(stretch) for i in self.ids_of(piece)], dtype="<i4").tobytes()
-        if len(stretch) < 64:
-            self[stretch] = ids
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > MAX_WORDS:
+            for old in list(islice(self, MAX_WORDS // 2)):
+                del self[old]
+        stretches = self.stretches.findall(word)
+        if len(stretches) > 1:
+            ids = b"".join(map(self.__getitem__, stretches))
+        else:
+            ids = b"".join([self.packed.get(piece) or self.pack_bytes(piece) for piece in self.stream(word)])
+        if len(word) < 64:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         marked = SPACE + text.replace(" ", SPACE) if text else ""
-        return np.frombuffer(b"".join(map(self.__getitem__, self.stretches.findall(marked))), dtype="<i4")
+        return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(marked))), dtype="<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
