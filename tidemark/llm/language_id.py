@@ -8,28 +8,28 @@ spellings and missing pieces cost little.  A text is scored word by word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.merging import prefixes_of
 from tidemark.llm.sentencepiece_codec import SPACE, load_codec
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 #: Labelled documents to learn from, about, in equal parts of all languages; the classifier
 #: needs no more.
 TRAINING_DOCUMENTS = 4000
 #: A language's part, at least, however many languages there are.
 LEAST_DOCUMENTS = 100
 MAX_WORDS = 300_000
-LONGEST_WORD = 24
-#: Words scored together.
-WORDS_AT_ONCE = 20_000
+#: Characters scored together, those that fill up shorter words included.
+CHARACTERS_AT_ONCE = 400_000
+#: Characters after which probabilities are scaled, before they get too small for a number.
+SCALED_AFTER = 16
 UNDETERMINED = "und"
 
 
@@ -69,6 +69,7 @@ class LanguageModel(dict):
         self.languages = languages
         # the last row stands for any character outside the vocabulary
         self.chances = np.vstack([chances, chances.min(axis=0) / 100])
+        self.longest = max(map(len, pieces))
         self.scores = np.empty((0, len(languages)))
         # hashes of all pieces and their beginnings, sorted, with the piece or -1
         begun = [*pieces, *(prefixes_of(pieces) - pieces.keys())]
@@ -97,24 +98,27 @@ class LanguageModel(dict):
         if len(self) + len(words) > MAX_WORDS:
             self.clear()
             self.scores = self.scores[:0]
-        new = [w for w in words if w not in self]
+        new = sorted((w for w in words if w not in self), key=len, reverse=True)
         self.update(zip(new, range(len(self), len(self) + len(new))))
-        parts = [self.score_words(new[at:at + WORDS_AT_ONCE]) for at in range(0, len(new), WORDS_AT_ONCE)]
-        self.scores = np.concatenate([self.scores, *parts])
+        parts, at = [self.scores], 0
+        while at < len(new):
+            end = at + max(1, CHARACTERS_AT_ONCE // len(new[at]))
+            parts.append(self.score_words(new[at:end]))
+            at = end
+        self.scores = np.concatenate(parts)
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Score all words together, one character of the forward pass after another: the
-        probability of each prefix is summed over the pieces that end there. Words that
-        could underflow are cut into stretches."""
-        owner, texts = zip(*((i, mark + w[at:at + LONGEST_WORD]) for i, w in enumerate(words)
-                             for at, mark in zip(range(0, len(w), LONGEST_WORD), chain([SPACE], repeat("")))))
-        characters = code_points(texts).T
+        probability of each prefix is summed over the pieces that end there. Prefixes are
+        kept as long as a piece could start after them."""
+        characters = code_points([SPACE + w for w in words]).T
         size = np.count_nonzero(characters, axis=0)
-        forward = np.ones((len(characters) + 1, len(texts), len(self.languages)))
-        open_ = []  # where a piece may have begun: the place, the stretches, their hashes since then
+        result, scale = np.zeros((2, len(words), len(self.languages)))
+        forward = {0: np.ones_like(result)}
+        open_ = []  # where a piece may have begun: the place, the words, their hashes since then
         for end, character in enumerate(characters, 1):
             rows = np.flatnonzero(size >= end)
-            forward[end] = forward[end - 1] * self.chances[-1]
+            now = forward[end] = forward[end - 1] * self.chances[-1]
             open_.append((end - 1, rows, np.zeros(len(rows), dtype="uint64")))
             still_open = []
             for start, rows, hashes in open_:
@@ -125,10 +129,14 @@ class LanguageModel(dict):
                 if len(rows):
                     still_open.append((start, rows, hashes[known]))
                     ends = rows[piece >= 0]
-                    forward[end, ends] += forward[start, ends] * self.chances[piece[piece >= 0]]
+                    now[ends] += forward[start][ends] * self.chances[piece[piece >= 0]]
             open_ = still_open
-        result = np.zeros((len(words), len(self.languages)))
-        np.add.at(result, list(owner), np.log(forward[size, np.arange(len(texts))]))
+            done = size == end
+            result[done] = np.log(now[done]) + scale[done]
+            forward.pop(end - self.longest, None)
+            if end % SCALED_AFTER == 0:
+                scale += np.log(now)
+                forward = {place: chance / now for place, chance in forward.items()}
         return result
 
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
