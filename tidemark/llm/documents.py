@@ -1,6 +1,7 @@
 """Settings for tables of long texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
@@ -14,6 +15,12 @@ def hold_few_texts(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def exact_id(name: str) -> Column:
+    """A column of whole numbers as text, for pandas: next to a null, it would turn them into
+    floating-point numbers, which are not exact above 2^53."""
+    return F.col(name).cast("long").cast("string").alias(name)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     hold_few_texts(spark)
     return read_table(spark, folder, "documents")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tidemark.llm.documents import exact_id
 from tidemark.session import checkpoint_root
 
 WINDOW = 8
@@ -32,7 +33,7 @@ LINE_LIMIT = 20
 LINE_SHARE = 0.04
 LEAST_LEFT = 0.3
 
-_SCHEMA = """row_key long, doc_id long, host string, n_words long, word_chars long, n_symbols long,
+_SCHEMA = """row_key long, doc_id string, host string, n_words long, word_chars long, n_symbols long,
 n_dup_lines long, n_repeat_words long, lines array<struct<hash: long, words: long>>, content long"""
 
 
@@ -79,9 +80,9 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Counts and hashed lines of each whole text; a null text has no words."""
     key = F.xxhash64("doc_id", "text").alias("row_key")
-    return (docs.select(key, F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("host"),
+    return (docs.select(key, exact_id("doc_id"), F.coalesce("source", F.lit("")).alias("host"),
                         F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(_measure, _SCHEMA))
+            .mapInPandas(_measure, _SCHEMA).withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def frequent_lines(measured: DataFrame, limit: int = LINE_LIMIT, share: float = LINE_SHARE) -> DataFrame:
@@ -102,7 +103,7 @@ def judge_documents(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float
     ``kept``: not failed, and at least the share ``least_left`` of the words is left
     without the frequent lines. ``removed_lines`` has the places of these among the
     lines that have a word. Documents without a host form one host. Repeated rows
-    are judged each; further columns of ``docs`` are left out.
+    are judged each, rows without a doc_id too; further columns of ``docs`` are left out.
     """
     checkpoint_root(docs.sparkSession)
     measured = measure_documents(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()

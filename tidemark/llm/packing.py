@@ -19,10 +19,12 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.documents import exact_id
 from tidemark.session import checkpoint_root
 
 CAPACITY = 4096
@@ -107,8 +109,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
                         start += length
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(cut, "doc_id long, start long, length long, ids binary, doc_tokens long"))
+    return (docs.select(exact_id("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInPandas(cut, "doc_id string, start long, length long, ids binary, doc_tokens long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def difference(lengths: list[int], sequences: int) -> list[list[int]]:
@@ -164,28 +167,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
     """Give each piece its place: sequence_id and offset, gapless from 0 in each sequence.
 
     ``pieces`` needs doc_id, start and length (1 to ``capacity``); its other columns
-    stay.  Groups hold ``group_sequences`` sequences on average, whatever the size of
+    stay, but for a sequence_id or offset of its own.  Groups hold ``group_sequences`` sequences on average, whatever the size of
     the table, so no task gets more than that at once.  An empty table gives none.
     """
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.checkpoint()  # tokenizing and cutting run once
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()  # tokenizing and cutting run once
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (capacity * group_sequences)))
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
-    def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop(columns="pack_group").sort_values(["doc_id", "start"], ignore_index=True)
-        lengths = group["length"].tolist()
+    def place(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.drop_columns("pack_group").sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        lengths = group["length"].to_pylist()
         sequence, offset = np.zeros(len(group), dtype="int64"), np.zeros(len(group), dtype="int64")
         for number, members in enumerate(fill_sequences(lengths, capacity)):
             at = 0
             for i in sorted(members):
-                sequence[i], offset[i] = (int(key[0]) << 32) + number, at
+                sequence[i], offset[i] = (key[0].as_py() << 32) + number, at
                 at += lengths[i]
-        return group.assign(sequence_id=sequence, offset=offset)
+        return group.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-            .groupBy("pack_group").applyInPandas(place, schema))
+            .groupBy("pack_group").applyInArrow(place, schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = CAPACITY) -> DataFrame:

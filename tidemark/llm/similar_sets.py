@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.documents import exact_id
 from tidemark.session import checkpoint_root
 
 #: Two sets are linked if 100 * intersection >= PERCENT * union.
@@ -105,8 +106,9 @@ def index_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                 "set_key": [xxh3_128_digest(s.tobytes()) for s in sets],
                                 "keys": [block_keys(s, percent).view("int64") for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        index, "doc_id long, n_shingles long, set_key binary, keys array<long>")
+    return (docs.select(exact_id("doc_id"), "text")
+            .mapInPandas(index, "doc_id string, n_shingles long, set_key binary, keys array<long>")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
