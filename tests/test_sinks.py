@@ -121,3 +121,47 @@ def test_database_merge_takes_the_later_position_of_one_millisecond():
     for sql in merge_statements("t", "s", ["id"], columns):
         db.execute(sql)
     assert db.execute("SELECT id, v FROM t ORDER BY id").fetchall() == [(1, "new"), (2, "new"), (4, "new")]
+
+
+def test_database_merge_remembers_deletes():
+    import duckdb
+
+    from tidemark.sinks.jdbc import merge_statements
+
+    db = duckdb.connect()
+    db.execute("CREATE TABLE t (id INT, v TEXT, _ts_ms INT, _offset INT, _partition INT)")
+    db.execute("CREATE TABLE d (id INT, _ts_ms INT, _offset INT, _partition INT)")
+    db.execute("INSERT INTO t VALUES (1, 'a', 10, 1, 0), (2, 'b', 30, 1, 0)")
+    expected = [
+        ("(1, NULL, 20, 2, 0, 'delete'), (2, NULL, 20, 2, 0, 'delete')", [(2, "b")], [(1, 20)]),
+        ("(1, 'late', 15, 3, 0, 'upsert')", [(2, "b")], [(1, 20)]),
+        ("(1, NULL, 20, 2, 0, 'delete')", [(2, "b")], [(1, 20)]),
+        ("(1, 'new', 25, 4, 0, 'upsert')", [(1, "new"), (2, "b")], []),
+    ]
+    for rows, state, deletes in expected:
+        db.execute(f"CREATE OR REPLACE TABLE s AS SELECT * FROM (VALUES {rows}) x(id, v, _ts_ms, _offset, _partition, _op)")
+        for sql in merge_statements("t", "s", ["id"], ["id", "v", "_ts_ms", "_offset", "_partition"], deletes="d"):
+            db.execute(sql)
+        assert db.execute("SELECT id, v FROM t ORDER BY id").fetchall() == state
+        assert db.execute("SELECT id, _ts_ms FROM d").fetchall() == deletes
+
+
+def test_catalog_table_remembers_deletes(spark, tmp_path):
+    from tidemark.sinks.catalog import create_table, write_catalog_table
+
+    schema = "account_id long, email string, _ts_ms long, _offset long, _partition int, __deleted string"
+    name, root = "accounts_with_deletes", str(tmp_path / "accounts")
+    create_table(spark.createDataFrame([(1, "a", 10, 1, 0, "false"), (2, "b", 10, 2, 0, "false")], schema), name, root)
+
+    def apply(*rows):
+        found = write_catalog_table(spark.createDataFrame(list(rows), schema), name, root, mode="upsert")
+        assert found.columns == ["account_id", "email", "_ts_ms", "_offset", "_partition", "__deleted"]
+        return {r.account_id: r.email for r in found.collect()}
+
+    try:
+        assert apply((1, None, 20, 3, 0, "true")) == {2: "b"}
+        assert apply((1, "late", 15, 4, 0, "false")) == {2: "b"}
+        assert apply((2, None, 30, 5, 0, "true")) == {}
+        assert apply((2, "late", 25, 6, 0, "false"), (1, "new", 40, 7, 0, "false")) == {1: "new"}
+    finally:
+        spark.sql(f"DROP TABLE {name}")

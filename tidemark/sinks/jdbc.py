@@ -33,11 +33,15 @@ def staged_changes(changes: DataFrame, keys: Sequence[str], version: Sequence[st
 
 
 def merge_statements(table: str, staging: str, keys: Sequence[str], columns: Sequence[str],
-                     hard_delete: bool = True, version: Sequence[str] = VERSION) -> list[str]:
+                     hard_delete: bool = True, version: Sequence[str] = VERSION,
+                     deletes: str | None = None) -> list[str]:
     """Set statements applying the staging table: delete target rows that a
     newer staged row replaces (or deletes), then insert the staged live rows
     that are newer than what the target holds.  Of equal ``_ts_ms`` the later
-    position in the topic is newer, as in ``staged_changes``."""
+    position in the topic is newer, as in ``staged_changes``.
+
+    The table ``deletes`` (keys and version) remembers the deletes applied, so that an
+    older row staged later doesn't bring its key back."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     cols = ", ".join(columns)
     newer = f"s.{version[-1]} >= t.{version[-1]}"
@@ -45,10 +49,18 @@ def merge_statements(table: str, staging: str, keys: Sequence[str], columns: Seq
         newer = f"(s.{c} > t.{c} OR s.{c} = t.{c} AND {newer})"
     stmts = [f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND {newer})"]
     live = "s._op = 'upsert'" if hard_delete else "1 = 1"
-    stmts.append(f"INSERT INTO {table} ({cols}) SELECT {', '.join('s.' + c for c in columns)} "
-                 f"FROM {staging} s WHERE {live} AND NOT EXISTS "
-                 f"(SELECT 1 FROM {table} t WHERE {on})")
-    return stmts
+    absent = f"NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})"
+    insert = (f"INSERT INTO {table} ({cols}) SELECT {', '.join('s.' + c for c in columns)} "
+              f"FROM {staging} s WHERE {live} AND {absent}")
+    if not deletes:
+        return [*stmts, insert]
+    marks = [*keys, *version]
+    return [*stmts,
+            f"{insert} AND NOT EXISTS (SELECT 1 FROM {deletes} t WHERE {on} AND NOT ({newer}))",
+            f"DELETE FROM {deletes} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND {newer})",
+            f"INSERT INTO {deletes} ({', '.join(marks)}) SELECT {', '.join('s.' + c for c in marks)} "
+            f"FROM {staging} s WHERE s._op = 'delete' AND {absent} "
+            f"AND NOT EXISTS (SELECT 1 FROM {deletes} t WHERE {on})"]
 
 
 def write_jdbc(changes: DataFrame, url: str, table: str, keys: Sequence[str],
@@ -66,6 +78,9 @@ def write_jdbc(changes: DataFrame, url: str, table: str, keys: Sequence[str],
     staging = f"{table}_staging"
     staged = staged_changes(changes, keys)
     staged.repartition(tasks).write.jdbc(url, staging, mode="overwrite", properties=properties)
+    deletes = f"{table}_deletes" if hard_delete else None
+    if deletes:  # made empty if it is missing
+        staged.select(*keys, *VERSION).limit(0).write.jdbc(url, deletes, mode="ignore", properties=properties)
     spark = changes.sparkSession
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -75,7 +90,7 @@ def write_jdbc(changes: DataFrame, url: str, table: str, keys: Sequence[str],
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        for sql in merge_statements(table, staging, keys, changes.columns, hard_delete):
+        for sql in merge_statements(table, staging, keys, changes.columns, hard_delete, deletes=deletes):
             stmt.executeUpdate(sql)
         conn.commit()
     finally:

@@ -42,14 +42,17 @@ def version_path(root: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None,
-                  partition_by: list[str] | None = None, replace: bool = False) -> int:
+                  partition_by: list[str] | None = None, replace: bool = False,
+                  rebalance: bool = True) -> int:
     """Write ``df`` as a new version of the table at ``root``; return its
-    number.  ``replace`` rewrites a version left unfinished by a failed run."""
+    number.  ``replace`` rewrites a version left unfinished by a failed run.
+    ``rebalance`` brings the rows of a folder together first; without it each task writes
+    a file to every folder it has rows of, which suits a few folders."""
     spark = df.sparkSession
     if version is None:
         done = committed_versions(spark, root)
         version = (done[-1] + 1) if done else 1
-    if partition_by:
+    if partition_by and rebalance:
         # adaptive rebalancing by the folder columns: few files per small
         # folder, a large folder split over several writers
         df = df.hint("rebalance", *partition_by)
