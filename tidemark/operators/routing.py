@@ -95,10 +95,9 @@ def feeding_records(records: DataFrame, routes: DataFrame) -> DataFrame:
     return _started(records, checked_broadcast(per_target))
 
 
-def fan_in_counts(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """Records each topic contributes to each destination table."""
-    return (feeding_records(records, routes).groupBy("target_table", "topic")
-            .agg(F.count(F.lit(1)).alias("records")))
+def contributions(fed: DataFrame) -> DataFrame:
+    """Records each topic contributes to each destination table, from ``feeding_records``."""
+    return fed.groupBy("target_table", "topic").agg(F.count(F.lit(1)).alias("records"))
 
 
 def transform_inputs(records: DataFrame, routes: DataFrame) -> DataFrame:
