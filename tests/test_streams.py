@@ -12,6 +12,21 @@ import pytest
 from tests.conftest import assert_same_rows
 from tidemark.plans import accounts as A
 from tidemark.plans import streams as S
+from tidemark.streaming import sources
+
+DEFAULT_BATCHES = sources.BATCH_OPTIONS
+
+
+def test_table_stream_runs_with_its_default_batches(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sources, "BATCH_OPTIONS", DEFAULT_BATCHES)
+    for first in (0, 5):
+        spark.range(first, first + 5).toPandas().to_parquet(tmp_path / f"numbers{first or ''}.parquet")
+    taken = []
+    sources.run_until_drained(
+        sources.table_stream(spark, str(tmp_path), "numbers").writeStream
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .foreachBatch(lambda batch, i: taken.append(sorted(r["id"] for r in batch.collect()))))
+    assert taken == [list(range(10))]
 
 
 def test_stream_upsert_equals_batch_upsert(spark, sf001):
