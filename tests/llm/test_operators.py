@@ -232,6 +232,23 @@ def test_similar_sets_equal_brute_force(spark, percent):
     assert rows == {i: (len(s), first[i]) for i, s in enumerate(sets)}
 
 
+def test_links_lead_through_the_parts_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PART_SHINGLES", 1500)
+    words = prose(700).split()
+    texts = [" ".join(words[5 * i:5 * i + 300]) for i in range(60)]  # only neighbours are linked
+    docs = spark.createDataFrame(list(enumerate(texts + [prose(300)])), "doc_id long, text string")
+    rows = {r["doc_id"]: r["component_id"] for r in similar_sets.link_documents(docs).collect()}
+    assert rows == dict.fromkeys(range(60), 0) | {60: 60}
+
+
+def test_sets_that_share_only_a_passage_do_not_meet(spark):
+    texts = [prose(150) + " " + PASSAGE for _ in range(30)]
+    texts += [t + " more" for t in texts[:10]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = similar_sets.index_sets(docs, 5, 80).withColumnRenamed("doc_id", "first")
+    assert {tuple(sorted(r)) for r in similar_sets.meet_alike(sets, 80).collect()} == {(i, i + 30) for i in range(10)}
+
+
 def test_documents_without_an_id_are_kept(spark):
     rows = [(1, BASE), (2, BASE), (3, PASSAGE), (None, BASE), (None, BASE), (None, PASSAGE + " more"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
