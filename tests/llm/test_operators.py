@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -157,6 +158,16 @@ def test_every_long_run_of_a_word_is_a_candidate(spark):
     assert found[0, 1, key].endswith('"api_token":"') and found[1, 2, key] == 'aws_secret_access_key:"'
 
 
+def test_forest_learns_from_every_labelled_finding(spark):
+    """30,000 copies of one key and 50 other words, all made up for this test."""
+    copy = F.col("id") < 30_000
+    rows = spark.range(30_050).select(
+        F.when(copy, "made-up-key-0").otherwise(F.concat(F.lit("word-"), "id")).alias("candidate"), copy.cast("double").alias("label"),
+        *[F.when(copy, 40.0).otherwise(16.0).alias(name) for name in secret_scan.FEATURES])
+    forest = secret_scan.fit_forest(rows)
+    assert [forest.predict(Vectors.dense([size] * len(secret_scan.FEATURES))) for size in (40.0, 16.0)] == [1.0, 0.0]
+
+
 def test_secrets_are_found_without_a_name_and_near_harmless_words(spark):
     # the keys are made up for this test
     keys = ["".join(RANDOM.choice("0123456789abcdef") for _ in range(40)) for _ in range(63)]
