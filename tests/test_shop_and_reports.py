@@ -108,3 +108,18 @@ def test_exported_files_are_loaded_as_they_arrive(spark, sf001, tmp_path, fmt, c
         loaded = load_exports(spark, f"{root}/export/[01]", f"{root}/loaded", fmt)
     assert rows_of_spark(loaded) == rows_of_spark(records.select(*loaded.columns))
     assert [r["file"].endswith("cut-0-7.json") for r in unreadable_files(spark, f"{root}/loaded").collect()] == [True] * (fmt != "parquet")
+
+
+def test_exported_files_are_parsed_once(spark, sf001, tmp_path, monkeypatch):
+    """What is appended comes from the rows kept for the list of unreadable files."""
+    from tidemark.sinks.files import write_record_files
+    from tidemark.streaming import exports
+
+    kept = []
+    append = exports.append_batch
+    monkeypatch.setattr(exports, "append_batch", lambda batch, *args, **options: (
+        kept.append("InMemoryRelation" in batch._jdf.queryExecution().toString()), append(batch, *args, **options)))
+    records = spark.read.parquet(f"{sf001}/change_records.parquet").limit(50).dropDuplicates(["topic", "partition", "offset"])
+    write_record_files(records, f"{tmp_path}/export", parts=["key", "offset", "timestamp", "value", "headers"], binary="base64")
+    loaded = exports.load_exports(spark, f"{tmp_path}/export", f"{tmp_path}/loaded")
+    assert loaded.count() == records.count() and kept == [True]

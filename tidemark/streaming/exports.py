@@ -36,19 +36,21 @@ def exported_records(spark: SparkSession, path: str, fmt: str = "json_array", ma
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     place = F.url_decode("_metadata.file_path").alias("file")
+    topic, partition = (F.regexp_extract("file", _NAME, i) for i in (1, 2))
+    from_name = {"topic": topic, "partition": partition.try_cast("int")}
     if fmt == "parquet":
-        rows = reader.schema(CONTENT).parquet(path).select("*", place, F.lit(True).alias("readable"))
+        rows = reader.schema(CONTENT).parquet(path).select("*", place, F.lit(True).alias("readable")).withColumns(from_name)
     else:
         whole = fmt == "json_array"
         text = F.col("value")
         found = F.from_json(text if whole else F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CONTENT))
         lines = reader.option("wholetext", str(whole).lower()).text(path).select(
             place, F.when(F.try_parse_json(text).isNotNull(), found).alias("_records"))
-        rows = lines.select("file", F.col("_records").isNotNull().alias("readable"), F.explode_outer("_records").alias("_r")).select(
-            "_r.*", "file", "readable")
-    topic, partition = (F.regexp_extract("file", _NAME, i) for i in (1, 2))
-    return rows.select(topic.alias("topic"), partition.try_cast("int").alias("partition"), *RECORD_COLUMNS[2:], "file",
-                       (F.col("readable") & (topic != "")).alias("readable"))
+        # once for each file: next to explode, every record would carry all records of its file
+        files = lines.withColumns({"readable": F.col("_records").isNotNull(), **from_name})
+        rows = files.select("file", "readable", *from_name, F.explode_outer("_records").alias("_r")).select(
+            "_r.*", "file", "readable", *from_name)
+    return rows.select(*RECORD_COLUMNS, "file", (F.col("readable") & (F.col("topic") != "")).alias("readable"))
 
 
 def load_exports(spark: SparkSession, path: str, root: str, fmt: str = "json_array", checkpoint: str | None = None,
@@ -58,10 +60,14 @@ def load_exports(spark: SparkSession, path: str, root: str, fmt: str = "json_arr
     Unreadable files are set aside: ``unreadable_files`` lists them.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.where("NOT readable").select("file").distinct().coalesce(1)
-         .write.mode("overwrite").parquet(f"{root}/unreadable/batch={batch_id}"))
-        good = batch.where("readable AND offset IS NOT NULL").select(*RECORD_COLUMNS)
-        append_batch(good, batch_id, f"{root}/records", RECORD_ID, ["topic", "partition"], "offset")
+        batch = batch.persist()  # opening and parsing the files is most of the work
+        try:
+            (batch.where("NOT readable").select("file").distinct().coalesce(1)
+             .write.mode("overwrite").parquet(f"{root}/unreadable/batch={batch_id}"))
+            good = batch.where("readable AND offset IS NOT NULL").select(*RECORD_COLUMNS)
+            append_batch(good, batch_id, f"{root}/records", RECORD_ID, ["topic", "partition"], "offset", persisted=True)
+        finally:
+            batch.unpersist()
 
     files = exported_records(spark, path, fmt, max_files_per_trigger)
     run_until_drained(files.writeStream.option("checkpointLocation", checkpoint or f"{root}/checkpoint").foreachBatch(load_batch))
