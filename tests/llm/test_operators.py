@@ -278,6 +278,16 @@ def test_nearest_codes_equal_brute_force(spark):
         assert got == sorted((((codes[q] ^ c) & (1 << 64) - 1).bit_count(), i) for i, c in enumerate(codes))[:7]
 
 
+def test_search_takes_only_codes_nearer_than_the_best_so_far(spark):
+    # all share the first segment with the query and differ from it by 0 to 40 other bits
+    index = spark.createDataFrame([(((1 << n) - 1) << 16, n, 0, 0) for n in range(41)],
+                                  "code long, first long, part int, value long")
+    queries = spark.createDataFrame([(0, (7, 7)), (0, (7, 8)), (0, None)], "query long, worst struct<distance:int,first:long>")
+    found = [hamming_search.nearer_codes(queries.where(known), index, 0).count()
+             for known in ("worst.first = 7", "worst.first = 8", "worst is null")]
+    assert found == [7, 8, 41]
+
+
 def test_context_mixing_is_a_distribution_and_learns_from_context(spark, docs, empty):
     triples = np.random.default_rng(1).integers(0, 3, (context_mixing.CLASSES,) * 3).astype("float32")
     scores = context_mixing.Mixer(context_mixing.bit_counts(triples)).class_scores()

@@ -4,7 +4,9 @@ Codes of 64 bits are cut into segments, and an index lists the codes by the valu
 of each segment. A search starts with the codes that share a segment with the
 query and then flips more and more bits of the segments. When all codes within
 radius r in some segment are known, every code closer than segments * (r + 1) is
-among them; once the k-th best is that close, the query is answered.
+among them; once the k-th best is that close, the query is answered.  Until then
+only codes nearer than the k-th best so far are taken, so what a step hands on
+depends on k and not on how many codes share a segment.
 """
 
 from __future__ import annotations
@@ -34,6 +36,25 @@ def distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
+def nearer_codes(queries: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Codes whose nearest segment is ``radius`` bits from that of a query (query, worst), if
+    they come before its k-th best so far, ``worst`` (null: fewer than k are known)."""
+    flips = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << SEGMENT_BITS) - 1).cast("long")),
+                     lambda x: F.bit_count(x) == radius)
+    probes = (queries.select("query", "worst", F.posexplode(F.array(*[segment(F.col("query"), i) for i in range(SEGMENTS)]))
+                           .alias("part", "value"))
+              .select("query", "worst", "part", "value", F.explode(flips).alias("flip"))
+              .select("query", "worst", "part", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
+    apart = [distance(segment(F.col("query"), i), segment(F.col("code"), i)) for i in range(SEGMENTS)]
+    away = distance(F.col("query"), F.col("code"))
+    # a code is taken once: in the first of its nearest segments
+    return (probes.join(index, ["part", "value"])
+            .where((F.least(*apart) == radius) & (F.array_position(F.array(*apart), radius) == F.col("part") + 1)
+                   & (F.col("worst").isNull() | (away < F.col("worst.distance"))
+                      | ((away == F.col("worst.distance")) & (F.col("first") < F.col("worst.first")))))
+            .select("query", "code", "first", away.alias("distance")))
+
+
 def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of ``codes`` (id, code) nearest to each of ``queries`` (id, code) by
     Hamming distance, ties by id: query_id, rank from 1, id, distance.
@@ -50,25 +71,18 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     index = distinct.select("code", "first", F.posexplode(
         F.array(*[segment(F.col("code"), i) for i in range(SEGMENTS)])).alias("part", "value"))
     asked = queries.where("code is not null").select(F.col("code").alias("query")).distinct().checkpoint()
-    open_, best = asked, None
+    kind = distinct.schema["first"].dataType.simpleString()
+    open_, best = asked.withColumn("worst", F.lit(None).cast(f"struct<distance:int,first:{kind}>")), None
     nearest = Window.partitionBy("query").orderBy("distance", "first")
     for radius in range(SEGMENT_BITS + 1):
-        flips = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << SEGMENT_BITS) - 1).cast("long")),
-                         lambda x: F.bit_count(x) == radius)
-        probes = (open_.select("query", F.posexplode(F.array(*[segment(F.col("query"), i) for i in range(SEGMENTS)]))
-                               .alias("part", "value"))
-                  .select("query", "part", "value", F.explode(flips).alias("flip"))
-                  .select("query", "part", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
-        apart = [distance(segment(F.col("query"), i), segment(F.col("code"), i)) for i in range(SEGMENTS)]
-        # a code is taken once: in the first of its nearest segments
-        found = (probes.join(index, ["part", "value"])
-                 .where((F.least(*apart) == radius) & (F.array_position(F.array(*apart), radius) == F.col("part") + 1))
-                 .select("query", "code", "first", distance(F.col("query"), F.col("code")).alias("distance")))
+        found = nearer_codes(open_, index, radius)
         best = ((found if best is None else best.union(found)).withColumn("n", F.row_number().over(nearest))
                 .where(F.col("n") <= k).drop("n").checkpoint())
         covered = SEGMENTS * (radius + 1)
-        done = best.where(F.col("distance") < covered).groupBy("query").count().where(F.col("count") >= k)
-        open_ = asked.join(done, "query", "left_anti").checkpoint()
+        kth = (best.groupBy("query").agg(F.count("*").alias("n"), F.max(F.struct("distance", "first")).alias("worst"))
+               .where(F.col("n") >= k).drop("n"))
+        open_ = (asked.join(kth, "query", "left").where("worst is null or worst.distance >= %d" % covered)
+                 .checkpoint())
         if open_.isEmpty():
             break
     ranked = Window.partitionBy("query_id").orderBy("distance", "id")
