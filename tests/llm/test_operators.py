@@ -71,6 +71,18 @@ def test_sentencepiece_ids_equal_the_library_and_decode_to_the_text(docs):
     assert all(r["text"] == r["back"] for r in rows.collect())
 
 
+def test_frequent_pieces_of_text_stay_known_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "MAX_WORDS", 400)
+    path = tokenizer_file("piece_bpe_32k.model")
+    library, codec = SentencePieceProcessor(model_file=path), sentencepiece_codec.PieceCodec(path)
+    frequent = " ".join(WORDS[:15])
+    codec.encode(frequent)
+    first = set(codec)
+    for text in strings(600):
+        assert codec.encode(text).tolist() == library.encode(text)
+    assert first <= set(codec) and len(codec) <= 402
+
+
 def test_packing_places_every_id_once_without_gaps(docs, empty):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -29,6 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.merging import NeighbourRule
 
 SPACE = "▁"
+MARKS = ".,;:!?"
 MAX_WORDS = 500_000
 MAX_NEIGHBOURS = 1000
 
@@ -51,7 +52,8 @@ class PieceCodec(dict):
     """Ids (little-endian 32-bit) of the words met so far, each with the spaces before it.
     If no piece of the model has letters and other characters, words are made of stretches
     of one or the other, remembered too.  No piece crosses the end of a stretch.  When
-    full, the older half is forgotten."""
+    full, the middle half is forgotten: the first words met are mostly the frequent ones,
+    and the last ones suit the texts at hand."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -73,7 +75,7 @@ class PieceCodec(dict):
         letter, other = r"[\p{L}\p{M}]", rf"[^\p{{L}}\p{{M}}{SPACE}\n]"
         if any(regex.search(f"[^{SPACE}]{SPACE}|\n.|.\n", piece, regex.S) for piece in self.ids):
             raise ValueError("pieces that cross the end of a word are not supported")
-        mixed = any(regex.search(f"{letter}{other}|{other}{letter}", piece) for piece in self.ids)
+        self.mixed = mixed = any(regex.search(f"{letter}{other}|{other}{letter}", piece) for piece in self.ids)
         word = f"[^{SPACE}\n]+" if mixed else f"(?:{letter}+|{other}+)"
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.stretches = regex.compile(f"{SPACE}*{word}|{SPACE}+|\n")
@@ -86,6 +88,15 @@ class PieceCodec(dict):
         ids = [self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace")]
         return np.array(ids, dtype="<i4").tobytes()
 
+    def cut(self, word: str) -> list[str]:
+        """Pieces of a text that fits into one window: the same search without final boundaries."""
+        last = [None, *word]
+        settled = -1
+        for end, (piece, back, follows) in self.automaton.iter(word):
+            if end > settled and follows[last[end - back]]:
+                last[end + 1], settled = piece, end
+        return self.path(last, len(word))
+
     def stream(self, text: str) -> Iterator[str]:
         """Pieces of a text, given out as soon as they are final."""
         last: list[str | None] = [None]  # the survivor's last piece at each place since the final boundary
@@ -120,13 +131,18 @@ class PieceCodec(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > MAX_WORDS:
-            for old in list(islice(self, MAX_WORDS // 2)):
+            for old in list(islice(self, MAX_WORDS // 4, MAX_WORDS * 3 // 4)):
                 del self[old]
-        stretches = self.stretches.findall(word)
+        letters = word if self.mixed else word.rstrip(MARKS)
+        if letters.lstrip(SPACE).isalpha():  # the usual word needs no pattern
+            stretches = [letters, word[len(letters):]] if len(letters) < len(word) else [word]
+        else:
+            stretches = self.stretches.findall(word)
         if len(stretches) > 1:
             ids = b"".join(map(self.__getitem__, stretches))
         else:
-            ids = b"".join([self.packed.get(piece) or self.pack_bytes(piece) for piece in self.stream(word)])
+            pieces = self.cut(word) if len(word) <= self.window else self.stream(word)
+            ids = b"".join([self.packed.get(piece) or self.pack_bytes(piece) for piece in pieces])
         if len(word) < 64:
             self[word] = ids
         return ids
