@@ -314,6 +314,13 @@ def test_context_mixing_is_a_distribution_and_learns_from_context(spark, docs, e
     assert context_mixing.score_documents(empty.drop("score"), empty).count() == 0
 
 
+def test_scoring_shuffles_the_texts_once(spark):
+    docs = spark.createDataFrame([(i, prose(30)) for i in range(20)], "doc_id long, text string")
+    scored = context_mixing.score_documents(docs, docs)
+    scored.collect()
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     say = {"en": "the weather in this town is often better than people think", "de": "das wetter in dieser stadt ist oft besser als man denkt",
            "fr": "le temps dans cette ville est souvent meilleur que les gens ne pensent"}

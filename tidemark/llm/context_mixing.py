@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -32,16 +33,21 @@ CLASSES = 1 << BITS
 #: UTF-8 bytes of text in one block, about.
 BLOCK_BYTES = 12_000_000
 RATE = 0.2
-_UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def tokens_of(text: str) -> list[bytes]:
     """The words between ASCII white space, A-Z lower-cased, and an end token (empty)."""
-    return [*text.translate(_UPPER_TO_LOWER).encode("utf-8", "replace").split(), b""]
+    return [*text.encode("utf-8", "replace").lower().split(), b""]
 
 
-def class_of(word: bytes) -> int:
-    return crc32(word[-3:]) % CLASSES
+@lru_cache(maxsize=1 << 18)
+def class_of_ending(ending: bytes) -> int:
+    return crc32(ending) % CLASSES
+
+
+def classes_of(words: list[bytes]) -> list[int]:
+    """Class of each word, by its last three bytes."""
+    return list(map(class_of_ending, [word[-3:] for word in words]))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,7 +58,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for half, text in zip(batch["half"], batch["text"]):
             tokens = tokens_of(text)
             words.update(tokens)
-            c = np.array([0, 0, *map(class_of, tokens)])
+            c = np.array([0, 0, *classes_of(tokens)])
             np.add.at(triples, half * CLASSES ** 3 + (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], 1)
         yield pd.DataFrame({"word": list(words), "triple": -1, "n": list(words.values())})
     seen = np.flatnonzero(triples)
@@ -156,12 +162,12 @@ class Lexicon(dict):
 
     def __init__(self, words: list[bytes], counts: list[int]):
         super().__init__(zip(words, range(len(words))))
-        self.counts, self.classes = list(counts), [class_of(w) for w in words]
+        self.counts, self.classes = list(counts), classes_of(words)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = row = len(self.counts)
         self.counts.append(0)
-        self.classes.append(class_of(word))
+        self.classes += classes_of([word])
         return row
 
 
@@ -193,11 +199,11 @@ def score_documents(docs: DataFrame, training: DataFrame, block_bytes: int = BLO
     blocked = docs.select(blocks, *[c for c in docs.columns if c != "text"],
                           F.coalesce("text", F.lit("")).alias("text"))
 
-    def list_words(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def list_words(block: pa.Table) -> pa.Table:
         found = set()
-        for text in block["text"]:
+        for text in block["text"].to_pylist():
             found.update(tokens_of(text))
-        return pd.DataFrame({"block": key[0], "word": list(found)})
+        return pa.table({"block": pa.repeat(block["block"][0], len(found)), "word": pa.array(list(found), pa.binary())})
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         lexicon = Lexicon(known["word"].to_pylist(), known["n"].to_pylist())
@@ -222,6 +228,7 @@ def score_documents(docs: DataFrame, training: DataFrame, block_bytes: int = BLO
     schema = blocked.drop("block", "text").schema
     for name, kind in RESULTS:
         schema = schema.add(name, kind)
-    known = (blocked.select("block", "text").groupBy("block").applyInPandas(list_words, "block long, word binary")
+    # both passes take the same columns, so that the texts are shuffled once
+    known = (blocked.groupBy("block").applyInArrow(list_words, "block long, word binary")
              .join(words, "word"))
     return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, schema)
