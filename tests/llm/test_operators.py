@@ -100,6 +100,16 @@ def test_packing_places_every_id_once_without_gaps(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_merges_a_word_once_whatever_punctuation_follows():
+    path = tokenizer_file("word_bpe_49k.json")
+    words, library = packing.WordTokens(path), Tokenizer.from_file(path)
+    texts = ["Été$$$ été!? été, ÉTÉ", "don't e\u0301te\u0301. <|endoftext|>. ...", "\ufb01n. \u0130x, \u03a3\u03c2; a\u0338<"]
+    assert words.encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    words.clear()
+    words.encode(["weather$$$ weather!? weather"])
+    assert set(words) == {b"weather", b"$$$", b"!?", b"weather$$$", b"weather!?"}
+
+
 def test_differencing_balances_and_adds_sequences_only_when_needed():
     lengths = [RANDOM.randint(1, 500) for _ in range(2000)]
     found = packing.fill_sequences(lengths)

@@ -12,19 +12,23 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.documents import exact_id
+from tidemark.llm.token_count import byte_alphabet
 from tidemark.session import checkpoint_root
 
 CAPACITY = 4096
@@ -34,6 +38,7 @@ LONGEST_REST = 512
 #: Sequences that one group fills on average.
 GROUP_SEQUENCES = 192
 MAX_WORDS = 600_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordTokens(dict):
@@ -41,7 +46,7 @@ class WordTokens(dict):
 
     For tokenizers that ignore case and white space and never merge letters with
     what follows them: the ids of a text are those of its lower-cased words in a row,
-    and a full stop or comma after a letter is a word of its own.
+    and punctuation after a word of letters is a word of its own.
     """
 
     def __init__(self, path: str):
@@ -49,26 +54,41 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
+        self.alphabet = byte_alphabet()
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) + len(words) > MAX_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > MAX_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        marked = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        plain = list(({b".", b","} | {w[:-1] if w in marked else w for w in new}) - self.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain],
-                                                 add_special_tokens=False)
-        for word, ids in zip(plain, found):
-            self[word] = array("I", ids.ids).tobytes()
-        for word in marked:
-            self[word] = self[word[:-1]] + self[word[-1:]]
+        letters = word.rstrip(PUNCTUATION)
+        if not is_plain(letters):
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        elif letters != word:
+            self[word] = found = self[letters] + self[word[len(letters):]]
+            return found
+        else:  # nothing to normalize or to cut, so the merges alone give the ids
+            ids = [token.id for token in self.merge(word.decode("latin-1").translate(self.alphabet))]
+        self[word] = found = array("I", ids).tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         data = [t.encode("utf-8", "replace") for t in texts]
         # the strings of special tokens, such as <|end|>, are told by their case
-        words = [(d if b"<|" in d else d.lower()).replace(b"\n", b" ").split(b" ") for d in data]
-        self.learn({w for ws in words for w in ws})
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+        data = [(d if b"<|" in d else d.lower()).replace(b"\n", b" ") for d in data]
+        words = pc.split_pattern(pa.array(data, pa.large_binary()), pattern=b" ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+        return joined.to_pylist()
+
+
+def is_plain(word: bytes) -> bool:
+    """Whether the word is all lower-case letters, composed, of at most two bytes each."""
+    if word.isalpha():
+        return word.islower()
+    text = word.decode("utf-8", "replace")
+    return text.isalpha() and max(text) < "\u0800" and text == text.lower() and is_normalized("NFC", text)
 
 
 @lru_cache(maxsize=2)
