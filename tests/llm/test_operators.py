@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -324,6 +327,28 @@ def test_context_mixing_is_a_distribution_and_learns_from_context(spark, docs, e
     assert context_mixing.score_documents(empty.drop("score"), empty).count() == 0
 
 
+def test_scores_learn_which_word_follows_which(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "SHARE_TOKENS", 300)
+    # four words of one class, always in the same order or in any
+    same = [w for w in (f"{i}end" for i in range(4))]
+    ordered = [(i, " ".join((same * 10)[i % 4:][:30])) for i in range(40)]
+    mixed = [(i, " ".join(RANDOM.choice(same) for _ in range(30))) for i in range(40, 50)]
+    docs = spark.createDataFrame(ordered + mixed, "doc_id long, text string")
+    found = context_mixing.score_documents(docs, docs.where("doc_id < 40")).toPandas().set_index("doc_id")["score"]
+    assert found[:40].min() > -5 and found[found.index >= 40].max() < -15
+
+    texts = ["a b a b", "b a", ""]
+    n = Counter(pair for t in texts for pair in zip(["", *t.split()], [*t.split(), ""]))
+    keys = np.unique(context_mixing.keys_of_texts(texts, 3))
+    learned = context_mixing.pair_counts(spark.createDataFrame([(t,) for t in texts], "text string"), 3).toArrow()
+    total = []
+    for share, _, steps in context_mixing.by_share(keys):
+        asked = pa.table({"block": [0], "share": [share], "steps": [steps]})
+        found = context_mixing.look_up(learned.filter(pc.equal(learned["share"], share)), asked)
+        total += context_mixing.from_bytes(found["pairs"][0].as_py()).tolist()
+    assert sorted(total) == sorted(n.values())
+
+
 def test_scoring_shuffles_the_texts_once(spark):
     docs = spark.createDataFrame([(i, prose(30)) for i in range(20)], "doc_id long, text string")
     scored = context_mixing.score_documents(docs, docs)
